@@ -71,7 +71,7 @@ def _agg(kind: str, col: Column) -> Column:
     raise ValueError(f"unknown prefix kind {kind!r}")
 
 
-def _null_safe_join(left: DataFrame, right: DataFrame, keys: list[str]) -> DataFrame:
+def null_safe_left_join(left: DataFrame, right: DataFrame, keys: list[str]) -> DataFrame:
     """Join on ``keys`` treating NULL as one key (NULL is a valid group key)."""
     renamed = right.select(*[F.col(k).alias(f"_r_{k}") for k in keys],
                            *[c for c in right.columns if c not in keys])
@@ -111,7 +111,7 @@ def prefix_scan(df: DataFrame, keys: list[str], order_cols: list[str], block: Co
     carries = totals.select(*part, *[
         _agg("sum" if p.kind == "count" else p.kind, F.col(f"_tot_{p.out}")).over(w_blk).alias(f"_carry_{p.out}")
         for p in prefixes])
-    joined = _null_safe_join(staged, carries, part)
+    joined = null_safe_left_join(staged, carries, part)
     out = joined.withColumns({p.out: _combine(p.kind, F.col(f"_carry_{p.out}"), F.col(f"_in_{p.out}"))
                               for p in prefixes})
     drop = [_BLOCK] + [f"_{t}_{p.out}" for p in prefixes for t in ("in", "src", "carry")]
