@@ -11,6 +11,11 @@ Absent fields and JSON ``null`` give SQL NULL; unknown fields (including
 ``UserId``, as names match exactly) are ignored.  Everything is evaluated in
 the JVM: the value is parsed once into a VARIANT and each known field's type
 is read from it, so a record with a multi-kilobyte extra field costs one parse.
+
+JSON parsers stop after the first value, so ``{"ts":1}x`` or two objects in a
+row would pass.  The text is therefore parsed wrapped in ``[`` ... ``]``:
+trailing bytes then break the parse, and a second value shows up as a second
+array element.
 """
 
 from __future__ import annotations
@@ -41,7 +46,7 @@ _REASON = "_ev_reason"
 
 def _field_type(field: str) -> Column:
     # NULL when the field is absent, 'VOID' for JSON null, else e.g. 'BIGINT'.
-    return F.expr(f"schema_of_variant(variant_get({_VARIANT}, '$.{field}'))")
+    return F.expr(f"schema_of_variant(variant_get({_VARIANT}, '$[0].{field}'))")
 
 
 def _field_ok(field: str, sql_type: str) -> Column:
@@ -52,12 +57,12 @@ def _field_ok(field: str, sql_type: str) -> Column:
     if sql_type == "bigint":
         return absent_or_null | (t == F.lit("BIGINT"))
     # 32-bit integer: a JSON integer whose value fits an INT.
-    fits = F.expr(f"try_variant_get({_VARIANT}, '$.{field}', 'int')").isNotNull()
+    fits = F.expr(f"try_variant_get({_VARIANT}, '$[0].{field}', 'int')").isNotNull()
     return absent_or_null | ((t == F.lit("BIGINT")) & fits)
 
 
 def _field_value(field: str, sql_type: str) -> Column:
-    return F.expr(f"try_variant_get({_VARIANT}, '$.{field}', '{sql_type}')")
+    return F.expr(f"try_variant_get({_VARIANT}, '$[0].{field}', '{sql_type}')")
 
 
 def with_decoded_event(df: DataFrame, value_col: str = "value") -> DataFrame:
@@ -68,14 +73,16 @@ def with_decoded_event(df: DataFrame, value_col: str = "value") -> DataFrame:
     text = F.col(value_col).cast("string")
     is_object_text = F.expr(f"is_valid_utf8(cast({value_col} as string))") & \
         text.rlike(r"^[ \t\r\n]*\{")
-    parsed = F.when(is_object_text, F.expr(f"try_parse_json(cast({value_col} as string))"))
+    wrapped = F.expr(f"try_parse_json(concat('[', cast({value_col} as string), ']'))")
+    parsed = F.when(is_object_text, wrapped)
     staged = df.withColumn(_VARIANT, parsed)
+    one_value = F.expr(f"variant_get({_VARIANT}, '$[1]')").isNull()
     types_ok = None
     for field, (_, sql_type) in EVENT_FIELDS.items():
         ok = _field_ok(field, sql_type)
         types_ok = ok if types_ok is None else (types_ok & ok)
     reason = (F.when(F.col(value_col).isNull(), F.lit(REASON_NULL))
-              .when(F.col(_VARIANT).isNull(), F.lit(REASON_MALFORMED))
+              .when(F.col(_VARIANT).isNull() | ~one_value, F.lit(REASON_MALFORMED))
               .when(~types_ok, F.lit(REASON_TYPE)))
     # The reason is produced by a generator over the parsed column: filters on it
     # (such as "valid only") then stay above the generator instead of being
