@@ -1,0 +1,220 @@
+"""Keyed stateful processors for ``applyInPandasWithState``.
+
+Each processor receives one key's rows of a micro-batch (as pandas chunks),
+orders them by arrival, combines them with the key's state and emits results.
+State holds running aggregates or at most the rows an evictor keeps, never a
+key's history.  Work inside a group is vectorized with numpy/pandas.
+"""
+
+from __future__ import annotations
+
+import sys
+from collections.abc import Iterator
+
+import numpy as np
+import pandas as pd
+from pyspark import cloudpickle
+
+# Ship these functions to executors by value, so workers need not have the
+# package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+ARRIVAL = ["arrival_ms", "seq"]
+
+
+def _rows(chunks: Iterator[pd.DataFrame], order: list[str]) -> pd.DataFrame:
+    frames = [c for c in chunks if len(c)]
+    if not frames:
+        return pd.DataFrame()
+    return pd.concat(frames, ignore_index=True).sort_values(order, kind="stable").reset_index(drop=True)
+
+
+def _key(key: tuple):
+    return key[0] if key else None
+
+
+# --- accumulating count trigger ------------------------------------------------------
+
+ACCUMULATING_STATE = "rn long, total long, has_total boolean"
+ACCUMULATING_OUTPUT = "key string, rn long, total long"
+
+
+def accumulating_trigger(every: int):
+    """Fire every ``every`` rows of a key with the running 64-bit sum of its non-null values."""
+
+    def process(key, chunks, state):
+        rows = _rows(chunks, ARRIVAL)
+        if rows.empty:
+            return
+        rn0, total0, has0 = state.get if state.exists else (0, 0, False)
+        values = rows["value"].astype("float64")
+        present = values.notna().to_numpy()
+        sums = np.cumsum(np.where(present, values.fillna(0).to_numpy(dtype="int64"), 0)) + int(total0)
+        has = np.logical_or(np.maximum.accumulate(present), bool(has0))
+        rn = np.arange(1, len(rows) + 1, dtype="int64") + int(rn0)
+        fire = rn % int(every) == 0
+        state.update((int(rn[-1]), int(sums[-1]), bool(has[-1])))
+        if fire.any():
+            out = pd.DataFrame({"key": _key(key), "rn": rn[fire],
+                                "total": pd.array(np.where(has[fire], sums[fire], 0), dtype="Int64")})
+            out.loc[~has[fire], "total"] = pd.NA
+            yield out
+
+    return process
+
+
+# --- count windows: purging trigger, evictor, full count windows ---------------------
+
+COUNT_WINDOW_STATE = ("rn long, part_count long, part_sum long, part_has boolean, first_seq long, "
+                      "kept array<long>")
+COUNT_WINDOW_OUTPUT = ("key string, window_index long, rn long, row_count long, total long, "
+                       "first_seq long, last_seq long")
+
+
+def count_windows(n: int, keep: int | None = None):
+    """Disjoint windows of ``n`` rows per key; emit each full window once, then clear it.
+
+    With ``keep`` the evictor leaves only the last ``keep`` rows, so state holds
+    at most those values; otherwise it holds the window's running sum.
+    """
+    n = int(n)
+
+    def process(key, chunks, state):
+        rows = _rows(chunks, ARRIVAL)
+        if rows.empty:
+            return
+        if state.exists:
+            rn, count, psum, phas, first, kept = state.get
+            kept = list(kept or [])
+        else:
+            rn, count, psum, phas, first, kept = 0, 0, 0, False, None, []
+        out = []
+        values = rows["value"].tolist()
+        seqs = rows["seq"].tolist()
+        for value, seq in zip(values, seqs):
+            value = None if value is None or (isinstance(value, float) and np.isnan(value)) else int(value)
+            rn += 1
+            count += 1
+            if count == 1:
+                first = int(seq)
+            if keep is None:
+                if value is not None:
+                    psum += value
+                    phas = True
+            else:
+                kept = (kept + [value])[-min(int(keep), n):]
+            if count == n:
+                if keep is None:
+                    total = psum if phas else None
+                else:
+                    present = [v for v in kept if v is not None]
+                    total = sum(present) if present else None
+                out.append((_key(key), rn // n, rn, n, total, first, int(seq)))
+                count, psum, phas, first, kept = 0, 0, False, None, []
+        state.update((rn, count, psum, phas, first, kept))
+        if out:
+            frame = pd.DataFrame(out, columns=["key", "window_index", "rn", "row_count", "total",
+                                               "first_seq", "last_seq"])
+            frame["total"] = frame["total"].astype("Int64")
+            yield frame
+
+    return process
+
+
+# --- connected streams: latest right row per key, optional expiry ----------------------
+
+LATEST_STATE = "a long, s long, v int"
+LATEST_OUTPUT = ("seq long, key string, value int, right_seq long, right_value int, right_arrival_ms long")
+
+
+def latest_right(ttl_ms: int | None = None):
+    """Right rows update the key's stored row; each left row reads the stored row.
+
+    With ``ttl_ms`` a stored row older than the ttl (by arrival time) is treated
+    as cleared, and an event-time timer removes it from state.
+    """
+
+    def process(key, chunks, state):
+        if state.hasTimedOut:
+            state.remove()
+        rows = _rows(chunks, ARRIVAL)
+        if rows.empty:
+            return
+        n = len(rows)
+        is_right = (rows["source"] == "right").to_numpy()
+        # Position of the latest right row at or before each row (NaN before the first).
+        pos = pd.Series(np.where(is_right, np.arange(n), np.nan)).ffill()
+        in_batch = pos.notna().to_numpy()
+        p = pos.fillna(0).astype("int64").to_numpy()
+        arrival = rows["arrival_ms"].to_numpy(dtype="int64")
+        ra = arrival[p].astype("object")
+        rs = rows["seq"].to_numpy(dtype="int64")[p].astype("object")
+        rv = [None if pd.isna(x) else int(x) for x in rows["value"].to_numpy(dtype="float64")[p]]
+        known = in_batch.copy()
+        if state.exists:
+            a0, s0, v0 = state.get
+            for i in np.flatnonzero(~in_batch):
+                ra[i], rs[i], rv[i] = a0, s0, v0
+            known[:] = True
+        if is_right.any():
+            last = int(np.flatnonzero(is_right)[-1])
+            state.update((int(arrival[last]), int(rs[last]), rv[last]))
+            if ttl_ms is not None:
+                state.setTimeoutTimestamp(int(arrival[last]) + int(ttl_ms))
+        left = np.flatnonzero(~is_right)
+        if len(left) == 0:
+            return
+        out = []
+        for i in left:
+            live = bool(known[i]) and _key(key) is not None
+            if live and ttl_ms is not None:
+                live = int(arrival[i]) - int(ra[i]) < int(ttl_ms)
+            value = rows["value"].iloc[i]
+            out.append((int(rows["seq"].iloc[i]), _key(key), None if pd.isna(value) else int(value),
+                        int(rs[i]) if live else None, rv[i] if live else None, int(ra[i]) if live else None))
+        frame = pd.DataFrame(out, columns=["seq", "key", "value", "right_seq", "right_value", "right_arrival_ms"])
+        for col, dtype in (("value", "Int32"), ("right_seq", "Int64"), ("right_value", "Int32"),
+                           ("right_arrival_ms", "Int64")):
+            frame[col] = frame[col].astype(dtype)
+        yield frame
+
+    return process
+
+
+# --- idle partitions ---------------------------------------------------------------
+
+IDLE_STATE = "last_offset long, last_ms long"
+IDLE_OUTPUT = "topic string, partition int, gap_start_ms long, gap_end_ms long, gap_ms long, next_offset long"
+
+
+def idle_gaps(idleness_ms: int):
+    """Gaps longer than ``idleness_ms`` between consecutive records of a partition (offset order).
+
+    State keeps only the partition's last offset and record time; a record at
+    or below that offset is a repeat and is ignored.
+    """
+
+    def process(key, chunks, state):
+        rows = _rows(chunks, ["offset"])
+        if rows.empty:
+            return
+        rows = rows.drop_duplicates("offset")
+        last_offset, last_ms = state.get if state.exists else (None, None)
+        if last_offset is not None:
+            rows = rows[rows["offset"] > last_offset].reset_index(drop=True)
+        if rows.empty:
+            return
+        prev = rows["record_ms"].shift(1)
+        if last_ms is not None:
+            prev.iloc[0] = last_ms
+        gap = rows["record_ms"] - prev
+        hit = gap > int(idleness_ms)
+        state.update((int(rows["offset"].iloc[-1]), int(rows["record_ms"].iloc[-1])))
+        if hit.any():
+            yield pd.DataFrame({"topic": key[0], "partition": key[1],
+                                "gap_start_ms": prev[hit].astype("int64").to_numpy(),
+                                "gap_end_ms": rows["record_ms"][hit].to_numpy(),
+                                "gap_ms": gap[hit].astype("int64").to_numpy(),
+                                "next_offset": rows["offset"][hit].to_numpy()})
+
+    return process
