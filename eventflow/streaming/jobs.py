@@ -40,6 +40,14 @@ def _folder(spark: SparkSession, name: str, folder: str | None) -> str:
     return folder or run_folder(spark, name)
 
 
+def _read_sink(spark: SparkSession, table: str, like: DataFrame) -> DataFrame:
+    """A sink table's rows (with ``batch_id``), or no rows of the stream's schema if none were written."""
+    found = upsert.read_if_exists(spark, table)
+    if found is not None:
+        return found
+    return spark.createDataFrame([], like.schema).withColumn(upsert.BATCH_COLUMN, F.lit(None).cast("bigint"))
+
+
 def _distinct_record_stream(spark: SparkSession, data_dir: str, max_files: int | None = None) -> DataFrame:
     """Log records as a stream, each (topic, partition, offset) once.
 
@@ -79,8 +87,10 @@ def stream_decode_quarantine(spark: SparkSession, data_dir: str, folder: str | N
         batch.unpersist()
 
     run_available(decoded.writeStream.foreachBatch(write), out)
-    events = spark.read.parquet(events_dir).select(F.lit("events").alias("sink"), *rec.RECORD_KEY)
-    bad = spark.read.parquet(quarantine_dir).select(F.lit("quarantine").alias("sink"), *rec.RECORD_KEY)
+    events = _read_sink(spark, events_dir, decoded.select(*DECODED_COLUMNS)) \
+        .select(F.lit("events").alias("sink"), *rec.RECORD_KEY)
+    bad = _read_sink(spark, quarantine_dir, decoded.select(*rec.RECORD_KEY)) \
+        .select(F.lit("quarantine").alias("sink"), *rec.RECORD_KEY)
     return events.unionByName(bad)
 
 
@@ -121,7 +131,8 @@ def stream_named_counters(spark: SparkSession, data_dir: str, folder: str | None
         batch.unpersist()
 
     run_available(records.writeStream.foreachBatch(write), out)
-    sums = spark.read.parquet(counters_dir).agg(*[F.sum(n).alias(n) for n in COUNTER_NAMES])
+    empty = spark.createDataFrame([], ", ".join(f"{n} bigint" for n in COUNTER_NAMES))
+    sums = (upsert.read_if_exists(spark, counters_dir) or empty).agg(*[F.sum(n).alias(n) for n in COUNTER_NAMES])
     return sums.select(F.explode(F.array(*[
         F.struct(F.lit(n).alias("counter_name"), F.coalesce(F.col(n), F.lit(0)).cast("bigint").alias("counter_value"))
         for n in COUNTER_NAMES])).alias("c")).select("c.*")
@@ -139,7 +150,7 @@ def stream_ingest_lag(spark: SparkSession, data_dir: str, folder: str | None = N
         F.max("lag_ms").alias("max_lag_ms"), F.avg("lag_ms").alias("mean_lag_ms"))
     run_available(stats.writeStream.outputMode("update").foreachBatch(
         lambda batch, batch_id: upsert.append_batch(batch, table, batch_id)), out)
-    return upsert.latest_per_key(spark.read.parquet(table), ["topic", "partition"], [upsert.BATCH_COLUMN])
+    return upsert.latest_per_key(_read_sink(spark, table, stats), ["topic", "partition"], [upsert.BATCH_COLUMN])
 
 
 # --- event-time windows with watermarks --------------------------------------------------
@@ -200,7 +211,7 @@ def stream_late_data_totals(spark: SparkSession, data_dir: str, folder: str | No
                 F.unix_millis("w.end").alias("window_end_ms"), "event_count")
     run_available(totals.writeStream.outputMode("update").foreachBatch(
         lambda batch, batch_id: upsert.append_batch(batch, table, batch_id)), out)
-    return upsert.latest_per_key(spark.read.parquet(table), ["user_id", "window_start_ms"],
+    return upsert.latest_per_key(_read_sink(spark, table, totals), ["user_id", "window_start_ms"],
                                  [upsert.BATCH_COLUMN])
 
 
@@ -299,7 +310,7 @@ def stream_union_keyed_sum(spark: SparkSession, data_dir: str, folder: str | Non
                                        F.count(F.lit(1)).alias("row_count"))
     run_available(totals.writeStream.outputMode("update").foreachBatch(
         lambda batch, batch_id: upsert.append_batch(batch, table, batch_id)), out)
-    return upsert.latest_per_key(spark.read.parquet(table), ["key"], [upsert.BATCH_COLUMN])
+    return upsert.latest_per_key(_read_sink(spark, table, totals), ["key"], [upsert.BATCH_COLUMN])
 
 
 def _windowed_side(df: DataFrame, prefix: str) -> DataFrame:
@@ -320,7 +331,7 @@ def stream_window_join(spark: SparkSession, data_dir: str, folder: str | None =
         F.col("l_value").alias("left_value"), F.col("r_value").alias("right_value"))
     run_available(pairs.writeStream.outputMode("append").foreachBatch(
         lambda batch, batch_id: upsert.append_batch(batch, table, batch_id)), out)
-    return spark.read.parquet(table).drop(upsert.BATCH_COLUMN)
+    return _read_sink(spark, table, pairs).drop(upsert.BATCH_COLUMN)
 
 
 def stream_interval_join(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
@@ -344,7 +355,7 @@ def stream_interval_join(spark: SparkSession, data_dir: str, folder: str | None
         F.greatest("l_event_ms", "r_event_ms").alias("out_ms"))
     run_available(pairs.writeStream.outputMode("append").foreachBatch(
         lambda batch, batch_id: upsert.append_batch(batch, table, batch_id)), out)
-    return spark.read.parquet(table).drop(upsert.BATCH_COLUMN)
+    return _read_sink(spark, table, pairs).drop(upsert.BATCH_COLUMN)
 
 
 def stream_dimension_join(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
@@ -357,7 +368,7 @@ def stream_dimension_join(spark: SparkSession, data_dir: str, folder: str | None
         "seq", "key", "value", "attr_id", "attr_value")
     run_available(joined.writeStream.outputMode("append").foreachBatch(
         lambda batch, batch_id: upsert.append_batch(batch, table, batch_id)), out)
-    return spark.read.parquet(table).drop(upsert.BATCH_COLUMN)
+    return _read_sink(spark, table, joined).drop(upsert.BATCH_COLUMN)
 
 
 def stream_window_cogroup(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
