@@ -49,49 +49,55 @@ def _field_type(field: str) -> Column:
     return F.expr(f"schema_of_variant(variant_get({_VARIANT}, '$[0].{field}'))")
 
 
+def _field_value(field: str, sql_type: str) -> Column:
+    return F.expr(f"try_variant_get({_VARIANT}, '$[0].{field}', '{sql_type}')")
+
+
 def _field_ok(field: str, sql_type: str) -> Column:
-    t = _field_type(field)
+    """Whether a field's JSON type is allowed, from the precomputed type and value columns."""
+    t = F.col(f"_t_{field}")
     absent_or_null = t.isNull() | (t == F.lit("VOID"))
     if sql_type == "string":
         return absent_or_null | (t == F.lit("STRING"))
     if sql_type == "bigint":
         return absent_or_null | (t == F.lit("BIGINT"))
     # 32-bit integer: a JSON integer whose value fits an INT.
-    fits = F.expr(f"try_variant_get({_VARIANT}, '$[0].{field}', 'int')").isNotNull()
-    return absent_or_null | ((t == F.lit("BIGINT")) & fits)
-
-
-def _field_value(field: str, sql_type: str) -> Column:
-    return F.expr(f"try_variant_get({_VARIANT}, '$[0].{field}', '{sql_type}')")
+    return absent_or_null | ((t == F.lit("BIGINT")) & F.col(f"_v_{field}").isNotNull())
 
 
 def with_decoded_event(df: DataFrame, value_col: str = "value") -> DataFrame:
     """Add the decoded event columns and ``reason`` (NULL for a valid event).
 
     Event columns are NULL for invalid records.  The raw value column is kept.
+    The value is parsed once; each field's JSON type and typed value are then
+    read once into columns, and the reason is derived from those.
     """
     text = F.col(value_col).cast("string")
     is_object_text = F.expr(f"is_valid_utf8(cast({value_col} as string))") & \
         text.rlike(r"^[ \t\r\n]*\{")
     wrapped = F.expr(f"try_parse_json(concat('[', cast({value_col} as string), ']'))")
-    parsed = F.when(is_object_text, wrapped)
-    staged = df.withColumn(_VARIANT, parsed)
-    one_value = F.expr(f"variant_get({_VARIANT}, '$[1]')").isNull()
+    staged = df.withColumn(_VARIANT, F.when(is_object_text, wrapped))
+    one_value = F.expr(f"variant_get({_VARIANT}, '$[1]')").isNull().alias("_one_value")
+    staged = staged.select(
+        "*", one_value,
+        *[_field_type(field).alias(f"_t_{field}") for field in EVENT_FIELDS],
+        *[_field_value(field, sql_type).alias(f"_v_{field}") for field, (_, sql_type) in EVENT_FIELDS.items()])
     types_ok = None
     for field, (_, sql_type) in EVENT_FIELDS.items():
         ok = _field_ok(field, sql_type)
         types_ok = ok if types_ok is None else (types_ok & ok)
     reason = (F.when(F.col(value_col).isNull(), F.lit(REASON_NULL))
-              .when(F.col(_VARIANT).isNull() | ~one_value, F.lit(REASON_MALFORMED))
+              .when(F.col(_VARIANT).isNull() | ~F.col("_one_value"), F.lit(REASON_MALFORMED))
               .when(~types_ok, F.lit(REASON_TYPE)))
-    # The reason is produced by a generator over the parsed column: filters on it
+    # The reason is produced by a generator over those columns: filters on it
     # (such as "valid only") then stay above the generator instead of being
     # pushed below it with the parse inlined, so each value is parsed once.
     staged = staged.select("*", F.inline(F.array(F.struct(reason.alias(_REASON)))))
     valid = F.col(_REASON).isNull()
-    outs = [F.when(valid, _field_value(field, sql_type)).cast(sql_type).alias(out)
+    outs = [F.when(valid, F.col(f"_v_{field}")).cast(sql_type).alias(out)
             for field, (out, sql_type) in EVENT_FIELDS.items()]
-    return staged.select("*", *outs).withColumnRenamed(_REASON, "reason").drop(_VARIANT)
+    helpers = [_VARIANT, "_one_value", *[f"_t_{f}" for f in EVENT_FIELDS], *[f"_v_{f}" for f in EVENT_FIELDS]]
+    return staged.select("*", *outs).withColumnRenamed(_REASON, "reason").drop(*helpers)
 
 
 def event_json(prefix: str = "") -> Column:

@@ -4,14 +4,18 @@ These are the slow path, for logic with no column expression; the data is
 still partitioned and shuffled by Spark and handed to Python in Arrow batches:
 
 * :func:`apply_window_function` - a function over all rows of each key and
-  tumbling window, with key, window bounds and watermark as context
-  (``groupBy().applyInPandas``).
+  tumbling window, with key, window bounds and watermark as context.
 * :func:`cogroup_windows` - a function called once per key and window with the
-  left and the right rows, either possibly empty (``cogroup().applyInPandas``).
+  left and the right rows, either possibly empty.
 * :func:`aggregate_with` - an incremental aggregation with a mergeable
-  accumulator: partial accumulators per input partition (``mapInPandas``), one
-  shuffle of the partials, then merge and finish per key (``applyInPandas``).
-  A hot key costs one partial per partition, not its rows.
+  accumulator: partial accumulators per input partition, one shuffle of the
+  partials, then merge and finish per key.  A hot key costs one partial per
+  partition, not its rows.
+
+Grouped functions run as ``repartition(keys)`` + ``sortWithinPartitions`` +
+``mapInPandas``: Spark shuffles and sorts, and Python is entered once per
+partition (cutting groups out of sorted Arrow batches) rather than once per
+group, which dominates when groups are many and small.
 * :func:`flat_map_with_resource` - a per-partition function that opens a
   resource, expands each row into rows and closes the resource
   (``mapInPandas`` with ``try`` / ``finally``).
@@ -34,6 +38,52 @@ from pyspark.sql import functions as F
 # package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
+# Results of many small groups are handed back to Spark in batches of this many rows.
+OUTPUT_BATCH_ROWS = 10_000
+
+
+def _norm_key(k) -> tuple:
+    k = k if isinstance(k, tuple) else (k,)
+    return tuple(None if pd.isna(x) else x for x in k)
+
+
+def sorted_groups(batches: Iterator[pd.DataFrame], keys: list[str]) -> Iterator[pd.DataFrame]:
+    """Cut batches sorted by ``keys`` into whole groups (a group may span batches)."""
+    carry = None
+    for batch in batches:
+        if batch.empty:
+            continue
+        if carry is not None:
+            batch = pd.concat([carry, batch], ignore_index=True)
+        marks = batch[keys].astype("object").where(batch[keys].notna(), "\x00<null>")
+        change = (marks != marks.shift()).any(axis=1).to_numpy()
+        starts = list(change.nonzero()[0]) + [len(batch)]
+        for lo, hi in zip(starts[:-2], starts[1:-1]):
+            yield batch.iloc[lo:hi].reset_index(drop=True)
+        carry = batch.iloc[starts[-2]:].reset_index(drop=True)
+    if carry is not None and len(carry):
+        yield carry
+
+
+def _per_group(df: DataFrame, keys: list[str], fn: Callable[[pd.DataFrame], pd.DataFrame],
+               schema: str) -> DataFrame:
+    """Run ``fn`` on each group of ``keys``: hash-partition, sort, one Python call per partition."""
+
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        pending, size = [], 0
+        for group in sorted_groups(batches, keys):
+            out = fn(group)
+            if out is not None and len(out):
+                pending.append(out)
+                size += len(out)
+            if size >= OUTPUT_BATCH_ROWS:
+                yield pd.concat(pending, ignore_index=True)
+                pending, size = [], 0
+        if pending:
+            yield pd.concat(pending, ignore_index=True)
+
+    return df.repartition(*keys).sortWithinPartitions(*keys).mapInPandas(run, schema)
+
 
 @dataclass(frozen=True)
 class WindowContext:
@@ -65,7 +115,7 @@ def apply_window_function(df: DataFrame, keys: list[str], time_col: str, size_ms
         key = tuple(None if pd.isna(rows[k].iloc[0]) else rows[k].iloc[0] for k in keys)
         return fn(WindowContext(key, start, start + size, wm), rows.drop(columns=["_ws"]))
 
-    return staged.groupBy(*keys, "_ws").applyInPandas(run, schema)
+    return _per_group(staged, [*keys, "_ws"], run, schema)
 
 
 def cogroup_windows(left: DataFrame, right: DataFrame, key: str, time_col: str, size_ms: int,
@@ -80,14 +130,16 @@ def cogroup_windows(left: DataFrame, right: DataFrame, key: str, time_col: str,
         t = F.col(time_col)
         return df.withColumn("_ws", (t - F.pmod(t, F.lit(size))).cast("bigint"))
 
-    def run(lrows: pd.DataFrame, rrows: pd.DataFrame) -> pd.DataFrame:
-        some = lrows if len(lrows) else rrows
-        k = some[key].iloc[0]
-        return fn(None if pd.isna(k) else k, int(some["_ws"].iloc[0]),
-                  lrows.drop(columns=["_ws"]), rrows.drop(columns=["_ws"]))
+    def run(rows: pd.DataFrame) -> pd.DataFrame:
+        k = rows[key].iloc[0]
+        side = rows["_side"]
+        lrows = rows[side == 0].drop(columns=["_ws", "_side"]).reset_index(drop=True)
+        rrows = rows[side == 1].drop(columns=["_ws", "_side"]).reset_index(drop=True)
+        return fn(None if pd.isna(k) else k, int(rows["_ws"].iloc[0]), lrows, rrows)
 
-    return windowed(left).groupBy(key, "_ws").cogroup(windowed(right).groupBy(key, "_ws")) \
-        .applyInPandas(run, schema)
+    both = windowed(left).withColumn("_side", F.lit(0)).unionByName(
+        windowed(right).withColumn("_side", F.lit(1)), allowMissingColumns=True)
+    return _per_group(both, [key, "_ws"], run, schema)
 
 
 class Accumulator:
@@ -108,6 +160,11 @@ class Accumulator:
     def finish(self, acc: Any) -> tuple:
         raise NotImplementedError
 
+    def add_grouped(self, batch: pd.DataFrame, keys: list[str]) -> dict[tuple, Any]:
+        """Accumulators of one batch per key; override with a vectorized form when possible."""
+        return {_norm_key(k): self.add(self.create(), rows)
+                for k, rows in batch.groupby(keys, dropna=False, sort=False)}
+
 
 def aggregate_with(df: DataFrame, keys: list[str], acc: Accumulator, result_schema: str) -> DataFrame:
     """Aggregate ``df`` per key with ``acc``: partials per partition, then merge per key.
@@ -122,24 +179,26 @@ def aggregate_with(df: DataFrame, keys: list[str], acc: Accumulator, result_sche
         for batch in batches:
             if batch.empty:
                 continue
-            for k, rows in batch.groupby(keys, dropna=False, sort=False):
-                k = k if isinstance(k, tuple) else (k,)
-                k = tuple(None if pd.isna(x) else x for x in k)
-                state[k] = acc.add(state.get(k, acc.create()), rows)
+            for k, a in acc.add_grouped(batch, keys).items():
+                state[k] = acc.merge(state[k], a) if k in state else a
         if state:
-            out = pd.DataFrame([(*k, pickle.dumps(v)) for k, v in state.items()], columns=[*keys, "_acc"])
-            yield out
-
-    def finish(rows: pd.DataFrame) -> pd.DataFrame:
-        merged = acc.create()
-        for blob in rows["_acc"]:
-            merged = acc.merge(merged, pickle.loads(blob))
-        key = [None if pd.isna(rows[k].iloc[0]) else rows[k].iloc[0] for k in keys]
-        return pd.DataFrame([(*key, *acc.finish(merged))])
+            yield pd.DataFrame([(*k, pickle.dumps(v)) for k, v in state.items()], columns=[*keys, "_acc"])
 
     names = df.sparkSession.createDataFrame([], result_schema).columns
+
+    def finish(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        merged: dict = {}
+        for batch in batches:
+            for row in zip(*[batch[k] for k in keys], batch["_acc"]):
+                k = _norm_key(tuple(row[:-1]))
+                a = pickle.loads(row[-1])
+                merged[k] = acc.merge(merged[k], a) if k in merged else a
+        if merged:
+            yield pd.DataFrame([(*k, *acc.finish(v)) for k, v in merged.items()], columns=names)
+
     partial = df.mapInPandas(partials, partial_schema)
-    return partial.groupBy(*keys).applyInPandas(lambda rows: finish(rows).set_axis(names, axis=1), result_schema)
+    # Partials of a key meet in one task: at most one per input partition.
+    return partial.repartition(*keys).mapInPandas(finish, result_schema)
 
 
 def flat_map_with_resource(df: DataFrame, open_resource: Callable[[], Any],

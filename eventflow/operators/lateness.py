@@ -68,8 +68,10 @@ def _on_time_watermarks(classified: DataFrame, ends: DataFrame, size_ms: int, de
     buckets = values.groupBy("b").agg(F.min("v").alias("_bmin")) \
         .unionByName(probes.select("b", F.lit(None).cast("bigint").alias("_bmin"))) \
         .groupBy("b").agg(F.min("_bmin").alias("_bmin"))
-    following = Window.orderBy("b").rowsBetween(1, Window.unboundedFollowing)
-    next_min = buckets.select("b", F.min("_bmin").over(following).alias("_next"))
+    # A running minimum in descending bucket order (a growing frame, linear
+    # time) gives the smallest value of all later buckets.
+    later = Window.orderBy(F.col("b").desc()).rowsBetween(Window.unboundedPreceding, -1)
+    next_min = buckets.select("b", F.min("_bmin").over(later).alias("_next"))
     result = probes.join(next_min, "b", "left").join(in_bucket, "window_end_ms", "left")
     first_v = F.coalesce("_same", "_next")
     return result.select("window_end_ms", (first_v - F.lit(int(delay_ms))).alias("_fire_wm"))

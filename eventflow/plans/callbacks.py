@@ -104,6 +104,11 @@ class CountAndSpan(cb.Accumulator):
     def finish(self, acc):
         return acc
 
+    def add_grouped(self, batch, keys):
+        stats = batch.groupby(keys, dropna=False, sort=False)["ts"].agg(["count", "min", "max"])
+        return {cb._norm_key(k): (int(n), int(lo), int(hi))
+                for k, n, lo, hi in zip(stats.index, stats["count"], stats["min"], stats["max"])}
+
 
 ACCUMULATED_SCHEMA = "user_id int, window_start_ms bigint, event_count bigint, first_ts bigint, last_ts bigint"
 

@@ -15,7 +15,7 @@ from eventflow.operators import lateness as lt, records as rec, upsert
 from eventflow.operators.ordering import DEFAULT_ROWS_PER_BLOCK, block_width, time_block
 from eventflow.plans.behavior import DECODED_COLUMNS, LIVE_TOPIC
 from eventflow.plans.sql_fragments import VALID_EVENTS_SQL
-from eventflow.session import run_folder
+from eventflow.session import checkpoint_root, run_folder
 from eventflow.sources import tables
 
 ARRIVAL = ["record_ms", "partition", "offset"]
@@ -95,8 +95,16 @@ FROM s WHERE status = 'too_late'
 
 
 def late_data_windows(spark: SparkSession, data_dir: str, rows_per_block: int = DEFAULT_ROWS_PER_BLOCK) -> DataFrame:
-    """Every firing of the late-data job: on-time firings and one re-firing per late row."""
-    c = classified_events(spark, data_dir, rows_per_block=rows_per_block)
+    """Every firing of the late-data job: on-time firings and one re-firing per late row.
+
+    The classified rows feed three branches (window counts, running maxima,
+    late rows), so they are checkpointed once to the shared checkpoint folder
+    rather than recomputed per branch.
+    """
+    checkpoint_root(spark)
+    c = classified_events(spark, data_dir, rows_per_block=rows_per_block) \
+        .select("user_id", "window_start_ms", "window_end_ms", "status", "wm_before_ms", "_max_incl",
+                *ARRIVAL).checkpoint(eager=True)
     return lt.firings(c, ["user_id"], ARRIVAL, WINDOW_MS, DELAY_MS).select(
         "user_id", "window_start_ms", "window_end_ms", "pane_index", "timing", "event_count", "watermark_ms")
 

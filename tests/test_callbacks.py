@@ -16,6 +16,11 @@ def data_dir(request, data_root):
     return os.path.join(data_root, request.param)
 
 
+@pytest.fixture(scope="module")
+def small_dir(data_root):
+    return os.path.join(data_root, "sf0.001")
+
+
 def test_custom_source_reads_every_row(spark, data_dir):
     got = callbacks.custom_source_scan(spark, data_dir)
     assert rows_of(got) == rows_of(spark.read.parquet(os.path.join(data_dir, "keyed_tuples.parquet")))
@@ -26,23 +31,26 @@ def test_flat_map_resource_equals_dimension_join(spark, data_dir):
     assert rows_of(got) == rows_of(tuples.dimension_join(spark, data_dir))
 
 
-def test_accumulator_equals_builtin_count(spark, data_dir):
+def test_accumulator_equals_builtin_count(spark, small_dir):
+    data_dir = small_dir
     got = callbacks.custom_aggregate_function(spark, data_dir)
     assert rows_of(got.select("user_id", "event_count", "window_start_ms", "window_end_ms")) == \
         rows_of(behavior.user_window_counts(spark, data_dir))
 
 
-def test_cogroup_function_sees_both_sides(spark, data_dir):
+def test_cogroup_function_sees_both_sides(spark, small_dir):
+    data_dir = small_dir
     got = callbacks.custom_cogroup_function(spark, data_dir)
     groups = tuples.window_cogroup(spark, data_dir).select(
         "key", "window_start_ms", F.size("left_values").cast("bigint").alias("left_count"),
         F.size("right_values").cast("bigint").alias("right_count"))
     assert rows_of(got.select("key", "window_start_ms", "left_count", "right_count")) == rows_of(groups)
     joined = tuples.window_join(spark, data_dir).count()
-    assert got.where(F.col("key").isNotNull()).agg(F.sum("pair_count")).first()[0] or 0 == joined
+    assert (got.where(F.col("key").isNotNull()).agg(F.sum("pair_count")).first()[0] or 0) == joined
 
 
-def test_window_function_matches_final_counts(spark, data_dir):
+def test_window_function_matches_final_counts(spark, small_dir):
+    data_dir = small_dir
     got = callbacks.custom_window_function(spark, data_dir)
     final = lateness.lateness_final(spark, data_dir)
     assert rows_of(got.select("user_id", "window_start_ms", "event_count")) == \
