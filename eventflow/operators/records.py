@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from eventflow.functions.codec import EVENT_COLUMNS, with_decoded_event
 from eventflow.functions.time import epoch_ms
+from eventflow.session import spread_for_cpu
 
 RECORD_KEY = ["topic", "partition", "offset"]
 
@@ -28,7 +29,7 @@ def decode_records(records: DataFrame, keep_value: bool = False) -> DataFrame:
     events.  Decoding is a narrow, per-row JVM expression.
     """
     cols = RECORD_KEY + ["timestamp", "value"]
-    decoded = with_decoded_event(records.select(*cols), "value")
+    decoded = with_decoded_event(spread_for_cpu(records.select(*cols)), "value")
     out = [*RECORD_KEY, epoch_ms("timestamp").alias("record_ms"), *EVENT_COLUMNS, "reason"]
     if keep_value:
         out.append("value")

@@ -15,7 +15,7 @@ from eventflow.operators import lateness as lt, records as rec, upsert
 from eventflow.operators.ordering import DEFAULT_ROWS_PER_BLOCK, block_width, time_block
 from eventflow.plans.behavior import DECODED_COLUMNS, LIVE_TOPIC
 from eventflow.plans.sql_fragments import VALID_EVENTS_SQL
-from eventflow.session import checkpoint_root, run_folder
+from eventflow.session import materialize, run_folder
 from eventflow.sources import tables
 
 ARRIVAL = ["record_ms", "partition", "offset"]
@@ -27,8 +27,14 @@ LATENESS_MS = 5000
 def classified_events(spark: SparkSession, data_dir: str, size_ms: int = WINDOW_MS, delay_ms: int = DELAY_MS,
                       lateness_ms: int = LATENESS_MS, topic: str = LIVE_TOPIC,
                       rows_per_block: int = DEFAULT_ROWS_PER_BLOCK) -> DataFrame:
-    """Valid live-topic events with window bounds, the watermark each met, and its status."""
-    events = rec.valid_events(tables.broker_records(spark, data_dir), require_ts=True, topic=topic)
+    """Valid live-topic events with window bounds, the watermark each met, and its status.
+
+    The decoded events are written once as a table in the shared checkpoint
+    folder: the block-width statistics and the scan then read them instead of
+    decoding the log twice, and the lineage is cut for recovery.
+    """
+    events = materialize(spark, rec.valid_events(tables.broker_records(spark, data_dir), require_ts=True,
+                                                 topic=topic), "live-events")
     block = time_block("record_ms", block_width(events, "record_ms", rows_per_block))
     return lt.classify(events, ARRIVAL, "ts", block, size_ms, delay_ms, lateness_ms)
 
@@ -98,13 +104,12 @@ def late_data_windows(spark: SparkSession, data_dir: str, rows_per_block: int =
     """Every firing of the late-data job: on-time firings and one re-firing per late row.
 
     The classified rows feed three branches (window counts, running maxima,
-    late rows), so they are checkpointed once to the shared checkpoint folder
+    late rows), so they are written once to the shared checkpoint folder
     rather than recomputed per branch.
     """
-    checkpoint_root(spark)
-    c = classified_events(spark, data_dir, rows_per_block=rows_per_block) \
-        .select("user_id", "window_start_ms", "window_end_ms", "status", "wm_before_ms", "_max_incl",
-                *ARRIVAL).checkpoint(eager=True)
+    c = materialize(spark, classified_events(spark, data_dir, rows_per_block=rows_per_block)
+                    .select("user_id", "window_start_ms", "window_end_ms", "status", "wm_before_ms", "_max_incl",
+                            *ARRIVAL), "classified")
     return lt.firings(c, ["user_id"], ARRIVAL, WINDOW_MS, DELAY_MS).select(
         "user_id", "window_start_ms", "window_end_ms", "pane_index", "timing", "event_count", "watermark_ms")
 

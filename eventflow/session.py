@@ -51,3 +51,28 @@ def checkpoint_root(spark: SparkSession) -> str:
 def run_folder(spark: SparkSession, name: str) -> str:
     """A fresh folder under the checkpoint root for one run of job ``name``."""
     return os.path.join(checkpoint_root(spark), f"{name}-{uuid.uuid4().hex[:12]}")
+
+
+def materialize(spark: SparkSession, df, name: str):
+    """Save ``df`` once to the shared checkpoint folder and continue from the saved copy.
+
+    This cuts the lineage (a lost executor recomputes from the saved copy, not
+    from the raw input) and lets several later branches read the result
+    instead of recomputing it.  ``name`` labels the step for readers of the code.
+    """
+    checkpoint_root(spark)
+    return df.checkpoint(eager=True)
+
+
+def spread_for_cpu(df):
+    """Spread a scan that has fewer splits than the cluster has cores.
+
+    A small table stored in a few row groups is read by a few tasks; before
+    CPU-heavy per-row work (JSON decoding) its rows are dealt round-robin to
+    every core.  A large input already has more splits than cores and is left
+    as it is, so no shuffle is added at scale.
+    """
+    if df.isStreaming:
+        return df
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(cores) if df.rdd.getNumPartitions() < cores else df
