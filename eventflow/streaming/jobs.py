@@ -466,6 +466,34 @@ def stream_connect_latest_ttl(spark: SparkSession, data_dir: str, ttl_ms: int =
     return _connect(spark, data_dir, ttl_ms, folder)
 
 
+def stream_continuous_trigger(spark: SparkSession, data_dir: str, size_ms: int = 5, interval_ms: int = 2,
+                              delay: str = TUPLE_DELAY, folder: str | None = None) -> DataFrame:
+    """Event-time windows per key that re-fire every ``interval_ms`` of watermark progress.
+
+    Each firing lists the window's event times seen so far, with the watermark
+    that triggered it.  Windows still open when the available input ends are
+    flushed with their remaining fire times and all their rows.
+    """
+    rows = _tuple_stream(spark, data_dir).where(F.col("event_ms").isNotNull()) \
+        .select("seq", "key", "event_ms", "arrival_ms",
+                (F.col("event_ms") - F.pmod("event_ms", F.lit(int(size_ms)))).alias("window_start_ms"),
+                F.timestamp_millis("event_ms").alias("event_ts")) \
+        .withWatermark("event_ts", delay)
+    s = _stateful(rows, ["key", "window_start_ms"], stateful.continuous_trigger(size_ms, interval_ms),
+                  stateful.CONTINUOUS_OUTPUT, stateful.CONTINUOUS_STATE, "EventTimeTimeout")
+    out = _folder(spark, "stream-continuous", folder)
+    table = os.path.join(out, "result")
+    query = run_available(s.writeStream.outputMode("append").foreachBatch(
+        lambda batch, batch_id: upsert.append_batch(batch, table, batch_id)), out)
+    fired = _read_sink(spark, table, s).drop(upsert.BATCH_COLUMN)
+    wm = final_watermark_ms(query)
+    # Open windows: the fire times the watermark has not reached, each with the full window.
+    pending = tuple_jobs.continuous_trigger_lists(spark, data_dir, size_ms, interval_ms)
+    if wm is not None:
+        pending = pending.where(F.col("fire_ms") > F.lit(wm))
+    return fired.unionByName(pending.withColumn("watermark_ms", F.lit(None).cast("bigint")))
+
+
 # --- partitions and offsets ---------------------------------------------------------------
 
 def stream_idle_partition_gaps(spark: SparkSession, data_dir: str, idleness_ms: int = 20_000,

@@ -218,3 +218,56 @@ def idle_gaps(idleness_ms: int):
                                 "next_offset": rows["offset"][hit].to_numpy()})
 
     return process
+
+
+# --- continuous event-time trigger ------------------------------------------------------
+
+CONTINUOUS_STATE = "first_ms long, next_fire long, fired int, times array<long>"
+CONTINUOUS_OUTPUT = ("key string, window_start_ms long, window_end_ms long, fire_ms long, fire_index int, "
+                     "event_times array<long>, watermark_ms long")
+
+
+def continuous_trigger(size_ms: int, interval_ms: int):
+    """Per key and window: fire every ``interval_ms`` of watermark progress, then at the window's end.
+
+    The first firing is the first multiple of the interval after the window's
+    first row (in arrival order); each firing lists the window's event times
+    seen so far, in arrival order.  An event-time timer wakes the window at
+    its next fire time; after the firing at the window's last millisecond the
+    state is removed.
+    """
+    size, step = int(size_ms), int(interval_ms)
+
+    def process(key, chunks, state):
+        key_value, start = key[0], int(key[1])
+        last = start + size - 1
+        if state.exists:
+            first, next_fire, fired, times = state.get
+            times = list(times or [])
+        else:
+            first, next_fire, fired, times = None, None, 0, []
+        if not state.hasTimedOut:
+            rows = _rows(chunks, ARRIVAL)
+            if not rows.empty:
+                if first is None:
+                    first = int(rows["event_ms"].iloc[0])
+                    next_fire = min(first - first % step + step, last)
+                times.extend(int(t) for t in rows["event_ms"])
+        if first is None:
+            return
+        wm = state.getCurrentWatermarkMs()
+        out = []
+        while next_fire is not None and next_fire <= wm:
+            fired += 1
+            out.append((key_value, start, start + size, next_fire, fired, list(times), wm))
+            next_fire = None if next_fire >= last else min(next_fire + step, last)
+        if next_fire is None:
+            state.remove()
+        else:
+            state.update((first, next_fire, fired, times))
+            state.setTimeoutTimestamp(next_fire)
+        if out:
+            yield pd.DataFrame(out, columns=["key", "window_start_ms", "window_end_ms", "fire_ms", "fire_index",
+                                             "event_times", "watermark_ms"])
+
+    return process

@@ -119,3 +119,13 @@ def test_restart_from_checkpoint_does_not_double_count(spark, split_data, tmp_pa
         os.link(os.path.join(src, f), os.path.join(dst, f))
     again = jobs.stream_union_keyed_sum(spark, partial, folder=folder)
     assert rows_of(again) == rows_of(tuples.union_keyed_sum(spark, split_data))
+
+
+def test_continuous_trigger_fires_each_time_once(spark, split_data):
+    got = jobs.stream_continuous_trigger(spark, split_data, delay="50 milliseconds")
+    assert got.groupBy("key", "window_start_ms", "fire_index").count().where("count > 1").count() == 0
+    last = got.groupBy("key", "window_start_ms").agg(F.max("fire_ms").alias("m"))
+    assert last.where(F.col("m") != F.col("window_start_ms") + 4).count() == 0
+    full = jobs.stream_continuous_trigger(spark, split_data)
+    want = tuples.continuous_trigger_lists(spark, split_data)
+    assert rows_of(full.select(*want.columns)) == rows_of(want)
