@@ -51,6 +51,12 @@ def place_by_id(df: DataFrame, partition_id: Column | str, num_partitions: int)
     return df.repartitionById(int(num_partitions), pid)
 
 
+def set_parallelism(df: DataFrame, n: int) -> DataFrame:
+    """Run the following steps with ``n`` tasks: merge partitions without a shuffle, or spread by one."""
+    current = df.rdd.getNumPartitions()
+    return df.coalesce(int(n)) if int(n) < current else df.repartition(int(n))
+
+
 def parity_partition(value: Column) -> Column:
     """0 for even values (negative ones too), 1 for odd and NULL values."""
     return F.when(F.pmod(value, F.lit(2)) == 0, F.lit(0)).otherwise(F.lit(1)).cast("int")
