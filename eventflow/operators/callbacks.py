@@ -59,28 +59,43 @@ def sorted_groups(batches: Iterator[pd.DataFrame], keys: list[str]) -> Iterator[
         change = (marks != marks.shift()).any(axis=1).to_numpy()
         starts = list(change.nonzero()[0]) + [len(batch)]
         for lo, hi in zip(starts[:-2], starts[1:-1]):
-            yield batch.iloc[lo:hi].reset_index(drop=True)
+            yield batch.iloc[lo:hi]
         carry = batch.iloc[starts[-2]:].reset_index(drop=True)
     if carry is not None and len(carry):
         yield carry
 
 
-def _per_group(df: DataFrame, keys: list[str], fn: Callable[[pd.DataFrame], pd.DataFrame],
-               schema: str) -> DataFrame:
-    """Run ``fn`` on each group of ``keys``: hash-partition, sort, one Python call per partition."""
+def _per_group(df: DataFrame, keys: list[str], fn: Callable[[pd.DataFrame], Any], schema: str) -> DataFrame:
+    """Run ``fn`` on each group of ``keys``: hash-partition, sort, one Python call per partition.
+
+    ``fn`` returns a pandas frame, one row (a dict), a list of dicts, or None.
+    Rows of many groups are assembled into one frame per output batch.
+    """
+    names = df.sparkSession.createDataFrame([], schema).columns
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        pending, size = [], 0
+        frames, records = [], []
+
+        def flush():
+            parts = frames + ([pd.DataFrame.from_records(records, columns=names)] if records else [])
+            return pd.concat(parts, ignore_index=True) if len(parts) > 1 else parts[0]
+
         for group in sorted_groups(batches, keys):
             out = fn(group)
-            if out is not None and len(out):
-                pending.append(out)
-                size += len(out)
-            if size >= OUTPUT_BATCH_ROWS:
-                yield pd.concat(pending, ignore_index=True)
-                pending, size = [], 0
-        if pending:
-            yield pd.concat(pending, ignore_index=True)
+            if out is None:
+                continue
+            if isinstance(out, pd.DataFrame):
+                if len(out):
+                    frames.append(out)
+            elif isinstance(out, dict):
+                records.append(out)
+            else:
+                records.extend(out)
+            if len(records) + sum(len(f) for f in frames) >= OUTPUT_BATCH_ROWS:
+                yield flush()
+                frames, records = [], []
+        if frames or records:
+            yield flush()
 
     return df.repartition(*keys).sortWithinPartitions(*keys).mapInPandas(run, schema)
 
@@ -99,7 +114,8 @@ def apply_window_function(df: DataFrame, keys: list[str], time_col: str, size_ms
                           watermark_col: str | None = None) -> DataFrame:
     """Run ``fn(context, rows)`` once per key and tumbling window of ``time_col``.
 
-    ``rows`` holds every row of the window; ``context.watermark_ms`` is the
+    ``rows`` holds every row of the window (plus a ``_ws`` column, the window
+    start); ``fn`` returns a frame, a row as a dict, rows, or None.  ``context.watermark_ms`` is the
     largest value of ``watermark_col`` among them (the latest watermark the
     window's rows met), or None.
     """
@@ -113,7 +129,7 @@ def apply_window_function(df: DataFrame, keys: list[str], time_col: str, size_ms
         if watermark_col is not None and rows[watermark_col].notna().any():
             wm = int(rows[watermark_col].max())
         key = tuple(None if pd.isna(rows[k].iloc[0]) else rows[k].iloc[0] for k in keys)
-        return fn(WindowContext(key, start, start + size, wm), rows.drop(columns=["_ws"]))
+        return fn(WindowContext(key, start, start + size, wm), rows)
 
     return _per_group(staged, [*keys, "_ws"], run, schema)
 
@@ -123,6 +139,7 @@ def cogroup_windows(left: DataFrame, right: DataFrame, key: str, time_col: str,
     """Call ``fn(key, window_start_ms, left_rows, right_rows)`` per key and tumbling window.
 
     Groups present on one side only get an empty frame for the other side.
+    ``fn`` returns a frame, a row as a dict, rows, or None.
     """
     size = int(size_ms)
 
@@ -133,8 +150,8 @@ def cogroup_windows(left: DataFrame, right: DataFrame, key: str, time_col: str,
     def run(rows: pd.DataFrame) -> pd.DataFrame:
         k = rows[key].iloc[0]
         side = rows["_side"]
-        lrows = rows[side == 0].drop(columns=["_ws", "_side"]).reset_index(drop=True)
-        rrows = rows[side == 1].drop(columns=["_ws", "_side"]).reset_index(drop=True)
+        lrows = rows[side == 0]
+        rrows = rows[side == 1]
         return fn(None if pd.isna(k) else k, int(rows["_ws"].iloc[0]), lrows, rrows)
 
     both = windowed(left).withColumn("_side", F.lit(0)).unionByName(

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import sys
 
+import numpy as np
 import pandas as pd
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
@@ -29,18 +30,14 @@ WINDOW_SUMMARY_SCHEMA = ("user_id int, window_start_ms bigint, window_end_ms big
                          "item_id_sum bigint, first_action string, last_action string, watermark_ms bigint")
 
 
-def window_summary(ctx: cb.WindowContext, rows: pd.DataFrame) -> pd.DataFrame:
+def window_summary(ctx: cb.WindowContext, rows: pd.DataFrame) -> dict:
     """Size, item sum and first / last action (arrival order) of one user's window."""
-    rows = rows.sort_values(["record_ms", "partition", "offset"], kind="stable")
+    order = np.lexsort((rows["offset"].to_numpy(), rows["partition"].to_numpy(), rows["record_ms"].to_numpy()))
+    actions = rows["action"].to_numpy()[order]
     items = rows["item_id"].dropna()
-    out = pd.DataFrame([{
-        "user_id": ctx.key[0], "window_start_ms": ctx.window_start_ms, "window_end_ms": ctx.window_end_ms,
-        "event_count": len(rows), "item_id_sum": int(items.astype("int64").sum()) if len(items) else None,
-        "first_action": rows["action"].iloc[0], "last_action": rows["action"].iloc[-1],
-        "watermark_ms": ctx.watermark_ms}])
-    for col, dtype in (("user_id", "Int32"), ("item_id_sum", "Int64"), ("watermark_ms", "Int64")):
-        out[col] = out[col].astype(dtype)
-    return out
+    return {"user_id": ctx.key[0], "window_start_ms": ctx.window_start_ms, "window_end_ms": ctx.window_end_ms,
+            "event_count": len(rows), "item_id_sum": int(items.sum()) if len(items) else None,
+            "first_action": actions[0], "last_action": actions[-1], "watermark_ms": ctx.watermark_ms}
 
 
 def custom_window_function(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -61,18 +58,15 @@ PAIR_SUMMARY_SCHEMA = ("key string, window_start_ms bigint, left_count bigint, r
                        "left_sum bigint, right_sum bigint, pair_count bigint")
 
 
-def pair_summary(key, window_start_ms: int, left: pd.DataFrame, right: pd.DataFrame) -> pd.DataFrame:
+def pair_summary(key, window_start_ms: int, left: pd.DataFrame, right: pd.DataFrame) -> dict:
     """Per key and window: rows and sums of each side, and how many left-right pairs they form."""
     def total(side: pd.DataFrame):
         v = side["value"].dropna()
-        return int(v.astype("int64").sum()) if len(v) else None
+        return int(v.sum()) if len(v) else None
 
-    out = pd.DataFrame([{"key": key, "window_start_ms": window_start_ms, "left_count": len(left),
-                         "right_count": len(right), "left_sum": total(left), "right_sum": total(right),
-                         "pair_count": len(left) * len(right)}])
-    for col in ("left_sum", "right_sum"):
-        out[col] = out[col].astype("Int64")
-    return out
+    return {"key": key, "window_start_ms": window_start_ms, "left_count": len(left),
+            "right_count": len(right), "left_sum": total(left), "right_sum": total(right),
+            "pair_count": len(left) * len(right)}
 
 
 def custom_cogroup_function(spark: SparkSession, data_dir: str, window_ms: int = 20) -> DataFrame:
