@@ -1,4 +1,4 @@
-"""DuckDB SQL shared by the reference queries that check the jobs in tests.
+"""DuckDB SQL shared by the statements that check the jobs in tests.
 
 The views carry the table names (``broker_records``, ``keyed_tuples`` ...).
 ``DECODED_RECORDS_SQL`` states the event validity rule independently of the

@@ -177,6 +177,7 @@ LATE_ROWS = [(0, 1000), (0, 3999), (1, 6999), (0, 2000), (1, 7000), (0, 500), (2
 
 
 def _live_topic(spark, folder, rows):
+    """Log records of the live topic, made up for the test: one event per (user, ts) in arrival order."""
     import datetime
     recs = []
     for i, (user, ts) in enumerate(rows):
