@@ -53,3 +53,23 @@ def window_ordered_lists(df: DataFrame, keys: list[str], time_col: str | Column,
         (F.col("window_start_ms") + F.lit(int(size_ms))).alias("window_end_ms"),
         count_col,
         *[F.col("_items")[out].alias(out) for out in list_cols])
+
+
+def window_reduce(df: DataFrame, keys: list[str], time_col: str | Column, size_ms: int, value_col: str,
+                  order_cols: list[str], merge, finish=None, out: str = "result") -> DataFrame:
+    """Fold each key's window values pairwise in arrival order, then apply ``finish``.
+
+    ``merge(acc, value)`` and ``finish(acc)`` are Column functions, evaluated
+    in the JVM by ``aggregate`` over the window's ordered values.  Use a
+    built-in aggregate instead when one exists (sum, min, max ...).
+    """
+    ordered = window_ordered_lists(df, keys, time_col, size_ms, order_cols, {"_vals": value_col})
+    vals = F.col("_vals")
+    folded = F.aggregate(F.slice(vals, 2, F.greatest(F.size(vals) - 1, F.lit(0))), vals[0], merge)
+    result = finish(folded) if finish is not None else folded
+    return ordered.select(*keys, "window_start_ms", "window_end_ms", result.alias(out))
+
+
+def show_labeled(df: DataFrame, label: str, n: int = 20) -> None:
+    """Print rows with a label in front, as a labelled print sink does."""
+    df.select(F.lit(label).alias("label"), "*").show(n, truncate=False)

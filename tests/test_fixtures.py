@@ -213,3 +213,13 @@ def test_lateness_status_and_firings(spark, table_dir):
 def test_empty_live_topic(spark, table_dir):
     _live_topic(spark, table_dir, [])
     assert lateness.late_data_windows(spark, table_dir).count() == 0
+
+
+def test_window_reduce_folds_in_arrival_order(spark):
+    from eventflow.operators.windows import window_reduce
+    rows = [("a", 10, 3, 1), ("a", 11, 1, 2), ("a", 12, 2, 3), ("b", 10, None, 4), ("b", 20, 5, 5)]
+    df = spark.createDataFrame(rows, "k string, t bigint, v int, seq bigint")
+    # Fold a*10 + b keeps the order visible: 3, 1, 2 -> 312.
+    got = window_reduce(df, ["k"], "t", 100, "v", ["t", "seq"],
+                        lambda acc, x: acc * 10 + x, lambda acc: acc + 0).collect()
+    assert {(r["k"], r["result"]) for r in got} == {("a", 312), ("b", None)}
