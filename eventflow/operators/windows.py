@@ -25,11 +25,18 @@ def with_window(df: DataFrame, time_col: str | Column, size_ms: int,
 
 
 def window_counts(df: DataFrame, keys: list[str], time_col: str | Column, size_ms: int,
-                  count_col: str = "event_count") -> DataFrame:
-    """Rows per key and tumbling window: keys, count, window_start_ms, window_end_ms."""
+                  count_col: str = "event_count", distinct_on: list[str] | None = None) -> DataFrame:
+    """Rows per key and tumbling window: keys, count, window_start_ms, window_end_ms.
+
+    With ``distinct_on``, rows equal in those columns count once.  When such
+    copies always share their key and window (copies of one log record), this
+    replaces a separate dedup: Spark plans the distinct count with a single
+    exchange on (keys, window).
+    """
     windowed = with_window(df, time_col, size_ms, end=None)
+    counted = F.count_distinct(*[F.col(c) for c in distinct_on]) if distinct_on else F.count(F.lit(1))
     return (windowed.groupBy(*keys, "window_start_ms")
-            .agg(F.count(F.lit(1)).alias(count_col))
+            .agg(counted.alias(count_col))
             .withColumn("window_end_ms", F.col("window_start_ms") + F.lit(int(size_ms)))
             .select(*keys, count_col, "window_start_ms", "window_end_ms"))
 

@@ -82,9 +82,13 @@ UNION ALL SELECT 'events_without_user', (SELECT count(*) FROM d WHERE reason IS
 
 
 def user_window_counts(spark: SparkSession, data_dir: str, size_ms: int = 4000) -> DataFrame:
-    """Events per user per tumbling event-time window over both topics, late or not."""
-    events = rec.valid_events(tables.broker_records(spark, data_dir), require_ts=True)
-    return windows.window_counts(events, ["user_id"], "ts", size_ms)
+    """Events per user per tumbling event-time window over both topics, late or not.
+
+    Copies of a record share user and window, so they are dropped by a
+    distinct count of log positions within each window (one shuffle).
+    """
+    events = rec.valid_events(tables.broker_records(spark, data_dir), require_ts=True, dedup=False)
+    return windows.window_counts(events, ["user_id"], "ts", size_ms, distinct_on=rec.RECORD_KEY)
 
 
 USER_WINDOW_COUNTS_SQL = f"""

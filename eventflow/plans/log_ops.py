@@ -37,9 +37,10 @@ FROM broker_records WHERE topic = 'app.behavior.replay' AND "offset" >= 0 AND "o
 def offset_replay_window_counts(spark: SparkSession, data_dir: str, topic: str = REPLAY_TOPIC,
                                 start: int = 0, stop: int = 500, size_ms: int = 50) -> DataFrame:
     """Bounded replay: offsets [start, stop) of every partition, valid events per user per window of record time."""
-    scoped = log.read_offset_range(tables.broker_records(spark, data_dir), topic, start, stop)
+    records = tables.broker_records(spark, data_dir)
+    scoped = records.where((F.col("topic") == F.lit(topic)) & log.offset_range_condition(start, stop))
     events = rec.valid_events(scoped, dedup=False)
-    return windows.window_counts(events, ["user_id"], "record_ms", size_ms)
+    return windows.window_counts(events, ["user_id"], "record_ms", size_ms, distinct_on=rec.RECORD_KEY)
 
 
 OFFSET_REPLAY_WINDOW_COUNTS_SQL = f"""
