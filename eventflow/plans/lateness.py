@@ -172,3 +172,27 @@ SELECT topic, "partition", record_ms - record_ms % 3600000 AS hour_start_ms,
        count(*) FILTER (WHERE status = 'too_late') AS too_late_count
 FROM s GROUP BY ALL
 """
+
+
+def lateness_by_user(spark: SparkSession, data_dir: str, rows_per_block: int = DEFAULT_ROWS_PER_BLOCK) -> DataFrame:
+    """Per user: live-topic events on time, late and too late, and the share lost to lateness.
+
+    Shows which users' clients send events so late that the late-data job
+    drops them (the too-late rows leave the counts for the side output).
+    """
+    c = classified_events(spark, data_dir, rows_per_block=rows_per_block)
+    counts = c.groupBy("user_id").agg(
+        F.count(F.lit(1)).alias("event_count"),
+        F.count_if(F.col("status") == lt.ON_TIME).alias("on_time_count"),
+        F.count_if(F.col("status") == lt.LATE).alias("late_count"),
+        F.count_if(F.col("status") == lt.TOO_LATE).alias("too_late_count"))
+    return counts.withColumn("too_late_share", F.col("too_late_count") / F.col("event_count"))
+
+
+LATENESS_BY_USER_SQL = CLASSIFIED_SQL + """
+SELECT user_id, count(*) AS event_count, count(*) FILTER (WHERE status = 'on_time') AS on_time_count,
+       count(*) FILTER (WHERE status = 'late') AS late_count,
+       count(*) FILTER (WHERE status = 'too_late') AS too_late_count,
+       count(*) FILTER (WHERE status = 'too_late') / count(*) AS too_late_share
+FROM s GROUP BY user_id
+"""

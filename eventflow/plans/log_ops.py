@@ -13,7 +13,7 @@ from eventflow.functions.time import epoch_ms
 from eventflow.operators import records as rec, upsert, windows
 from eventflow.operators.ordering import previous_in_order, time_block
 from eventflow.plans.behavior import REPLAY_TOPIC
-from eventflow.plans.sql_fragments import VALID_EVENTS_SQL
+from eventflow.plans.sql_fragments import DECODED_RECORDS_SQL, VALID_EVENTS_SQL
 from eventflow.session import run_folder
 from eventflow.sources import message_log as log, tables
 from eventflow.sources.tables import RECORD_COLUMNS
@@ -211,3 +211,31 @@ def publish_behavior_events(spark: SparkSession, data_dir: str, output_topic: st
          .write.mode("overwrite").parquet(output_dir))
     return out.drop("record_ms")
 
+
+
+def retried_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per topic partition: valid event payloads a producer delivered again at new offsets.
+
+    A producer retry repeats the same value under a new offset (unlike an
+    archived copy, which repeats the offset too).  Counts distinct records
+    whose exact value bytes occur at more than one offset of the partition:
+    retried_values (payloads seen more than once) and extra_deliveries
+    (deliveries beyond the first).  Grouping on the value combines map-side.
+    """
+    decoded = rec.decode_records(tables.broker_records(spark, data_dir), keep_value=True) \
+        .where(F.col("reason").isNull()).select(*rec.RECORD_KEY, "value")
+    per_value = rec.distinct_records(decoded).groupBy("topic", "partition", "value") \
+        .agg(F.count(F.lit(1)).alias("deliveries"))
+    return per_value.groupBy("topic", "partition").agg(
+        F.count_if(F.col("deliveries") > 1).alias("retried_values"),
+        F.sum(F.col("deliveries") - 1).cast("bigint").alias("extra_deliveries"),
+        F.count(F.lit(1)).alias("distinct_values"))
+
+
+RETRIED_DELIVERIES_SQL = f"""
+WITH v AS (SELECT topic, "partition", value, count(*) AS deliveries
+           FROM ({DECODED_RECORDS_SQL}) WHERE reason IS NULL GROUP BY ALL)
+SELECT topic, "partition", count(*) FILTER (WHERE deliveries > 1) AS retried_values,
+       sum(deliveries - 1)::BIGINT AS extra_deliveries, count(*) AS distinct_values
+FROM v GROUP BY ALL
+"""
