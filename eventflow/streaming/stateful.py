@@ -75,43 +75,72 @@ def count_windows(n: int, keep: int | None = None):
     """Disjoint windows of ``n`` rows per key; emit each full window once, then clear it.
 
     With ``keep`` the evictor leaves only the last ``keep`` rows, so state holds
-    at most those values; otherwise it holds the window's running sum.
+    at most those values; otherwise it holds the window's running sum.  A
+    batch is processed with cumulative sums; only the one window that
+    continues from state is combined with it in scalar code.
     """
     n = int(n)
+    k = None if keep is None else min(int(keep), n)
 
     def process(key, chunks, state):
         rows = _rows(chunks, ARRIVAL)
         if rows.empty:
             return
         if state.exists:
-            rn, count, psum, phas, first, kept = state.get
-            kept = list(kept or [])
+            rn0, count0, psum0, phas0, first0, kept0 = state.get
+            kept0 = list(kept0 or [])
         else:
-            rn, count, psum, phas, first, kept = 0, 0, 0, False, None, []
+            rn0, count0, psum0, phas0, first0, kept0 = 0, 0, 0, False, None, []
+        m = len(rows)
+        raw = rows["value"].to_numpy(dtype="float64")
+        present = ~np.isnan(raw)
+        vals = np.where(present, raw, 0).astype("int64")
+        seqs = rows["seq"].to_numpy(dtype="int64")
+        csum = np.concatenate([[0], np.cumsum(vals)])
+        ccnt = np.concatenate([[0], np.cumsum(present)])
+        idx = np.arange(m)
+        done = np.flatnonzero((count0 + idx + 1) % n == 0)
         out = []
-        values = rows["value"].tolist()
-        seqs = rows["seq"].tolist()
-        for value, seq in zip(values, seqs):
-            value = None if value is None or (isinstance(value, float) and np.isnan(value)) else int(value)
-            rn += 1
-            count += 1
-            if count == 1:
-                first = int(seq)
-            if keep is None:
-                if value is not None:
-                    psum += value
-                    phas = True
+        for j in done:
+            start = j - n + 1
+            if k is None:
+                lo = max(start, 0)
+                total = csum[j + 1] - csum[lo]
+                has = ccnt[j + 1] - ccnt[lo] > 0
+                if start < 0:
+                    total, has = total + psum0, has or phas0
             else:
-                kept = (kept + [value])[-min(int(keep), n):]
-            if count == n:
-                if keep is None:
-                    total = psum if phas else None
+                lo = j - k + 1
+                if lo >= 0:
+                    total, has = csum[j + 1] - csum[lo], ccnt[j + 1] - ccnt[lo] > 0
                 else:
-                    present = [v for v in kept if v is not None]
-                    total = sum(present) if present else None
-                out.append((_key(key), rn // n, rn, n, total, first, int(seq)))
-                count, psum, phas, first, kept = 0, 0, False, None, []
-        state.update((rn, count, psum, phas, first, kept))
+                    tail = kept0[len(kept0) + lo:] if lo < 0 else []
+                    inside = [None if not present[i] else int(vals[i]) for i in range(0, j + 1)]
+                    window = [v for v in tail + inside if v is not None]
+                    total, has = sum(window), bool(window)
+            first = int(seqs[start]) if start >= 0 else first0
+            out.append((_key(key), (rn0 + j + 1) // n, rn0 + j + 1, n, int(total) if has else None, first,
+                        int(seqs[j])))
+        # The trailing incomplete window becomes the new state.
+        tail_from = int(done[-1]) + 1 if len(done) else 0
+        count = (count0 + m) % n
+        if len(done):
+            psum = int(csum[m] - csum[tail_from])
+            phas = bool(ccnt[m] - ccnt[tail_from] > 0)
+            first = int(seqs[tail_from]) if tail_from < m else None
+            prior = []
+        else:
+            psum, phas, first = psum0 + int(csum[m]), bool(phas0 or ccnt[m] > 0), first0
+            if first is None and m:
+                first = int(seqs[0])
+            prior = kept0
+        if k is None:
+            kept = []
+        else:
+            batch_tail = [None if not present[i] else int(vals[i]) for i in range(max(tail_from, m - k), m)]
+            kept = (prior + batch_tail)[-k:] if count else []
+        state.update((rn0 + m, count, psum if k is None else 0, phas if k is None else False,
+                      first if count else None, kept))
         if out:
             frame = pd.DataFrame(out, columns=["key", "window_index", "rn", "row_count", "total",
                                                "first_seq", "last_seq"])
@@ -164,18 +193,24 @@ def latest_right(ttl_ms: int | None = None):
         left = np.flatnonzero(~is_right)
         if len(left) == 0:
             return
-        out = []
-        for i in left:
-            live = bool(known[i]) and _key(key) is not None
-            if live and ttl_ms is not None:
-                live = int(arrival[i]) - int(ra[i]) < int(ttl_ms)
-            value = rows["value"].iloc[i]
-            out.append((int(rows["seq"].iloc[i]), _key(key), None if pd.isna(value) else int(value),
-                        int(rs[i]) if live else None, rv[i] if live else None, int(ra[i]) if live else None))
-        frame = pd.DataFrame(out, columns=["seq", "key", "value", "right_seq", "right_value", "right_arrival_ms"])
-        for col, dtype in (("value", "Int32"), ("right_seq", "Int64"), ("right_value", "Int32"),
-                           ("right_arrival_ms", "Int64")):
-            frame[col] = frame[col].astype(dtype)
+        live = known[left] & (_key(key) is not None)
+        ra_left = np.array([0 if x is None else int(x) for x in ra[left]], dtype="int64")
+        if ttl_ms is not None:
+            live = live & (arrival[left] - ra_left < int(ttl_ms))
+        values = rows["value"].to_numpy(dtype="float64")[left]
+        right_values = np.array([np.nan if x is None else float(x) for x in np.asarray(rv, dtype=object)[left]])
+        frame = pd.DataFrame({
+            "seq": rows["seq"].to_numpy(dtype="int64")[left],
+            "key": _key(key),
+            "value": pd.array(np.where(np.isnan(values), 0, values).astype("int64"), dtype="Int32"),
+            "right_seq": pd.array(np.array([0 if x is None else int(x) for x in rs[left]], dtype="int64"),
+                                  dtype="Int64"),
+            "right_value": pd.array(np.where(np.isnan(right_values), 0, right_values).astype("int64"),
+                                    dtype="Int32"),
+            "right_arrival_ms": pd.array(ra_left, dtype="Int64")})
+        frame.loc[np.isnan(values), "value"] = pd.NA
+        frame.loc[~live, ["right_seq", "right_value", "right_arrival_ms"]] = pd.NA
+        frame.loc[live & np.isnan(right_values), "right_value"] = pd.NA
         yield frame
 
     return process

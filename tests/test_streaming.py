@@ -129,3 +129,9 @@ def test_continuous_trigger_fires_each_time_once(spark, split_data):
     full = jobs.stream_continuous_trigger(spark, split_data)
     want = tuples.continuous_trigger_lists(spark, split_data)
     assert rows_of(full.select(*want.columns)) == rows_of(want)
+
+
+def test_evictor_keeping_several_rows_across_batches(spark, split_data):
+    got = jobs.stream_count_trigger_evicting(spark, split_data, every=5, keep=3)
+    want = tuples.count_trigger_evicting(spark, split_data, every=5, keep=3)
+    assert rows_of(got.select(*want.columns)) == rows_of(want)
