@@ -8,6 +8,8 @@ of out-of-orderness, and windows accept late rows for 5 s more.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -100,18 +102,38 @@ FROM s WHERE status = 'too_late'
 """
 
 
-def late_data_windows(spark: SparkSession, data_dir: str, rows_per_block: int = DEFAULT_ROWS_PER_BLOCK) -> DataFrame:
+def late_data_windows(spark: SparkSession, data_dir: str, rows_per_block: int = DEFAULT_ROWS_PER_BLOCK,
+                      output_dir: str | None = None) -> DataFrame:
     """Every firing of the late-data job: on-time firings and one re-firing per late row.
 
     The classified rows feed three branches (window counts, running maxima,
-    late rows), so they are written once to the shared checkpoint folder
-    rather than recomputed per branch.
+    late rows), so they are saved once to the shared checkpoint folder rather
+    than recomputed per branch.
+
+    With ``output_dir`` the whole job runs: live-topic records that do not
+    decode or lack an event time go to ``quarantine``, too-late events to
+    ``late_side_output``, and the firings are upserted into ``windows`` (one
+    row per user and window, the latest pane).  Each output is written for
+    batch 0 with partition overwrite, so running the job again after a stop
+    replaces its earlier output instead of adding to it.
     """
-    c = materialize(spark, classified_events(spark, data_dir, rows_per_block=rows_per_block)
-                    .select("user_id", "window_start_ms", "window_end_ms", "status", "wm_before_ms", "_max_incl",
-                            *ARRIVAL), "classified")
-    return lt.firings(c, ["user_id"], ARRIVAL, WINDOW_MS, DELAY_MS).select(
+    classified = materialize(spark, classified_events(spark, data_dir, rows_per_block=rows_per_block),
+                             "classified")
+    fired = lt.firings(classified, ["user_id"], ARRIVAL, WINDOW_MS, DELAY_MS).select(
         "user_id", "window_start_ms", "window_end_ms", "pane_index", "timing", "event_count", "watermark_ms")
+    if output_dir is not None:
+        records = tables.broker_records(spark, data_dir).where(F.col("topic") == F.lit(LIVE_TOPIC))
+        decoded = rec.decode_records(records, keep_value=True)
+        quarantined = decoded.where(F.col("reason").isNotNull() | F.col("ts").isNull()) \
+            .withColumn("reason", F.coalesce("reason", F.lit("no_ts")))
+        upsert.append_batch(rec.distinct_records(quarantined.select(
+            "topic", "partition", "offset", "record_ms", "value", "reason")),
+            os.path.join(output_dir, "quarantine"), batch_id=0)
+        upsert.append_batch(classified.where(F.col("status") == F.lit(lt.TOO_LATE))
+                            .select(*DECODED_COLUMNS, F.col("wm_before_ms").alias("wm_ms")),
+                            os.path.join(output_dir, "late_side_output"), batch_id=0)
+        upsert.append_batch(fired, os.path.join(output_dir, "firings"), batch_id=0)
+    return fired
 
 
 LATE_DATA_WINDOWS_SQL = CLASSIFIED_SQL + """,

@@ -5,6 +5,8 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -35,12 +37,26 @@ FROM broker_records WHERE topic = 'app.behavior.replay' AND "offset" >= 0 AND "o
 
 
 def offset_replay_window_counts(spark: SparkSession, data_dir: str, topic: str = REPLAY_TOPIC,
-                                start: int = 0, stop: int = 500, size_ms: int = 50) -> DataFrame:
-    """Bounded replay: offsets [start, stop) of every partition, valid events per user per window of record time."""
+                                start: int = 0, stop: int = 500, size_ms: int = 50,
+                                output_dir: str | None = None) -> DataFrame:
+    """Bounded replay: offsets [start, stop) of every partition, valid events per user per window of record time.
+
+    The read stops at each partition's stop offset.  With ``output_dir`` the
+    records that do not decode go to ``quarantine`` and the counts to
+    ``counts``, each written with partition overwrite so a rerun after a stop
+    neither loses nor repeats records.
+    """
     records = tables.broker_records(spark, data_dir)
     scoped = records.where((F.col("topic") == F.lit(topic)) & log.offset_range_condition(start, stop))
-    events = rec.valid_events(scoped, dedup=False)
-    return windows.window_counts(events, ["user_id"], "record_ms", size_ms, distinct_on=rec.RECORD_KEY)
+    decoded = rec.decode_records(scoped, keep_value=output_dir is not None)
+    events = decoded.where(F.col("reason").isNull())
+    counts = windows.window_counts(events, ["user_id"], "record_ms", size_ms, distinct_on=rec.RECORD_KEY)
+    if output_dir is not None:
+        bad = decoded.where(F.col("reason").isNotNull()).select(
+            "topic", "partition", "offset", "record_ms", "value", "reason")
+        upsert.append_batch(rec.distinct_records(bad), os.path.join(output_dir, "quarantine"), batch_id=0)
+        upsert.append_batch(counts, os.path.join(output_dir, "counts"), batch_id=0)
+    return counts
 
 
 OFFSET_REPLAY_WINDOW_COUNTS_SQL = f"""
