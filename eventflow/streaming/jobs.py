@@ -419,6 +419,17 @@ def _tuple_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return _tuple_stream(spark, data_dir).select("seq", "source", "key", "value", "arrival_ms")
 
 
+def stream_keyed_running_sum(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
+    """The running total of each key after every row, as an unbounded keyed sum emits it from a stream.
+
+    State holds only each key's running total, so any micro-batch split gives
+    the batch result.
+    """
+    rows = _tuple_rows(spark, data_dir)
+    s = _stateful(rows, ["key"], stateful.running_sum(), stateful.RUNNING_OUTPUT, stateful.RUNNING_STATE)
+    return _run_stateful(spark, s, "stream-running-sum", folder)
+
+
 def stream_count_trigger_accumulating(spark: SparkSession, data_dir: str, every: int = 2,
                                       folder: str | None = None) -> DataFrame:
     """Accumulating count trigger as a stream: a running count and sum per key in state."""

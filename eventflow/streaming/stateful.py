@@ -306,3 +306,32 @@ def continuous_trigger(size_ms: int, interval_ms: int):
                                              "event_times", "watermark_ms"])
 
     return process
+
+
+# --- running keyed sum ------------------------------------------------------------------
+
+RUNNING_STATE = "total long, has_total boolean"
+RUNNING_OUTPUT = "seq long, key string, value int, running_total long"
+
+
+def running_sum():
+    """After each row of a key (arrival order), the 64-bit total of its non-null values so far."""
+
+    def process(key, chunks, state):
+        rows = _rows(chunks, ARRIVAL)
+        if rows.empty:
+            return
+        total0, has0 = state.get if state.exists else (0, False)
+        raw = rows["value"].to_numpy(dtype="float64")
+        present = ~np.isnan(raw)
+        sums = np.cumsum(np.where(present, raw, 0).astype("int64")) + int(total0)
+        has = np.logical_or(np.maximum.accumulate(present), bool(has0))
+        state.update((int(sums[-1]), bool(has[-1])))
+        out = pd.DataFrame({"seq": rows["seq"].to_numpy(dtype="int64"), "key": _key(key),
+                            "value": pd.array(np.where(present, raw, 0).astype("int64"), dtype="Int32"),
+                            "running_total": pd.array(sums, dtype="Int64")})
+        out.loc[~present, "value"] = pd.NA
+        out.loc[~has, "running_total"] = pd.NA
+        yield out
+
+    return process

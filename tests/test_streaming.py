@@ -51,6 +51,7 @@ def split_data(spark, data_root, tmp_path_factory):
 
 PAIRS = [
     ("stream_union_keyed_sum", tuples.union_keyed_sum),
+    ("stream_keyed_running_sum", tuples.keyed_running_sum),
     ("stream_count_trigger_accumulating", tuples.count_trigger_accumulating),
     ("stream_count_trigger_evicting", tuples.count_trigger_evicting),
     ("stream_count_window_sums", tuples.count_window_sums),
