@@ -14,7 +14,7 @@ instead of adding them twice.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
@@ -35,12 +35,23 @@ def _write_batch(rows: DataFrame, table_dir: str, batch_id: int) -> None:
 
 
 def insert_new_keys(spark: SparkSession, batch: DataFrame, table_dir: str, keys: list[str],
-                    batch_id: int) -> None:
-    """Add the batch's rows whose key the table does not hold yet (rows equal by key are copies)."""
-    fresh = batch.dropDuplicates(keys)
+                    batch_id: int, existing_filter: Column | None = None) -> None:
+    """Add the batch's rows whose key the table does not hold yet (rows equal by key are copies).
+
+    ``existing_filter`` narrows the stored keys the batch is checked against
+    (for example to the batch's key ranges), so the check reads only the
+    matching part of a large table.
+    """
+    if any(f.dataType.typeName() == "binary" for f in batch.schema.fields):
+        fresh = batch.distinct()
+    else:
+        fresh = batch.dropDuplicates(keys)
     existing = read_if_exists(spark, table_dir)
     if existing is not None:
-        others = existing.where(F.col(BATCH_COLUMN) != F.lit(int(batch_id))).select(*keys)
+        others = existing.where(F.col(BATCH_COLUMN) != F.lit(int(batch_id)))
+        if existing_filter is not None:
+            others = others.where(existing_filter)
+        others = others.select(*keys)
         fresh = fresh.join(others, keys, "left_anti")
     _write_batch(fresh, table_dir, batch_id)
 
