@@ -190,15 +190,8 @@ def merge_into_archive(spark: SparkSession, batch: DataFrame, archive_dir: str,
     batch of new offsets skips the archive's older row groups.
     """
     batch = batch.select(*RECORD_COLUMNS).persist()
-    bounds = batch.groupBy("topic", "partition").agg(F.min("offset").alias("lo"), F.max("offset").alias("hi")) \
-        .collect()
-    window = None
-    for b in bounds:
-        c = ((F.col("topic") == F.lit(b["topic"])) & (F.col("partition") == F.lit(b["partition"])) &
-             F.col("offset").between(int(b["lo"]), int(b["hi"])))
-        window = c if window is None else (window | c)
     upsert.insert_new_keys(spark, batch, archive_dir, rec.RECORD_KEY, batch_id,
-                           existing_filter=window if window is not None else F.lit(False))
+                           existing_filter=log.batch_offset_window(batch))
     batch.unpersist()
 
 

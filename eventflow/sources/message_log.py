@@ -98,6 +98,23 @@ def commit_rows(read: DataFrame, group_id: str) -> DataFrame:
                 F.current_timestamp().alias("committed_at"))
 
 
+def batch_offset_window(batch: DataFrame) -> Column:
+    """A predicate matching the offset range a batch covers in each of its topic partitions.
+
+    One bound per partition is collected to the driver (bounded by the number
+    of partitions).  Stored records outside the window cannot collide with the
+    batch, and Parquet row-group statistics skip them.
+    """
+    bounds = batch.groupBy("topic", "partition").agg(F.min("offset").alias("lo"), F.max("offset").alias("hi")) \
+        .collect()
+    window = None
+    for b in bounds:
+        c = ((F.col("topic") == F.lit(b["topic"])) & (F.col("partition") == F.lit(b["partition"])) &
+             F.col("offset").between(int(b["lo"]), int(b["hi"])))
+        window = c if window is None else (window | c)
+    return window if window is not None else F.lit(False)
+
+
 def idle_gaps(records_ms: DataFrame, idleness_ms: int, block: Column) -> DataFrame:
     """Gaps longer than ``idleness_ms`` between consecutive records of a partition (offset order).
 
@@ -113,4 +130,5 @@ def idle_gaps(records_ms: DataFrame, idleness_ms: int, block: Column) -> DataFra
 
 
 __all__ = ["RECORD_KEY", "offset_range_condition", "read_offset_range", "latest_commits",
-           "partition_bounds", "resume_starts", "read_from_starts", "commit_rows", "idle_gaps"]
+           "partition_bounds", "resume_starts", "read_from_starts", "commit_rows", "batch_offset_window",
+           "idle_gaps"]

@@ -114,8 +114,8 @@ def stream_named_counters(spark: SparkSession, data_dir: str, folder: str | None
         fresh = batch.dropDuplicates(rec.RECORD_KEY)
         seen = upsert.read_if_exists(spark, seen_dir)
         if seen is not None:
-            fresh = fresh.join(seen.where(F.col(upsert.BATCH_COLUMN) != batch_id).select(*rec.RECORD_KEY),
-                               rec.RECORD_KEY, "left_anti")
+            earlier = seen.where((F.col(upsert.BATCH_COLUMN) != batch_id) & log.batch_offset_window(batch))
+            fresh = fresh.join(earlier.select(*rec.RECORD_KEY), rec.RECORD_KEY, "left_anti")
         decoded = rec.decode_records(fresh)
         valid = F.col("reason").isNull()
         stats = decoded.agg(F.count(F.lit(1)).alias("fresh"), F.count_if(valid).alias("events_valid"),
@@ -534,7 +534,8 @@ def stream_offset_resume(spark: SparkSession, data_dir: str, group_id: str = "re
 
     def write(batch: DataFrame, batch_id: int) -> None:
         batch.persist()
-        upsert.insert_new_keys(spark, batch, rows_dir, rec.RECORD_KEY, batch_id)
+        upsert.insert_new_keys(spark, batch, rows_dir, rec.RECORD_KEY, batch_id,
+                               existing_filter=log.batch_offset_window(batch))
         upsert.append_batch(log.commit_rows(batch, group_id), commits_dir, batch_id)
         batch.unpersist()
 
@@ -558,7 +559,8 @@ def topic_tail_from_latest(spark: SparkSession, data_dir: str, folder: str | Non
         .where(F.col("log_end_offset").isNull() | (F.col("offset") >= F.col("log_end_offset"))) \
         .select(*tables.RECORD_COLUMNS)
     run_available(tail.writeStream.foreachBatch(
-        lambda batch, batch_id: upsert.insert_new_keys(spark, batch, table, rec.RECORD_KEY, batch_id)), out)
+        lambda batch, batch_id: upsert.insert_new_keys(spark, batch, table, rec.RECORD_KEY, batch_id,
+                                                       existing_filter=log.batch_offset_window(batch))), out)
     result = upsert.read_if_exists(spark, table)
     if result is None:
         return spark.createDataFrame([], records.schema)
