@@ -194,20 +194,20 @@ def latest_right(ttl_ms: int | None = None):
         if len(left) == 0:
             return
         live = known[left] & (_key(key) is not None)
-        ra_left = np.array([0 if x is None else int(x) for x in ra[left]], dtype="int64")
+        ra_left = pd.array(ra[left], dtype="Int64")
         if ttl_ms is not None:
-            live = live & (arrival[left] - ra_left < int(ttl_ms))
+            live = live & (arrival[left] - ra_left.fillna(0).to_numpy(dtype="int64") < int(ttl_ms))
         values = rows["value"].to_numpy(dtype="float64")[left]
-        right_values = np.array([np.nan if x is None else float(x) for x in np.asarray(rv, dtype=object)[left]])
+        right_values = pd.array(np.asarray(rv, dtype=object)[left], dtype="Float64").to_numpy(
+            dtype="float64", na_value=np.nan)
         frame = pd.DataFrame({
             "seq": rows["seq"].to_numpy(dtype="int64")[left],
             "key": _key(key),
             "value": pd.array(np.where(np.isnan(values), 0, values).astype("int64"), dtype="Int32"),
-            "right_seq": pd.array(np.array([0 if x is None else int(x) for x in rs[left]], dtype="int64"),
-                                  dtype="Int64"),
+            "right_seq": pd.array(rs[left], dtype="Int64"),
             "right_value": pd.array(np.where(np.isnan(right_values), 0, right_values).astype("int64"),
                                     dtype="Int32"),
-            "right_arrival_ms": pd.array(ra_left, dtype="Int64")})
+            "right_arrival_ms": ra_left})
         frame.loc[np.isnan(values), "value"] = pd.NA
         frame.loc[~live, ["right_seq", "right_value", "right_arrival_ms"]] = pd.NA
         frame.loc[live & np.isnan(right_values), "right_value"] = pd.NA
