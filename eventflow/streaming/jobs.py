@@ -48,34 +48,43 @@ def _read_sink(spark: SparkSession, table: str, like: DataFrame) -> DataFrame:
     return spark.createDataFrame([], like.schema).withColumn(upsert.BATCH_COLUMN, F.lit(None).cast("bigint"))
 
 
-def _distinct_record_stream(spark: SparkSession, data_dir: str, max_files: int | None = None) -> DataFrame:
+def _record_stream(spark: SparkSession, data_dir: str, records: DataFrame | None = None,
+                   max_files: int | None = None) -> DataFrame:
+    """The log as a stream: ``records`` when given (for example a live topic read with
+    :func:`eventflow.sources.kafka.read_stream`), else a file stream of the archived table."""
+    if records is not None:
+        return records.select(*tables.RECORD_COLUMNS)
+    return table_stream(spark, data_dir, tables.BROKER_RECORDS, max_files)
+
+
+def _distinct_record_stream(spark: SparkSession, data_dir: str, records: DataFrame | None = None,
+                            max_files: int | None = None) -> DataFrame:
     """Log records as a stream, each (topic, partition, offset) once.
 
     Copies of a record are identical, including their record time, so the
     dedup key includes that time and its state expires with the watermark.
     """
-    records = table_stream(spark, data_dir, tables.BROKER_RECORDS, max_files)
-    return records.withWatermark("timestamp", DEDUP_DELAY) \
+    return _record_stream(spark, data_dir, records, max_files).withWatermark("timestamp", DEDUP_DELAY) \
         .dropDuplicates([*rec.RECORD_KEY, "timestamp"])
 
 
 # --- archive, decode, counters ---------------------------------------------------------
 
-def stream_topic_archive(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
+def stream_topic_archive(spark: SparkSession, data_dir: str, records: DataFrame | None = None, folder: str | None = None) -> DataFrame:
     """Copy both topics into an archive table keyed by log position, each record once."""
     out = _folder(spark, "stream-archive", folder)
     archive = os.path.join(out, "archive")
-    records = table_stream(spark, data_dir, tables.BROKER_RECORDS)
-    run_available(records.writeStream.foreachBatch(
+    stream = _record_stream(spark, data_dir, records)
+    run_available(stream.writeStream.foreachBatch(
         lambda batch, batch_id: merge_into_archive(spark, batch, archive, batch_id)), out)
     return read_archive(spark, archive)
 
 
-def stream_decode_quarantine(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
+def stream_decode_quarantine(spark: SparkSession, data_dir: str, records: DataFrame | None = None, folder: str | None = None) -> DataFrame:
     """Decode the log as a stream into an events sink and a quarantine sink, in one pass."""
     out = _folder(spark, "stream-decode", folder)
     events_dir, quarantine_dir = os.path.join(out, "events"), os.path.join(out, "quarantine")
-    decoded = rec.decode_records(_distinct_record_stream(spark, data_dir), keep_value=True)
+    decoded = rec.decode_records(_distinct_record_stream(spark, data_dir, records), keep_value=True)
 
     def write(batch: DataFrame, batch_id: int) -> None:
         batch.persist()
@@ -98,7 +107,7 @@ COUNTER_NAMES = ["rows_read", "rows_repeated", "events_valid", "records_invalid"
                  "events_without_user"]
 
 
-def stream_named_counters(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
+def stream_named_counters(spark: SparkSession, data_dir: str, records: DataFrame | None = None, folder: str | None = None) -> DataFrame:
     """Decode counters per micro-batch, summed over committed batches.
 
     A batch counts as repeated every row whose log position an earlier batch
@@ -107,7 +116,7 @@ def stream_named_counters(spark: SparkSession, data_dir: str, folder: str | None
     """
     out = _folder(spark, "stream-counters", folder)
     seen_dir, counters_dir = os.path.join(out, "seen"), os.path.join(out, "counters")
-    records = table_stream(spark, data_dir, tables.BROKER_RECORDS)
+    stream = _record_stream(spark, data_dir, records)
 
     def write(batch: DataFrame, batch_id: int) -> None:
         batch = batch.select(*rec.RECORD_KEY, "timestamp", "value").persist()
@@ -130,7 +139,7 @@ def stream_named_counters(spark: SparkSession, data_dir: str, folder: str | None
         upsert.append_batch(fresh.select(*rec.RECORD_KEY), seen_dir, batch_id)
         batch.unpersist()
 
-    run_available(records.writeStream.foreachBatch(write), out)
+    run_available(stream.writeStream.foreachBatch(write), out)
     empty = spark.createDataFrame([], ", ".join(f"{n} bigint" for n in COUNTER_NAMES))
     sums = (upsert.read_if_exists(spark, counters_dir) or empty).agg(*[F.sum(n).alias(n) for n in COUNTER_NAMES])
     return sums.select(F.explode(F.array(*[
@@ -138,11 +147,11 @@ def stream_named_counters(spark: SparkSession, data_dir: str, folder: str | None
         for n in COUNTER_NAMES])).alias("c")).select("c.*")
 
 
-def stream_ingest_lag(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
+def stream_ingest_lag(spark: SparkSession, data_dir: str, records: DataFrame | None = None, folder: str | None = None) -> DataFrame:
     """Running event-to-record delay statistics per partition, upserted each micro-batch."""
     out = _folder(spark, "stream-lag", folder)
     table = os.path.join(out, "lag")
-    events = rec.decode_records(_distinct_record_stream(spark, data_dir)) \
+    events = rec.decode_records(_distinct_record_stream(spark, data_dir, records)) \
         .where(F.col("reason").isNull() & F.col("ts").isNotNull()) \
         .withColumn("lag_ms", F.col("record_ms") - F.col("ts"))
     stats = events.groupBy("topic", "partition").agg(
@@ -155,10 +164,11 @@ def stream_ingest_lag(spark: SparkSession, data_dir: str, folder: str | None = N
 
 # --- event-time windows with watermarks --------------------------------------------------
 
-def _live_events_stream(spark: SparkSession, data_dir: str, delay: str) -> DataFrame:
+def _live_events_stream(spark: SparkSession, data_dir: str, delay: str,
+                        records: DataFrame | None = None) -> DataFrame:
     """Valid live-topic events with event time, each record once, watermarked on event time."""
-    records = table_stream(spark, data_dir, tables.BROKER_RECORDS).where(F.col("topic") == LIVE_TOPIC)
-    decoded = rec.decode_records(records).where(F.col("reason").isNull() & F.col("ts").isNotNull())
+    live = _record_stream(spark, data_dir, records).where(F.col("topic") == LIVE_TOPIC)
+    decoded = rec.decode_records(live).where(F.col("reason").isNull() & F.col("ts").isNotNull())
     timed = decoded.withColumn("event_time", F.timestamp_millis("ts")).withWatermark("event_time", delay)
     return timed.dropDuplicates([*rec.RECORD_KEY, "event_time"])
 
@@ -196,7 +206,7 @@ def stream_user_window_counts(spark: SparkSession, data_dir: str, folder: str |
     return result
 
 
-def stream_late_data_totals(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
+def stream_late_data_totals(spark: SparkSession, data_dir: str, records: DataFrame | None = None, folder: str | None = None) -> DataFrame:
     """Per-user 4 s window totals under an 8 s watermark (3 s out-of-orderness + 5 s lateness).
 
     Updated totals are upserted each micro-batch; Spark drops a window's state
@@ -204,7 +214,7 @@ def stream_late_data_totals(spark: SparkSession, data_dir: str, folder: str | No
     """
     out = _folder(spark, "stream-late-totals", folder)
     table = os.path.join(out, "totals")
-    events = _live_events_stream(spark, data_dir, "8 seconds")
+    events = _live_events_stream(spark, data_dir, "8 seconds", records)
     totals = events.groupBy("user_id", F.window("event_time", "4 seconds").alias("w")) \
         .agg(F.count(F.lit(1)).alias("event_count")) \
         .select("user_id", F.unix_millis("w.start").alias("window_start_ms"),
@@ -215,8 +225,8 @@ def stream_late_data_totals(spark: SparkSession, data_dir: str, folder: str | No
                                  [upsert.BATCH_COLUMN])
 
 
-def stream_late_side_output(spark: SparkSession, data_dir: str, folder: str | None = None,
-                            max_files: int | None = None) -> DataFrame:
+def stream_late_side_output(spark: SparkSession, data_dir: str, records: DataFrame | None = None,
+                            folder: str | None = None, max_files: int | None = None) -> DataFrame:
     """Live-topic events whose window had expired when they arrived, written to their own sink.
 
     Each micro-batch is judged in arrival order: a row meets the largest event
@@ -228,8 +238,8 @@ def stream_late_side_output(spark: SparkSession, data_dir: str, folder: str | No
     """
     out = _folder(spark, "stream-late-side", folder)
     side_dir, maxima_dir, counts_dir = (os.path.join(out, n) for n in ("side", "maxima", "counts"))
-    records = table_stream(spark, data_dir, tables.BROKER_RECORDS, max_files).where(F.col("topic") == LIVE_TOPIC)
-    events = rec.decode_records(records.withWatermark("timestamp", DEDUP_DELAY)
+    live = _record_stream(spark, data_dir, records, max_files).where(F.col("topic") == LIVE_TOPIC)
+    events = rec.decode_records(live.withWatermark("timestamp", DEDUP_DELAY)
                                 .dropDuplicates([*rec.RECORD_KEY, "timestamp"])) \
         .where(F.col("reason").isNull() & F.col("ts").isNotNull()).drop("reason")
 
@@ -507,12 +517,12 @@ def stream_continuous_trigger(spark: SparkSession, data_dir: str, size_ms: int =
 
 # --- partitions and offsets ---------------------------------------------------------------
 
-def stream_idle_partition_gaps(spark: SparkSession, data_dir: str, idleness_ms: int = 20_000,
+def stream_idle_partition_gaps(spark: SparkSession, data_dir: str, records: DataFrame | None = None, idleness_ms: int = 20_000,
                                folder: str | None = None) -> DataFrame:
     """Partitions silent longer than the idleness timeout, reported as records arrive."""
-    records = table_stream(spark, data_dir, tables.BROKER_RECORDS).select(
+    stream = _record_stream(spark, data_dir, records).select(
         "topic", "partition", "offset", F.unix_millis("timestamp").alias("record_ms"))
-    s = _stateful(records, ["topic", "partition"], stateful.idle_gaps(idleness_ms), stateful.IDLE_OUTPUT,
+    s = _stateful(stream, ["topic", "partition"], stateful.idle_gaps(idleness_ms), stateful.IDLE_OUTPUT,
                   stateful.IDLE_STATE)
     return _run_stateful(spark, s, "stream-idle", folder)
 

@@ -136,3 +136,11 @@ def test_evictor_keeping_several_rows_across_batches(spark, split_data):
     got = jobs.stream_count_trigger_evicting(spark, split_data, every=5, keep=3)
     want = tuples.count_trigger_evicting(spark, split_data, every=5, keep=3)
     assert rows_of(got.select(*want.columns)) == rows_of(want)
+
+
+def test_stream_jobs_take_any_record_stream(spark, split_data):
+    from eventflow.streaming.runtime import table_stream
+    stream = table_stream(spark, split_data, "broker_records")
+    got = jobs.stream_ingest_lag(spark, "/nonexistent", records=stream)
+    want = behavior.ingest_lag_by_partition(spark, split_data)
+    assert rows_of(got.select(*want.columns)) == rows_of(want)
