@@ -15,11 +15,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventflow.operators import records as rec, routing, upsert, windows
+from eventflow.operators.joins import dimension_join
 from eventflow.operators.lateness import LATE, ON_TIME, TOO_LATE, classify
 from eventflow.operators.ordering import block_width, time_block
-from eventflow.plans import lateness as late_job, text as text_job
-from eventflow.operators.joins import dimension_join
-from eventflow.plans import tuples as tuple_jobs
+from eventflow.plans import lateness as late_job, text as text_job, tuples as tuple_jobs
 from eventflow.plans.behavior import DECODED_COLUMNS, LIVE_TOPIC
 from eventflow.plans.log_ops import merge_into_archive, read_archive
 from eventflow.session import run_folder
