@@ -107,7 +107,8 @@ def repeated_spans(documents: DataFrame, window: int = WINDOW, anchor_words: int
     """Where repeated windows begin: ``doc_id``, word ``start``, and how many ``more`` follow at once."""
     found = _all_paths(documents, window, anchor_words)
     # Most anchors stand in one place only; their paths end here.
-    shared = found.groupBy("anchor").agg(F.count("*").alias("n")).where("n > 1").select("anchor")
+    # (Keys that are counted and then joined are saved between, so that Spark can split a hot one in the join.)
+    shared = saved(found.groupBy("anchor").agg(F.count("*").alias("n")).where("n > 1").select("anchor"), "shared-anchors")
     found = saved(found.join(shared, "anchor"), "paths-with-shared-anchors")
     by_path = saved(found.groupBy("anchor", "path").agg(
         F.count("*").alias("n"), F.min(F.struct("doc_id", "start", "more")).alias("place")), "distinct-paths")
@@ -116,7 +117,7 @@ def repeated_spans(documents: DataFrame, window: int = WINDOW, anchor_words: int
     forks = by_path.groupBy("anchor").agg(F.count("*").alias("paths")).where("paths > 1").select("anchor")
     single = saved(_single_windows(documents, by_path.join(forks, "anchor").select("place.*"), window), "windows-at-forks")
     edges = ["edge_a", "edge_b"]
-    again = single.groupBy(*edges).agg(F.count("*").alias("n")).where("n > 1").select(*edges)
+    again = saved(single.groupBy(*edges).agg(F.count("*").alias("n")).where("n > 1").select(*edges), "repeated-windows")
     return whole.union(single.join(again, edges).select("doc_id", "start", F.lit(0).alias("more")))
 
 
