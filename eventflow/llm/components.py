@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from eventflow.session import materialize
+from eventflow.llm.storage import saved
 
 
 def _to_least_neighbour(edges: DataFrame, upward: bool) -> DataFrame:
@@ -27,9 +27,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
     logarithmic in the longest path.
     """
     a, b = edges.columns
-    spark = edges.sparkSession
     now = edges.select(F.greatest(a, b).alias("a"), F.least(a, b).alias("b")).where("a <> b").distinct()
-    now, before = materialize(spark, now, "edges"), None
+    now, before = saved(now, "edges"), None
     while True:
         state = now.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
         if state == before or not state[0]:
@@ -37,4 +36,4 @@ def connected_components(edges: DataFrame) -> DataFrame:
             return now.select(F.col("a").alias("node"), F.col("b").alias("component")).union(roots)
         before = state
         grown = _to_least_neighbour(now, True).where("a <> b").distinct()
-        now = materialize(spark, _to_least_neighbour(grown, False).where("a <> b").distinct(), "edges")
+        now = saved(_to_least_neighbour(grown, False).where("a <> b").distinct(), "edges")

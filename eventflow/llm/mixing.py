@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventflow.session import materialize
+from eventflow.llm.storage import saved
 from eventflow.sources.tables import read_table
 
 SEED = 20260504
@@ -73,8 +73,8 @@ def mix_sources(documents: DataFrame, weights: DataFrame | None = None, seed: in
     id get the same count; null and empty texts take part like any other.
     """
     draws = F.ceil(F.col("rate") / LARGEST_MEAN)
-    rates = materialize(documents.sparkSession, repetition_rates(documents, weights, evenness).select(
-        "key", draws.alias("draws"), _distribution(F.col("rate") / draws).alias("sums")), "repetition rates")
+    rates = saved(repetition_rates(documents, weights, evenness).select(
+        "key", draws.alias("draws"), _distribution(F.col("rate") / draws).alias("sums")), "repetition-rates")
     if rates.count() <= BROADCAST_SOURCES:
         rates = F.broadcast(rates)
     kept = [c for c in documents.columns if c.lower() != "copy"]

@@ -26,8 +26,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventflow.llm.components import connected_components
+from eventflow.llm.storage import saved
 from eventflow.llm.tokens import Texts, map_texts, mix, sequence_hashes
-from eventflow.session import materialize
 from eventflow.sources.tables import read_table
 
 BINS, ROWS = 256, 8
@@ -113,9 +113,8 @@ def _shingles(documents: DataFrame, ids: DataFrame, shingle_words: int) -> DataF
 
 def _confirmed(pairs: DataFrame, documents: DataFrame, shingle_words: int, min_percent: int) -> DataFrame:
     """Those of the pairs (``hub``, ``doc``) whose full sets are similar enough."""
-    spark = pairs.sparkSession
     ids = pairs.select(F.col("hub").alias("doc_id")).union(pairs.select("doc")).distinct()
-    sets = materialize(spark, _shingles(documents, ids, shingle_words).dropDuplicates(["doc_id"]), "shingles")
+    sets = saved(_shingles(documents, ids, shingle_words).dropDuplicates(["doc_id"]), "shingles")
     both = (pairs.join(sets.select(F.col("doc_id").alias("hub"), F.col("shingles").alias("x")), "hub")
             .join(sets.select(F.col("doc_id").alias("doc"), F.col("shingles").alias("y")), "doc"))
     common = F.size(F.array_intersect("x", "y"))
@@ -125,26 +124,28 @@ def _confirmed(pairs: DataFrame, documents: DataFrame, shingle_words: int, min_p
 
 def _links(members: DataFrame, documents: DataFrame, shingle_words: int, min_percent: int) -> DataFrame | None:
     """Component of each linked text, from buckets of (``bucket``, ``doc``, ``n``, ``weight``)."""
-    spark = members.sparkSession
     edges = labels = None
     hubs_per_bucket = 1
     while True:
         named = members.withColumn("part", F.col("doc")) if labels is None else members.join(
             labels.select(F.col("node").alias("doc"), "component"), "doc", "left").select(
                 *members.columns, F.coalesce("component", "doc").alias("part"))
-        unsettled = named.groupBy("bucket").agg(F.min("part").alias("low"), F.max("part").alias("high")).where("low < high")
-        named = materialize(spark, named.join(unsettled.select("bucket"), "bucket"), "unsettled buckets")
+        if hubs_per_bucket > 1:  # at first, all buckets are unsettled
+            named = saved(named, "labelled-buckets")
+            unsettled = saved(named.groupBy("bucket").agg(F.min("part").alias("low"), F.max("part").alias("high"))
+                              .where("low < high").select("bucket"), "unsettled-buckets")
+            named = saved(named.join(unsettled, "bucket"), "unsettled-members")
         if named.isEmpty():
             return labels
         slot = F.pmod(F.xxhash64("doc", F.lit(hubs_per_bucket)), F.lit(hubs_per_bucket))
         hubs = named.groupBy("bucket", slot.alias("slot")).agg(
             F.max(F.struct("weight", F.negative("doc").alias("order"), "doc", "n", "part")).alias("hub")).select(
                 "bucket", F.col("hub.doc").alias("hub"), F.col("hub.n").alias("hub_n"), F.col("hub.part").alias("hub_part"))
-        hubs = materialize(spark, hubs, "hubs")
+        hubs = saved(hubs, "hubs")
         similar_size = F.least("n", "hub_n") * 100 >= F.greatest("n", "hub_n") * min_percent
         pairs = (named.join(hubs, "bucket").where(F.col("part") != F.col("hub_part")).where(similar_size)
                  .select(F.least("hub", "doc").alias("hub"), F.greatest("hub", "doc").alias("doc")).distinct())
-        found = materialize(spark, _confirmed(materialize(spark, pairs, "pairs"), documents, shingle_words, min_percent), "links")
+        found = saved(_confirmed(saved(pairs, "pairs"), documents, shingle_words, min_percent), "links")
         members = named.join(hubs.select("bucket", F.col("hub").alias("doc")), ["bucket", "doc"], "left_anti").select(members.columns)
         if not found.isEmpty():
             edges = found if edges is None else edges.union(found)
@@ -159,17 +160,17 @@ def near_duplicate_groups(documents: DataFrame, shingle_words: int = SHINGLE_WOR
     Documents are linked if at least ``min_percent`` per cent of the shingles
     of both are shared.
     """
-    spark = documents.sparkSession
-    features = materialize(spark, _features(documents, shingle_words, min_percent), "shingle features")
+    features = saved(_features(documents, shingle_words, min_percent), "shingle-features")
     prints = ["n_shingles", "print_a", "print_b"]
-    classes = features.where("n_shingles > 0 and doc_id is not null").groupBy(*prints).agg(
-        F.min("doc_id").alias("first_id"), F.min_by("bands", "doc_id").alias("bands"))
-    buckets = materialize(spark, classes.where("bands is not null").select(
+    classes = saved(features.where("n_shingles > 0 and doc_id is not null").groupBy(*prints).agg(
+        F.min("doc_id").alias("first_id"), F.min_by("bands", "doc_id").alias("bands")), "equal-sets")
+    buckets = saved(classes.where("bands is not null").select(
         F.col("first_id").alias("doc"), F.col("n_shingles").alias("n"), F.explode("bands").alias("bucket")), "buckets")
-    shared = buckets.groupBy("bucket").agg(F.count("*").alias("size")).where("size > 1")
+    # Keys that are counted and then joined are saved between, so that Spark can split a hot one in the join.
+    shared = saved(buckets.groupBy("bucket").agg(F.count("*").alias("size")).where("size > 1"), "shared-keys")
     members = buckets.join(shared, "bucket")
     weights = members.groupBy("doc").agg(F.sum("size").alias("weight"))
-    members = materialize(spark, members.join(weights, "doc").select("bucket", "doc", "n", "weight"), "shared buckets")
+    members = saved(members.join(weights, "doc").select("bucket", "doc", "n", "weight"), "shared-buckets")
     labels = _links(members, documents, shingle_words, min_percent)
     groups = classes.select(*prints, F.col("first_id").alias("component_id"))
     if labels is not None:
