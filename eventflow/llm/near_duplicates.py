@@ -5,11 +5,11 @@
    signature, and empty bins borrow from occupied ones chosen by a fixed
    sequence (optimal densification).
 2. Texts with equal sets form a class; only its smallest id goes on.
-3. ``ROWS`` bins make a band, and texts that agree in a band share a bucket.  In
-   each bucket all members are compared with one hub only, the member that
-   shares most buckets with others.  While a bucket holds texts that are neither
-   linked with each other nor compared, it goes on with new hubs, twice as many
-   each time; so no group is ever expanded into all its pairs at once, and none is cut off.
+3. ``ROWS`` bins make a band, and texts that agree in a band share a bucket.  The
+   hub of a bucket is the member that shares most buckets with others.  Each
+   text is compared with the best hub it meets, then with those of its buckets that
+   still hold texts of other groups.  What is then left in such buckets is searched
+   completely by rare shingles; so nothing is cut off, and no group is expanded into all its pairs.
 4. Links are confirmed on the full shingle sets and joined to components.
 
 Texts are compared after A-Z are lower-cased.  Fewer words than a shingle form one
@@ -111,46 +111,101 @@ def _shingles(documents: DataFrame, ids: DataFrame, shingle_words: int) -> DataF
     return map_texts(documents.join(ids, "doc_id", "left_semi"), ["doc_id"], work, "shingles array<long>")
 
 
-def _confirmed(pairs: DataFrame, documents: DataFrame, shingle_words: int, min_percent: int) -> DataFrame:
-    """Those of the pairs (``hub``, ``doc``) whose full sets are similar enough."""
+def _compared(pairs: DataFrame, documents: DataFrame, shingle_words: int, min_percent: int) -> DataFrame:
+    """The pairs (``hub``, ``doc``) with the distance of their full sets (1 - similarity), and whether they are ``linked``."""
+    pairs = saved(pairs, "pairs")
     ids = pairs.select(F.col("hub").alias("doc_id")).union(pairs.select("doc")).distinct()
     sets = saved(_shingles(documents, ids, shingle_words).dropDuplicates(["doc_id"]), "shingles")
     both = (pairs.join(sets.select(F.col("doc_id").alias("hub"), F.col("shingles").alias("x")), "hub")
             .join(sets.select(F.col("doc_id").alias("doc"), F.col("shingles").alias("y")), "doc"))
-    common = F.size(F.array_intersect("x", "y"))
-    return (both.select("hub", "doc", common.alias("common"), (F.size("x") + F.size("y")).alias("sizes"))
-            .where(F.col("common") * 100 >= (F.col("sizes") - F.col("common")) * min_percent).select("hub", "doc"))
+    counted = both.select("hub", "doc", F.size(F.array_intersect("x", "y")).alias("common"),
+                          (F.size("x") + F.size("y")).alias("sizes"))
+    either = F.col("sizes") - F.col("common")
+    return saved(counted.select("hub", "doc", (1 - F.col("common") / either).alias("distance"),
+                                (F.col("common") * 100 >= either * min_percent).alias("linked")), "compared")
+
+
+def _unsettled(members: DataFrame, labels: DataFrame | None) -> DataFrame:
+    """Members of the buckets that hold texts of different groups, with their group as ``part``."""
+    named = members.withColumn("part", F.col("doc"))
+    if labels is not None:
+        named = members.join(labels.select(F.col("node").alias("doc"), "component"), "doc", "left").select(
+            *members.columns, F.coalesce("component", "doc").alias("part"))
+    named = saved(named, "labelled-buckets")
+    mixed = saved(named.groupBy("bucket").agg(F.min("part").alias("low"), F.max("part").alias("high"))
+                  .where("low < high").select("bucket"), "unsettled-buckets")
+    return saved(named.join(mixed, "bucket"), "unsettled-members")
+
+
+def _hub_pairs(named: DataFrame, min_percent: int) -> DataFrame:
+    """Each member of a bucket with the bucket's hub, if they are of different groups and similar size."""
+    hubs = saved(named.groupBy("bucket").agg(
+        F.max(F.struct("weight", F.negative("doc").alias("order"), "doc", "n", "part")).alias("hub")), "hubs")
+    sizes = F.least("n", "hub.n") * 100 >= F.greatest("n", "hub.n") * min_percent
+    return named.join(hubs, "bucket").where(F.col("part") != F.col("hub.part")).where(sizes).select(
+        "doc", F.col("hub.doc").alias("hub"), F.col("hub.weight").alias("hub_weight"))
+
+
+def _rare_shingles(texts: DataFrame, documents: DataFrame, shingle_words: int, min_percent: int) -> DataFrame:
+    """Those shingles of each text of which two similar texts must share one.
+
+    With shingles sorted from rare to common, these are the first
+    ``n - min_percent * n / 100 + 1``.  Texts that merely share a frequent passage have none in common.
+    """
+    sets = saved(_shingles(documents, texts.select(F.col("doc").alias("doc_id")), shingle_words)
+                 .dropDuplicates(["doc_id"]).select(F.col("doc_id").alias("doc"), F.explode("shingles").alias("shingle")), "unsettled-shingles")
+    # Shingles of a single text can be common to no pair, but take their place in the order.
+    counts = saved(sets.groupBy("shingle").agg(F.count("*").alias("texts")).where("texts > 1"), "shingle-counts")
+    shared = sets.join(counts, "shingle").groupBy("doc").agg(
+        F.sort_array(F.collect_list(F.struct("texts", "shingle"))).alias("shared"))
+    rarest = F.col("n") - F.ceil(F.col("n") * min_percent / 100) + 1 - (F.col("n") - F.size("shared"))
+    return shared.join(texts, "doc").where(rarest > 0).select(
+        *texts.columns, F.explode(F.slice("shared", F.lit(1), rarest.cast("int"))).alias("s")).select(*texts.columns, "s.shingle")
+
+
+def _remaining_pairs(named: DataFrame, stars: DataFrame, documents: DataFrame, shingle_words: int, min_percent: int) -> DataFrame:
+    """All pairs of different groups, among the texts of unsettled buckets, that could still be linked.
+
+    ``stars`` tells which hub a text is linked with, and at which distance.  As
+    the distance of sets obeys the triangle inequality, hubs that are far apart
+    rule out all pairs of their stars at once.
+    """
+    texts = named.select("doc", "part", "n").distinct().join(stars, "doc", "left").select(
+        "doc", "part", "n", F.coalesce("hub", "doc").alias("hub"), F.coalesce("distance", F.lit(0.0)).alias("reach"))
+    rare = saved(_rare_shingles(saved(texts, "unsettled-texts"), documents, shingle_words, min_percent), "rare-shingles")
+    by_star = saved(rare.groupBy("shingle", "hub", "part").agg(F.max("reach").alias("reach")), "shingles-of-stars")
+    a, b = by_star.alias("a"), by_star.alias("b")
+    met = a.join(b, "shingle").where((F.col("a.hub") < F.col("b.hub")) & (F.col("a.part") != F.col("b.part"))).groupBy(
+        F.col("a.hub").alias("hub"), F.col("b.hub").alias("doc")).agg(F.max(F.col("a.reach") + F.col("b.reach")).alias("reach"))
+    met = saved(met, "stars-that-meet")
+    most = 1 - min_percent / 100 + 1e-9
+    near = saved(_compared(met.select("hub", "doc"), documents, shingle_words, min_percent).join(met, ["hub", "doc"])
+                 .where(F.col("distance") <= F.col("reach") + most)
+                 .select(F.col("hub").alias("hub_a"), F.col("doc").alias("hub_b"), "distance"), "near-stars")
+    a, b = rare.alias("a"), rare.alias("b")
+    sizes = F.least("a.n", "b.n") * 100 >= F.greatest("a.n", "b.n") * min_percent
+    return (near.join(a, F.col("hub_a") == F.col("a.hub"))
+            .join(b, (F.col("hub_b") == F.col("b.hub")) & (F.col("a.shingle") == F.col("b.shingle")))
+            .where((F.col("a.part") != F.col("b.part")) & sizes & (near["distance"] <= F.col("a.reach") + F.col("b.reach") + most))
+            .select(F.col("a.doc").alias("hub"), F.col("b.doc").alias("doc")).distinct())
 
 
 def _links(members: DataFrame, documents: DataFrame, shingle_words: int, min_percent: int) -> DataFrame | None:
     """Component of each linked text, from buckets of (``bucket``, ``doc``, ``n``, ``weight``)."""
-    edges = labels = None
-    hubs_per_bucket = 1
-    while True:
-        named = members.withColumn("part", F.col("doc")) if labels is None else members.join(
-            labels.select(F.col("node").alias("doc"), "component"), "doc", "left").select(
-                *members.columns, F.coalesce("component", "doc").alias("part"))
-        if hubs_per_bucket > 1:  # at first, all buckets are unsettled
-            named = saved(named, "labelled-buckets")
-            unsettled = saved(named.groupBy("bucket").agg(F.min("part").alias("low"), F.max("part").alias("high"))
-                              .where("low < high").select("bucket"), "unsettled-buckets")
-            named = saved(named.join(unsettled, "bucket"), "unsettled-members")
-        if named.isEmpty():
+    compared = lambda pairs: _compared(pairs, documents, shingle_words, min_percent).where("linked")
+    # Members of a large group share many buckets; the best hub they meet links most of them at once.
+    first = _hub_pairs(members.withColumn("part", F.col("doc")), min_percent)
+    stars = compared(first.groupBy("doc").agg(
+        F.max_by("hub", F.struct("hub_weight", F.negative("hub"))).alias("hub"))).select("doc", "hub", "distance")
+    edges = stars.select("hub", "doc")
+    for further in (lambda left: _hub_pairs(left, min_percent).select("hub", "doc").distinct(),
+                    lambda left: _remaining_pairs(left, stars, documents, shingle_words, min_percent)):
+        labels = None if edges.isEmpty() else connected_components(edges)
+        left = _unsettled(members, labels)
+        if left.isEmpty():
             return labels
-        slot = F.pmod(F.xxhash64("doc", F.lit(hubs_per_bucket)), F.lit(hubs_per_bucket))
-        hubs = named.groupBy("bucket", slot.alias("slot")).agg(
-            F.max(F.struct("weight", F.negative("doc").alias("order"), "doc", "n", "part")).alias("hub")).select(
-                "bucket", F.col("hub.doc").alias("hub"), F.col("hub.n").alias("hub_n"), F.col("hub.part").alias("hub_part"))
-        hubs = saved(hubs, "hubs")
-        similar_size = F.least("n", "hub_n") * 100 >= F.greatest("n", "hub_n") * min_percent
-        pairs = (named.join(hubs, "bucket").where(F.col("part") != F.col("hub_part")).where(similar_size)
-                 .select(F.least("hub", "doc").alias("hub"), F.greatest("hub", "doc").alias("doc")).distinct())
-        found = saved(_confirmed(saved(pairs, "pairs"), documents, shingle_words, min_percent), "links")
-        members = named.join(hubs.select("bucket", F.col("hub").alias("doc")), ["bucket", "doc"], "left_anti").select(members.columns)
-        if not found.isEmpty():
-            edges = found if edges is None else edges.union(found)
-            labels = connected_components(edges)
-        hubs_per_bucket *= 8
+        edges = edges.union(compared(further(left)).select("hub", "doc"))
+    return None if edges.isEmpty() else connected_components(edges)
 
 
 def near_duplicate_groups(documents: DataFrame, shingle_words: int = SHINGLE_WORDS,
