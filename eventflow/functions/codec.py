@@ -13,9 +13,9 @@ the JVM: the value is parsed once into a VARIANT and each known field's type
 is read from it, so a record with a multi-kilobyte extra field costs one parse.
 
 JSON parsers stop after the first value, so ``{"ts":1}x`` or two objects in a
-row would pass.  The text is therefore parsed wrapped in ``[`` ... ``]``:
-trailing bytes then break the parse, and a second value shows up as a second
-array element.
+row would pass.  The text is therefore parsed as the first element of an array
+whose second and last element is a hash of the text: whatever follows the object
+either breaks the parse or leaves that mark out of its place.
 """
 
 from __future__ import annotations
@@ -75,9 +75,11 @@ def with_decoded_event(df: DataFrame, value_col: str = "value") -> DataFrame:
     text = F.col(value_col).cast("string")
     is_object_text = F.expr(f"is_valid_utf8(cast({value_col} as string))") & \
         text.rlike(r"^[ \t\r\n]*\{")
-    wrapped = F.expr(f"try_parse_json(concat('[', cast({value_col} as string), ']'))")
+    mark = f"hex(xxhash64({value_col}))"
+    wrapped = F.expr(f"try_parse_json(concat('[', cast({value_col} as string), ',\"', {mark}, '\"]'))")
     staged = df.withColumn(_VARIANT, F.when(is_object_text, wrapped))
-    one_value = F.expr(f"variant_get({_VARIANT}, '$[1]')").isNull().alias("_one_value")
+    one_value = F.expr(f"coalesce(try_variant_get({_VARIANT}, '$[1]', 'string') = {mark}, false) "
+                       f"and variant_get({_VARIANT}, '$[2]') is null").alias("_one_value")
     staged = staged.select(
         "*", one_value,
         *[_field_type(field).alias(f"_t_{field}") for field in EVENT_FIELDS],

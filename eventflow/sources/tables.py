@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 BROKER_RECORDS = "broker_records"
+LATER_RECORDS = "later_records"
 KEYED_TUPLES = "keyed_tuples"
 KEY_ATTRIBUTES = "key_attributes"
 TEXT_LINES = "text_lines"

@@ -11,10 +11,10 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from eventflow.operators import records as rec, routing, upsert, windows
+from eventflow.operators import records as rec, routing, upsert
 from eventflow.operators.joins import dimension_join
 from eventflow.operators.lateness import LATE, ON_TIME, TOO_LATE, classify
 from eventflow.operators.ordering import block_width, time_block
@@ -29,8 +29,7 @@ from eventflow.streaming.runtime import final_watermark_ms, run_available, table
 SIDE_OUTPUT_SCHEMA = ("topic string, partition int, offset bigint, record_ms bigint, user_id int, item_id int, "
                       "category string, client_ip string, action string, ts bigint, wm_ms bigint")
 
-# Watermark on record time that bounds the state kept to drop archived copies.
-DEDUP_DELAY = "1 hour"
+WINDOW_COUNT_SCHEMA = "user_id int, window_start_ms bigint, window_end_ms bigint, event_count bigint"
 # Watermark delay on tuple times, longer than any disorder of the feeds.
 TUPLE_DELAY = "30 minutes"
 
@@ -56,15 +55,30 @@ def _record_stream(spark: SparkSession, data_dir: str, records: DataFrame | None
     return table_stream(spark, data_dir, tables.BROKER_RECORDS, max_files)
 
 
-def _distinct_record_stream(spark: SparkSession, data_dir: str, records: DataFrame | None = None,
-                            max_files: int | None = None) -> DataFrame:
-    """Log records as a stream, each (topic, partition, offset) once.
+def _stored_once(spark: SparkSession, path: str, first: DataFrame) -> DataFrame:
+    """A small table fixed at a job's first start: written then, and only read by every restart."""
+    found = upsert.read_if_exists(spark, path)
+    if found is None:
+        first.coalesce(1).write.parquet(path)
+        found = spark.read.schema(first.schema).parquet(path)
+    return found
 
-    Copies of a record are identical, including their record time, so the
-    dedup key includes that time and its state expires with the watermark.
+
+def _unseen(spark: SparkSession, batch: DataFrame, seen_dir: str, batch_id: int) -> DataFrame:
+    """The batch's records whose log position no earlier batch held, each once.
+
+    Positions are kept in a table, so a record counts once however late a copy
+    of it arrives, and no record is dropped for its age.  Only the part of the table
+    in the batch's offset ranges is read.
     """
-    return _record_stream(spark, data_dir, records, max_files).withWatermark("timestamp", DEDUP_DELAY) \
-        .dropDuplicates([*rec.RECORD_KEY, "timestamp"])
+    fresh = rec.distinct_records(batch)
+    seen = upsert.read_if_exists(spark, seen_dir)
+    if seen is not None:
+        earlier = seen.where((F.col(upsert.BATCH_COLUMN) != batch_id) & log.batch_offset_window(batch))
+        fresh = fresh.join(earlier.select(*rec.RECORD_KEY), rec.RECORD_KEY, "left_anti")
+    fresh = fresh.persist()
+    upsert.append_batch(fresh.select(*rec.RECORD_KEY), seen_dir, batch_id)
+    return fresh
 
 
 # --- archive, decode, counters ---------------------------------------------------------
@@ -83,10 +97,10 @@ def stream_decode_quarantine(spark: SparkSession, data_dir: str, records: DataFr
     """Decode the log as a stream into an events sink and a quarantine sink, in one pass."""
     out = _folder(spark, "stream-decode", folder)
     events_dir, quarantine_dir = os.path.join(out, "events"), os.path.join(out, "quarantine")
-    decoded = rec.decode_records(_distinct_record_stream(spark, data_dir, records), keep_value=True)
+    decoded = rec.decode_records(_record_stream(spark, data_dir, records), keep_value=True)
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.persist()
+        batch = _unseen(spark, batch.persist(), os.path.join(out, "seen"), batch_id)
         valid = batch.where(F.col("reason").isNull())
         upsert.append_batch(valid.select(*DECODED_COLUMNS), events_dir, batch_id)
         bad = batch.where(F.col("reason").isNotNull())
@@ -150,78 +164,126 @@ def stream_ingest_lag(spark: SparkSession, data_dir: str, records: DataFrame | N
     """Running event-to-record delay statistics per partition, upserted each micro-batch."""
     out = _folder(spark, "stream-lag", folder)
     table = os.path.join(out, "lag")
-    events = rec.decode_records(_distinct_record_stream(spark, data_dir, records)) \
-        .where(F.col("reason").isNull() & F.col("ts").isNotNull()) \
-        .withColumn("lag_ms", F.col("record_ms") - F.col("ts"))
-    stats = events.groupBy("topic", "partition").agg(
-        F.count(F.lit(1)).alias("event_count"), F.min("lag_ms").alias("min_lag_ms"),
-        F.max("lag_ms").alias("max_lag_ms"), F.avg("lag_ms").alias("mean_lag_ms"))
-    run_available(stats.writeStream.outputMode("update").foreachBatch(
-        lambda batch, batch_id: upsert.append_batch(batch, table, batch_id)), out)
-    return upsert.latest_per_key(_read_sink(spark, table, stats), ["topic", "partition"], [upsert.BATCH_COLUMN])
+    events = rec.decode_records(_record_stream(spark, data_dir, records))
+    keys, sums_dir = ["topic", "partition"], os.path.join(out, "sums")
+
+    def totals(parts: DataFrame) -> DataFrame:
+        return parts.groupBy(*keys).agg(
+            F.sum("event_count").alias("event_count"), F.min("min_lag_ms").alias("min_lag_ms"),
+            F.max("max_lag_ms").alias("max_lag_ms"), (F.sum("lag_sum") / F.sum("event_count")).alias("mean_lag_ms"))
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        fresh = _unseen(spark, batch, os.path.join(out, "seen"), batch_id)
+        lag = F.col("record_ms") - F.col("ts")
+        upsert.append_batch(fresh.where(F.col("reason").isNull() & F.col("ts").isNotNull()).groupBy(*keys).agg(
+            F.count(F.lit(1)).alias("event_count"), F.min(lag).alias("min_lag_ms"), F.max(lag).alias("max_lag_ms"),
+            F.sum(lag).alias("lag_sum")), sums_dir, batch_id)
+        fresh.unpersist()
+        sums = upsert.read_if_exists(spark, sums_dir)
+        if sums is not None:
+            upsert.append_batch(totals(sums.where(F.col(upsert.BATCH_COLUMN) <= batch_id)), table, batch_id)
+
+    run_available(events.writeStream.foreachBatch(write), out)
+    empty = spark.createDataFrame([], "topic string, partition int, event_count bigint, min_lag_ms bigint, "
+                                      "max_lag_ms bigint, mean_lag_ms double")
+    return upsert.latest_per_key(_read_sink(spark, table, empty), keys, [upsert.BATCH_COLUMN])
 
 
 # --- event-time windows with watermarks --------------------------------------------------
 
-def _live_events_stream(spark: SparkSession, data_dir: str, delay: str,
-                        records: DataFrame | None = None) -> DataFrame:
-    """Valid live-topic events with event time, each record once, watermarked on event time."""
-    live = _record_stream(spark, data_dir, records).where(F.col("topic") == LIVE_TOPIC)
-    decoded = rec.decode_records(live).where(F.col("reason").isNull() & F.col("ts").isNotNull())
-    timed = decoded.withColumn("event_time", F.timestamp_millis("ts")).withWatermark("event_time", delay)
-    return timed.dropDuplicates([*rec.RECORD_KEY, "event_time"])
+WINDOW_KEY = ["user_id", "window_start_ms", "window_end_ms"]
+
+
+def _count_windows(spark: SparkSession, stream: DataFrame, out: str, delay_ms: int, after_batch) -> None:
+    """Count live events per user and 4 s window, one partial count per micro-batch in the table ``parts``.
+
+    A row is left out only if its window had ended ``delay_ms`` before the
+    largest event time of rows recorded in earlier minutes; so neither the split
+    into batches nor the order of files loses a row that was in time.  Then
+    ``after_batch(batch_id, touched windows, old watermark, new watermark)`` runs.
+    """
+    events = rec.decode_records(stream.where(F.col("topic") == LIVE_TOPIC))
+    parts_dir, maxima_dir, seen_dir = (os.path.join(out, n) for n in ("parts", "maxima", "seen"))
+    minute = F.floor(F.col("record_ms") / 60_000).alias("minute")
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        fresh = _unseen(spark, batch, seen_dir, batch_id)
+        events = fresh.where(F.col("reason").isNull() & F.col("ts").isNotNull())
+        upsert.append_batch(events.groupBy(minute).agg(F.max("ts").alias("max_ts")), maxima_dir, batch_id)
+        maxima = upsert.read_if_exists(spark, maxima_dir)
+        if maxima is not None:
+            # One row per minute of record time.
+            by_minute = maxima.where(F.col(upsert.BATCH_COLUMN) <= batch_id).groupBy("minute").agg(F.max("max_ts").alias("max_ts"))
+            before = Window.orderBy("minute").rowsBetween(Window.unboundedPreceding, -1)
+            marks = by_minute.select("minute", (F.max("max_ts").over(before) - delay_ms).alias("wm_ms"))
+            start = F.col("ts") - F.pmod(F.col("ts"), F.lit(late_job.WINDOW_MS))
+            counted = events.select("user_id", minute, start.alias("window_start_ms")).withColumn(
+                "window_end_ms", F.col("window_start_ms") + late_job.WINDOW_MS).join(marks, "minute").where(
+                    F.col("wm_ms").isNull() | (F.col("wm_ms") < F.col("window_end_ms"))).groupBy(*WINDOW_KEY).agg(
+                        F.count(F.lit(1)).alias("event_count"))
+            upsert.append_batch(counted, parts_dir, batch_id)
+            old, new = (maxima.where(F.col(upsert.BATCH_COLUMN) < last).agg(F.max("max_ts")).first()[0]
+                        for last in (batch_id, batch_id + 1))
+            after_batch(batch_id, *(None if m is None else m - delay_ms for m in (old, new)))
+        fresh.unpersist()
+
+    run_available(events.writeStream.foreachBatch(write), out)
 
 
-def _window_ms_columns(size: str = "4 seconds") -> list:
-    w = F.window("event_time", size)
-    return [F.unix_millis(w.start).alias("window_start_ms"), F.unix_millis(w.end).alias("window_end_ms")]
+def _window_sums(parts: DataFrame) -> DataFrame:
+    return parts.groupBy(*WINDOW_KEY).agg(F.sum("event_count").alias("event_count"))
 
 
-def stream_user_window_counts(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
+def stream_user_window_counts(spark: SparkSession, data_dir: str, records: DataFrame | None = None,
+                              folder: str | None = None) -> DataFrame:
     """Per-user 4 s event-time window counts, each window emitted once when the 3 s watermark closes it.
 
-    At the end of the available input the windows still open are flushed: their
-    rows were never dropped (their end lies past every watermark the query
-    had), so they are counted from the same events.
+    At the end of the available input the windows still open are added from the
+    stream's own partial counts; a later start goes on with them.  A row for
+    a window that was emitted already is dropped.
     """
     out = _folder(spark, "stream-window-counts", folder)
-    table = os.path.join(out, "counts")
-    events = _live_events_stream(spark, data_dir, "3 seconds")
-    counts = events.groupBy("user_id", F.window("event_time", "4 seconds").alias("w")) \
-        .agg(F.count(F.lit(1)).alias("event_count")) \
-        .select("user_id", "event_count", F.unix_millis("w.start").alias("window_start_ms"),
-                F.unix_millis("w.end").alias("window_end_ms"))
-    query = run_available(counts.writeStream.outputMode("append").foreachBatch(
-        lambda batch, batch_id: upsert.append_batch(batch, table, batch_id)), out)
-    closed = upsert.read_if_exists(spark, table)
-    wm = final_watermark_ms(query)
-    batch_events = rec.valid_events(tables.broker_records(spark, data_dir), require_ts=True, topic=LIVE_TOPIC)
-    open_windows = windows.window_counts(batch_events, ["user_id"], "ts", 4000)
-    if wm is not None:
-        open_windows = open_windows.where(F.col("window_end_ms") > F.lit(wm))
-    result = open_windows.select("user_id", "window_start_ms", "window_end_ms", "event_count")
-    if closed is not None:
-        result = closed.select("user_id", "window_start_ms", "window_end_ms", "event_count").unionByName(result)
-    return result
+    parts_dir, closed_dir = os.path.join(out, "parts"), os.path.join(out, "closed")
+    end = F.col("window_end_ms")
+
+    def close(batch_id: int, old: int | None, new: int | None) -> None:
+        parts = upsert.read_if_exists(spark, parts_dir)
+        if parts is not None and new is not None:
+            due = (end <= new) if old is None else (end <= new) & (end > old)
+            upsert.append_batch(_window_sums(parts.where((F.col(upsert.BATCH_COLUMN) <= batch_id) & due)), closed_dir, batch_id)
+
+    _count_windows(spark, _record_stream(spark, data_dir, records), out, late_job.DELAY_MS, close)
+    parts = upsert.read_if_exists(spark, parts_dir)
+    if parts is None:
+        return spark.createDataFrame([], WINDOW_COUNT_SCHEMA)
+    newest = spark.read.parquet(os.path.join(out, "maxima")).agg(F.max("max_ts")).first()[0] - late_job.DELAY_MS
+    result = _window_sums(parts.where(end > newest))
+    closed = upsert.read_if_exists(spark, closed_dir)
+    return result if closed is None else closed.select(result.columns).unionByName(result)
 
 
 def stream_late_data_totals(spark: SparkSession, data_dir: str, records: DataFrame | None = None, folder: str | None = None) -> DataFrame:
     """Per-user 4 s window totals under an 8 s watermark (3 s out-of-orderness + 5 s lateness).
 
-    Updated totals are upserted each micro-batch; Spark drops a window's state
-    once the watermark passes its end.
+    Each micro-batch upserts the new totals of the windows it touched.
     """
     out = _folder(spark, "stream-late-totals", folder)
-    table = os.path.join(out, "totals")
-    events = _live_events_stream(spark, data_dir, "8 seconds", records)
-    totals = events.groupBy("user_id", F.window("event_time", "4 seconds").alias("w")) \
-        .agg(F.count(F.lit(1)).alias("event_count")) \
-        .select("user_id", F.unix_millis("w.start").alias("window_start_ms"),
-                F.unix_millis("w.end").alias("window_end_ms"), "event_count")
-    run_available(totals.writeStream.outputMode("update").foreachBatch(
-        lambda batch, batch_id: upsert.append_batch(batch, table, batch_id)), out)
-    return upsert.latest_per_key(_read_sink(spark, table, totals), ["user_id", "window_start_ms"],
-                                 [upsert.BATCH_COLUMN])
+    parts_dir, table = os.path.join(out, "parts"), os.path.join(out, "totals")
+
+    def update(batch_id: int, old: int | None, new: int | None) -> None:
+        parts = upsert.read_if_exists(spark, parts_dir)
+        if parts is not None:
+            touched = parts.where(F.col(upsert.BATCH_COLUMN) == batch_id).select(
+                F.col("user_id").alias("user"), F.col("window_start_ms").alias("start"))
+            same = F.col("user_id").eqNullSafe(F.col("user")) & (F.col("window_start_ms") == F.col("start"))
+            earlier = parts.where(F.col(upsert.BATCH_COLUMN) <= batch_id)
+            upsert.append_batch(_window_sums(earlier.join(touched, same, "left_semi")), table, batch_id)
+
+    _count_windows(spark, _record_stream(spark, data_dir, records), out, late_job.DELAY_MS + late_job.LATENESS_MS, update)
+    found = upsert.read_if_exists(spark, table)
+    if found is None:
+        return spark.createDataFrame([], WINDOW_COUNT_SCHEMA)
+    return upsert.latest_per_key(found, ["user_id", "window_start_ms"], [upsert.BATCH_COLUMN])
 
 
 def stream_late_side_output(spark: SparkSession, data_dir: str, records: DataFrame | None = None,
@@ -238,16 +300,14 @@ def stream_late_side_output(spark: SparkSession, data_dir: str, records: DataFra
     out = _folder(spark, "stream-late-side", folder)
     side_dir, maxima_dir, counts_dir = (os.path.join(out, n) for n in ("side", "maxima", "counts"))
     live = _record_stream(spark, data_dir, records, max_files).where(F.col("topic") == LIVE_TOPIC)
-    events = rec.decode_records(live.withWatermark("timestamp", DEDUP_DELAY)
-                                .dropDuplicates([*rec.RECORD_KEY, "timestamp"])) \
-        .where(F.col("reason").isNull() & F.col("ts").isNotNull()).drop("reason")
+    events = rec.decode_records(live).where(F.col("reason").isNull() & F.col("ts").isNotNull()).drop("reason")
 
     def write(batch: DataFrame, batch_id: int) -> None:
+        batch = _unseen(spark, batch, os.path.join(out, "seen"), batch_id)
         maxima = upsert.read_if_exists(spark, maxima_dir)
         earlier = None
         if maxima is not None:
             earlier = maxima.where(F.col(upsert.BATCH_COLUMN) < batch_id).agg(F.max("max_ts")).first()[0]
-        batch = batch.persist()
         block = time_block("record_ms", block_width(batch, "record_ms"))
         local = classify(batch, late_job.ARRIVAL, "ts", block, late_job.WINDOW_MS, late_job.DELAY_MS,
                          late_job.LATENESS_MS)
@@ -535,7 +595,8 @@ def stream_offset_resume(spark: SparkSession, data_dir: str, group_id: str = "re
     """
     out = _folder(spark, "stream-resume", folder)
     rows_dir, commits_dir = os.path.join(out, "rows"), os.path.join(out, "commits")
-    starts = log.resume_starts(tables.broker_records(spark, data_dir), tables.group_offsets(spark, data_dir), group_id)
+    starts = _stored_once(spark, os.path.join(out, "starts"), log.resume_starts(
+        tables.broker_records(spark, data_dir), tables.group_offsets(spark, data_dir), group_id))
     records = table_stream(spark, data_dir, tables.BROKER_RECORDS)
     # One row per topic partition: bounded by the partition count.
     read = records.join(F.broadcast(starts), ["topic", "partition"]).where(F.col("offset") >= F.col("start_offset")) \
@@ -556,13 +617,18 @@ def stream_offset_resume(spark: SparkSession, data_dir: str, group_id: str = "re
 
 
 def topic_tail_from_latest(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
-    """Read the log as an unbounded stream from the latest offsets: only records that land
-    after the query starts are processed (the archive as it stands yields none)."""
+    """Read the log as an unbounded stream from the latest offsets: only records appended after the first start.
+
+    The end offsets of the archive are stored at the first start and kept by
+    restarts.  What is appended comes from the archive table itself and from ``later_records``.
+    """
     out = _folder(spark, "topic-tail", folder)
     table = os.path.join(out, "tail")
     records = tables.broker_records(spark, data_dir)
-    ends = log.partition_bounds(records).select("topic", "partition", "log_end_offset")
-    stream = table_stream(spark, data_dir, tables.BROKER_RECORDS)
+    ends = _stored_once(spark, os.path.join(out, "ends"),
+                        log.partition_bounds(records).select("topic", "partition", "log_end_offset"))
+    stream = table_stream(spark, data_dir, tables.BROKER_RECORDS).select(*tables.RECORD_COLUMNS).unionByName(
+        table_stream(spark, data_dir, tables.LATER_RECORDS).select(*tables.RECORD_COLUMNS))
     # Partitions unknown at start begin at their earliest offset (left join, NULL end).
     tail = stream.join(F.broadcast(ends), ["topic", "partition"], "left") \
         .where(F.col("log_end_offset").isNull() | (F.col("offset") >= F.col("log_end_offset"))) \
