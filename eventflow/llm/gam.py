@@ -97,8 +97,9 @@ def fit(x: np.ndarray, y: np.ndarray, rounds: int = 150, rate: float = 0.15, max
         for _ in range(pair_rounds):
             g, w = left()
             gg, ww = (np.bincount(cell, v, shape[0] * shape[1]).reshape(shape) for v in (g, w))
-            # One cut of the first feature, then one of the second on either side.
-            _, cut = _best_cut(gg.sum(axis=1), ww.sum(axis=1), least)
+            # The cut of the first feature that lets the second explain most on its two sides.
+            cut = max(range(1, max(2, shape[0])), key=lambda c: sum(
+                _best_cut(gg[side].sum(axis=0), ww[side].sum(axis=0), least)[0] for side in (slice(0, c), slice(c, None))))
             step = np.zeros(shape)
             for side in (slice(0, cut), slice(cut, None)):
                 step[side] = rate * _tree(gg[side].sum(axis=0), ww[side].sum(axis=0), least)

@@ -125,6 +125,8 @@ def fit_field(documents: DataFrame, max_documents: int = MAX_LEARNED_DOCUMENTS)
         for i, clue in enumerate(_has_clue(texts)):
             _, tokens, looks, labels, chain, skip = text_graph(texts.text(i)) if clue else [[]] * 6
             labels = [secret if not y and x[16] else y for x, y in zip(looks, labels)]
+            for a, b in [*skip, *((b, a) for a, b in reversed(skip))]:  # repeats of a token are what it is
+                labels[b] = labels[b] or labels[a]
             # Tokens beyond a few hundred of one text add nothing new.
             n = min(len(labels), 300)
             graphs.append((n, [float(v) for x in looks[:n] for v in x], labels[:n],
