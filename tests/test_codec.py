@@ -28,6 +28,8 @@ CASES = [
     (b'', "malformed"),
     (b'{"a":1', "malformed"),
     (b'{"ts":1}x', "malformed"),
+    (b'{"ts":1}] junk', "malformed"),
+    (b'{"ts":1},"x"', "malformed"),
     (b'{"userId":\xff}', "malformed"),
     (b'{}', None),
     (None, "null"),
