@@ -55,7 +55,7 @@ def marginals(field: Field, graph: Graph, steps: int = 12) -> np.ndarray:
     return np.exp(own - _log_sum(own, 1)[:, None])
 
 
-def fit(graph: Graph, labels: np.ndarray, n_labels: int, steps: int = 1500, rate: float = 0.5, decay: float = 1e-3) -> Field:
+def fit(graph: Graph, labels: np.ndarray, n_labels: int, steps: int = 1500, rate: float = 0.5, decay: float = 1e-4) -> Field:
     """Potentials that make each node likely given its neighbours.
 
     In every step a third of the nodes hide their features, so that the potentials
