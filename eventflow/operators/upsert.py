@@ -21,13 +21,25 @@ from pyspark.sql.utils import AnalysisException
 BATCH_COLUMN = "batch_id"
 
 
+# What reading a folder says that is not there, or that holds no file yet.
+_NO_TABLE = ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA")
+
+
 def read_if_exists(spark: SparkSession, table_dir: str) -> DataFrame | None:
     try:
         return spark.read.parquet(table_dir)
-    except AnalysisException:
+    except AnalysisException as error:
+        if error.getCondition() not in _NO_TABLE:
+            raise
         return None
 
 
+def read_or_empty(spark: SparkSession, table_dir: str, schema) -> DataFrame:
+    """The table's rows, or none with the columns of ``schema`` if nothing was written."""
+    found = read_if_exists(spark, table_dir)
+    return spark.createDataFrame([], schema) if found is None else found
+
+
 def _write_batch(rows: DataFrame, table_dir: str, batch_id: int) -> None:
     (rows.withColumn(BATCH_COLUMN, F.lit(int(batch_id)).cast("bigint"))
      .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")

@@ -161,7 +161,7 @@ def lateness_final(spark: SparkSession, data_dir: str, table_dir: str | None = N
     fired = late_data_windows(spark, data_dir, rows_per_block)
     target = table_dir or run_folder(spark, "lateness-final")
     upsert.append_batch(fired, target, batch_id=0)
-    latest = upsert.latest_per_key(spark.read.parquet(target), ["user_id", "window_start_ms"], ["pane_index"])
+    latest = upsert.latest_per_key(upsert.read_or_empty(spark, target, fired.schema), ["user_id", "window_start_ms"], ["pane_index"])
     return latest.select("user_id", "window_start_ms", "window_end_ms", "event_count",
                          (F.col("pane_index") + 1).cast("int").alias("pane_count"),
                          F.col("timing").alias("last_timing"))

@@ -196,7 +196,7 @@ def merge_into_archive(spark: SparkSession, batch: DataFrame, archive_dir: str,
 
 
 def read_archive(spark: SparkSession, archive_dir: str) -> DataFrame:
-    return spark.read.parquet(archive_dir).select(*RECORD_COLUMNS)
+    return upsert.read_or_empty(spark, archive_dir, tables.RECORD_SCHEMA).select(*RECORD_COLUMNS)
 
 
 def archive_merge(spark: SparkSession, data_dir: str, archive_dir: str | None = None) -> DataFrame:

@@ -22,6 +22,8 @@ GROUP_OFFSETS = "group_offsets"
 
 # The columns of an archived message-log record, as a log consumer hands them over.
 RECORD_COLUMNS = ["topic", "partition", "offset", "timestamp", "timestamp_type", "key", "value"]
+RECORD_SCHEMA = ("topic string, partition int, offset bigint, timestamp timestamp, timestamp_type int, key binary, "
+                 "value binary")
 
 
 def table_path(data_dir: str, name: str) -> str:

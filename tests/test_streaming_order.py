@@ -8,7 +8,8 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
-from eventflow.plans import behavior, lateness
+from eventflow.plans import behavior, lateness, log_ops
+from eventflow.sources import tables
 from eventflow.streaming import jobs
 from eventflow.streaming.runtime import MAX_FILES_CONF
 from tests.conftest import rows_of
@@ -56,3 +57,10 @@ def test_tail_returns_what_lands_after_the_first_start(spark, log_dir, tmp_path)
     assert [r.offset for r in jobs.topic_tail_from_latest(spark, log_dir, folder=folder).collect()] == [5]
     _append(spark, log_dir, "broker_records", [(6, 9_003, 9_003)])
     assert sorted(r.offset for r in jobs.topic_tail_from_latest(spark, log_dir, folder=folder).collect()) == [5, 6]
+
+
+def test_an_empty_log_gives_empty_tables(spark, tmp_path):
+    spark.createDataFrame([], tables.RECORD_SCHEMA).write.parquet(str(tmp_path / "broker_records.parquet"))
+    for job in (lateness.lateness_final, log_ops.archive_merge, jobs.stream_topic_archive, jobs.stream_user_window_counts,
+                jobs.stream_late_data_totals, jobs.stream_ingest_lag):
+        assert job(spark, str(tmp_path)).count() == 0
