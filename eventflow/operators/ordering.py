@@ -13,18 +13,24 @@ in two levels instead:
    (key, block) and combined with the in-block result.
 
 All aggregates here are associative (sum, count, max, last-by-order), so the
-result equals a single scan.  Block width comes from a cheap statistics pass
-(rows and time span) aiming at ``rows_per_block`` rows per block.
+result equals a single scan.  The edges of time blocks come from approximate
+quantiles (:func:`even_blocks`), so a few wrong clocks or a busy hour do not
+fill one block with most rows.
+
+The rows themselves are shuffled once: the window and the join of the carry
+use the same columns, in which a missing key is a flag and a filled value.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
+from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 DEFAULT_ROWS_PER_BLOCK = 1_000_000
+STRETCHES = 64
 _BLOCK = "_blk"
 
 
@@ -42,14 +48,37 @@ class Prefix:
     inclusive: bool = True
 
 
-def block_width(df: DataFrame, time_col: str, rows_per_block: int = DEFAULT_ROWS_PER_BLOCK) -> int:
-    """Width of time bins holding about ``rows_per_block`` rows on average."""
-    stats = df.agg(F.count(F.lit(1)).alias("n"), F.min(time_col).alias("lo"),
-                   F.max(time_col).alias("hi")).first()
-    if not stats or not stats["n"] or stats["lo"] is None:
-        return 1
-    span = int(stats["hi"]) - int(stats["lo"]) + 1
-    return max(1, span * int(rows_per_block) // int(stats["n"]))
+def _stretch(value: Column, edges: list[int], first: int = 0) -> Column:
+    """How many of the sorted ``edges`` are at or below ``value``, by halving."""
+    if not edges:
+        return F.lit(first).cast("bigint")
+    middle = len(edges) // 2
+    return F.when(value < F.lit(edges[middle]), _stretch(value, edges[:middle], first)) \
+        .otherwise(_stretch(value, edges[middle + 1:], first + middle + 1))
+
+
+def even_blocks(df: DataFrame, time_col: str, rows_per_block: int = DEFAULT_ROWS_PER_BLOCK) -> Column:
+    """A block column over ``time_col``: contiguous ranges of about ``rows_per_block`` rows.
+
+    One statistics pass finds up to ``STRETCHES`` stretches of equal row counts.
+    Larger tables need more blocks than that; each stretch is then cut evenly by
+    time, the two outer ones as finely as their neighbours, however far a wrong
+    clock extends them.  Rows without a time have no block.
+    """
+    shares = [i / STRETCHES for i in range(1, STRETCHES)]
+    stats = df.agg(F.count(time_col).alias("n"), F.percentile_approx(time_col, shares).alias("edges")).first()
+    time = F.col(time_col)
+    blocks = -(-stats["n"] // int(rows_per_block))
+    count = max(1, min(blocks, STRETCHES))
+    edges = sorted({int(stats["edges"][i * STRETCHES // count - 1]) for i in range(1, count)})
+    stretch = _stretch(time, edges)
+    parts = -(-blocks // STRETCHES)
+    if parts > 1 and len(edges) > 1:
+        widths = [-(-(high - low) // parts) for low, high in pairwise(edges)]
+        start, width = (F.element_at(F.array(*map(F.lit, values)), (stretch + 1).cast("int"))
+                        for values in ([edges[0], *edges], [widths[0], *widths, widths[-1]]))
+        stretch = stretch * F.lit(1 << 40) + F.floor((time - start) / width)
+    return F.when(time.isNotNull(), stretch)
 
 
 def _combine(kind: str, carry: Column, within: Column) -> Column:
@@ -79,11 +108,16 @@ def null_safe_left_join(left: DataFrame, right: DataFrame, keys: list[str]) -> D
     for k in keys:
         c = F.col(k).eqNullSafe(F.col(f"_r_{k}"))
         cond = c if cond is None else cond & c
-    # The carry table has one row per (key, block); adaptive execution measures
-    # it after its shuffle and broadcasts it only when it is small.
     return left.join(renamed, cond, "left").drop(*[f"_r_{k}" for k in keys])
 
 
+def _filled(df: DataFrame, key: str) -> Column:
+    """The key with NULL replaced by an empty value of its type (a flag beside it tells them apart)."""
+    kind = df.schema[key].dataType
+    empty = F.lit("") if kind.typeName() in ("string", "binary") else F.lit(0)
+    return F.coalesce(F.col(key), empty.cast(kind))
+
+
 def prefix_scan(df: DataFrame, keys: list[str], order_cols: list[str], block: Column,
                 prefixes: list[Prefix]) -> DataFrame:
     """Add each :class:`Prefix` column, scanning rows of each key in ``order_cols`` order.
@@ -91,8 +125,12 @@ def prefix_scan(df: DataFrame, keys: list[str], order_cols: list[str], block: Co
     ``block`` must not decrease along ``order_cols`` (for example a time bin of
     the first order column).  ``keys`` may be empty for one global order.
     """
-    staged = df.withColumn(_BLOCK, block)
-    part = [*keys, _BLOCK]
+    # Rows without a block come first, as NULL does in the order.
+    staged = df.withColumn(_BLOCK, F.coalesce(block.cast("bigint"), F.lit(-(1 << 63))))
+    staged = staged.withColumns({f"_key_{k}": _filled(df, k) for k in keys}
+                                | {f"_no_{k}": F.col(k).isNull() for k in keys}) if keys else staged
+    key_part = [f"{mark}_{k}" for k in keys for mark in ("_key", "_no")]
+    part = [*key_part, _BLOCK]
     order = [F.col(c).asc_nulls_first() for c in order_cols]
     w_in = Window.partitionBy(*part).orderBy(*order)
     cols = {}
@@ -107,15 +145,15 @@ def prefix_scan(df: DataFrame, keys: list[str], order_cols: list[str], block: Co
         _agg("sum" if p.kind == "count" else p.kind,
              F.col(f"_src_{p.out}") if p.kind != "count" else F.col(f"_src_{p.out}").isNotNull().cast("long")
              ).alias(f"_tot_{p.out}") for p in prefixes])
-    w_blk = Window.partitionBy(*keys).orderBy(_BLOCK).rowsBetween(Window.unboundedPreceding, -1)
+    w_blk = Window.partitionBy(*key_part).orderBy(_BLOCK).rowsBetween(Window.unboundedPreceding, -1)
     carries = totals.select(*part, *[
         _agg("sum" if p.kind == "count" else p.kind, F.col(f"_tot_{p.out}")).over(w_blk).alias(f"_carry_{p.out}")
         for p in prefixes])
-    joined = null_safe_left_join(staged, carries, part)
-    out = joined.withColumns({p.out: _combine(p.kind, F.col(f"_carry_{p.out}"), F.col(f"_in_{p.out}"))
-                              for p in prefixes})
-    drop = [_BLOCK] + [f"_{t}_{p.out}" for p in prefixes for t in ("in", "src", "carry")]
-    return out.drop(*drop)
+    # The carry table has one row per (key, block); adaptive execution measures
+    # it after its shuffle and broadcasts it only when it is small.
+    joined = staged.join(carries, part, "left")
+    return joined.select(*df.columns, *[
+        _combine(p.kind, F.col(f"_carry_{p.out}"), F.col(f"_in_{p.out}")).alias(p.out) for p in prefixes])
 
 
 def time_block(time_col: str, width: int) -> Column:

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventflow.operators import lateness as lt, records as rec, upsert
-from eventflow.operators.ordering import DEFAULT_ROWS_PER_BLOCK, block_width, time_block
+from eventflow.operators.ordering import DEFAULT_ROWS_PER_BLOCK, even_blocks
 from eventflow.plans.behavior import DECODED_COLUMNS, LIVE_TOPIC
 from eventflow.plans.sql_fragments import VALID_EVENTS_SQL
 from eventflow.session import materialize, run_folder
@@ -32,13 +32,12 @@ def classified_events(spark: SparkSession, data_dir: str, size_ms: int = WINDOW_
     """Valid live-topic events with window bounds, the watermark each met, and its status.
 
     The decoded events are written once as a table in the shared checkpoint
-    folder: the block-width statistics and the scan then read them instead of
+    folder: the block statistics and the scan then read them instead of
     decoding the log twice, and the lineage is cut for recovery.
     """
     events = materialize(spark, rec.valid_events(tables.broker_records(spark, data_dir), require_ts=True,
                                                  topic=topic), "live-events")
-    block = time_block("record_ms", block_width(events, "record_ms", rows_per_block))
-    return lt.classify(events, ARRIVAL, "ts", block, size_ms, delay_ms, lateness_ms)
+    return lt.classify(events, ARRIVAL, "ts", even_blocks(events, "record_ms", rows_per_block), size_ms, delay_ms, lateness_ms)
 
 
 def lateness_status(spark: SparkSession, data_dir: str, rows_per_block: int = DEFAULT_ROWS_PER_BLOCK) -> DataFrame:

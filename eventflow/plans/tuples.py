@@ -12,8 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventflow.operators import joins, routing, triggers
-from eventflow.operators.ordering import (DEFAULT_ROWS_PER_BLOCK, Prefix, block_width, prefix_scan,
-                                          ranked, time_block)
+from eventflow.operators.ordering import DEFAULT_ROWS_PER_BLOCK, Prefix, even_blocks, prefix_scan, ranked
 from eventflow.operators.windows import with_window
 from eventflow.sources import tables
 
@@ -21,7 +20,7 @@ ARRIVAL = ["arrival_ms", "seq"]
 
 
 def _arrival_block(df: DataFrame, rows_per_block: int):
-    return time_block("arrival_ms", block_width(df, "arrival_ms", rows_per_block))
+    return even_blocks(df, "arrival_ms", rows_per_block)
 
 
 def _ranked(df: DataFrame, keys: list[str], rows_per_block: int) -> DataFrame:

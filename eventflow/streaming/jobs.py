@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from eventflow.operators import records as rec, routing, upsert
 from eventflow.operators.joins import dimension_join
 from eventflow.operators.lateness import LATE, ON_TIME, TOO_LATE, classify
-from eventflow.operators.ordering import block_width, time_block
+from eventflow.operators.ordering import even_blocks
 from eventflow.plans import lateness as late_job, text as text_job, tuples as tuple_jobs
 from eventflow.plans.behavior import DECODED_COLUMNS, LIVE_TOPIC
 from eventflow.plans.log_ops import merge_into_archive, read_archive
@@ -308,9 +308,8 @@ def stream_late_side_output(spark: SparkSession, data_dir: str, records: DataFra
         earlier = None
         if maxima is not None:
             earlier = maxima.where(F.col(upsert.BATCH_COLUMN) < batch_id).agg(F.max("max_ts")).first()[0]
-        block = time_block("record_ms", block_width(batch, "record_ms"))
-        local = classify(batch, late_job.ARRIVAL, "ts", block, late_job.WINDOW_MS, late_job.DELAY_MS,
-                         late_job.LATENESS_MS)
+        local = classify(batch, late_job.ARRIVAL, "ts", even_blocks(batch, "record_ms"), late_job.WINDOW_MS,
+                         late_job.DELAY_MS, late_job.LATENESS_MS)
         carried = F.lit(None if earlier is None else int(earlier) - late_job.DELAY_MS).cast("bigint")
         wm = F.greatest(F.col("wm_before_ms"), carried)
         end = F.col("window_end_ms")
