@@ -8,14 +8,15 @@ object whose known fields have their declared JSON types:
 * ``category``, ``clientIp``, ``action``: JSON strings.
 
 Absent fields and JSON ``null`` give SQL NULL; unknown fields (including
-``UserId``, as names match exactly) are ignored.  Everything is evaluated in
-the JVM: the value is parsed once into a VARIANT and each known field's type
-is read from it, so a record with a multi-kilobyte extra field costs one parse.
+``UserId``, as names match exactly) are ignored, whatever they hold and however
+often they occur; of a repeated known field the last value counts.  Everything
+is evaluated in the JVM: the value is parsed once, each known field into a
+VARIANT that keeps its JSON type, and other fields are skipped.
 
 JSON parsers stop after the first value, so ``{"ts":1}x`` or two objects in a
 row would pass.  The text is therefore parsed as the first element of an array
-whose second and last element is a hash of the text: whatever follows the object
-either breaks the parse or leaves that mark out of its place.
+whose second and last element holds a hash of the text: whatever follows the
+object either breaks the parse or leaves that mark out of its place.
 """
 
 from __future__ import annotations
@@ -40,17 +41,21 @@ REASON_NULL = "null"
 REASON_MALFORMED = "malformed"
 REASON_TYPE = "type"
 
-_VARIANT = "_ev_variant"
+_PARSED = "_ev_parsed"
+_EVENT = "_ev_event"
 _REASON = "_ev_reason"
 
+_PARSED_TYPE = "array<struct<" + ",".join(f"{field}:variant" for field in EVENT_FIELDS) + ",_mark:string>>"
+_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+
 
 def _field_type(field: str) -> Column:
     # NULL when the field is absent, 'VOID' for JSON null, else e.g. 'BIGINT'.
-    return F.expr(f"schema_of_variant(variant_get({_VARIANT}, '$[0].{field}'))")
+    return F.schema_of_variant(F.col(_EVENT)[field])
 
 
 def _field_value(field: str, sql_type: str) -> Column:
-    return F.expr(f"try_variant_get({_VARIANT}, '$[0].{field}', '{sql_type}')")
+    return F.try_variant_get(F.col(_EVENT)[field], "$", sql_type)
 
 
 def _field_ok(field: str, sql_type: str) -> Column:
@@ -73,15 +78,14 @@ def with_decoded_event(df: DataFrame, value_col: str = "value") -> DataFrame:
     read once into columns, and the reason is derived from those.
     """
     text = F.col(value_col).cast("string")
-    is_object_text = F.expr(f"is_valid_utf8(cast({value_col} as string))") & \
-        text.rlike(r"^[ \t\r\n]*\{")
-    mark = f"hex(xxhash64({value_col}))"
-    wrapped = F.expr(f"try_parse_json(concat('[', cast({value_col} as string), ',\"', {mark}, '\"]'))")
-    staged = df.withColumn(_VARIANT, F.when(is_object_text, wrapped))
-    one_value = F.expr(f"coalesce(try_variant_get({_VARIANT}, '$[1]', 'string') = {mark}, false) "
-                       f"and variant_get({_VARIANT}, '$[2]') is null").alias("_one_value")
+    is_object_text = F.is_valid_utf8(text) & text.rlike(r"^[ \t\r\n]*\{")
+    mark = F.hex(F.xxhash64(value_col))
+    marked = F.concat(F.lit("["), text, F.lit(',{"_mark":"'), mark, F.lit('"}]'))
+    staged = df.withColumn(_PARSED, F.when(is_object_text, F.from_json(marked, _PARSED_TYPE, _STRICT)))
+    one_value = (F.size(_PARSED) == 2) & (F.get(_PARSED, 1)["_mark"] == mark)
+    staged = staged.withColumn(_EVENT, F.when(one_value, F.get(_PARSED, 0)))
     staged = staged.select(
-        "*", one_value,
+        "*",
         *[_field_type(field).alias(f"_t_{field}") for field in EVENT_FIELDS],
         *[_field_value(field, sql_type).alias(f"_v_{field}") for field, (_, sql_type) in EVENT_FIELDS.items()])
     types_ok = None
@@ -89,7 +93,7 @@ def with_decoded_event(df: DataFrame, value_col: str = "value") -> DataFrame:
         ok = _field_ok(field, sql_type)
         types_ok = ok if types_ok is None else (types_ok & ok)
     reason = (F.when(F.col(value_col).isNull(), F.lit(REASON_NULL))
-              .when(F.col(_VARIANT).isNull() | ~F.col("_one_value"), F.lit(REASON_MALFORMED))
+              .when(F.col(_EVENT).isNull(), F.lit(REASON_MALFORMED))
               .when(~types_ok, F.lit(REASON_TYPE)))
     # The reason is produced by a generator over those columns: filters on it
     # (such as "valid only") then stay above the generator instead of being
@@ -98,7 +102,7 @@ def with_decoded_event(df: DataFrame, value_col: str = "value") -> DataFrame:
     valid = F.col(_REASON).isNull()
     outs = [F.when(valid, F.col(f"_v_{field}")).cast(sql_type).alias(out)
             for field, (out, sql_type) in EVENT_FIELDS.items()]
-    helpers = [_VARIANT, "_one_value", *[f"_t_{f}" for f in EVENT_FIELDS], *[f"_v_{f}" for f in EVENT_FIELDS]]
+    helpers = [_PARSED, _EVENT, *[f"_t_{f}" for f in EVENT_FIELDS], *[f"_v_{f}" for f in EVENT_FIELDS]]
     return staged.select("*", *outs).withColumnRenamed(_REASON, "reason").drop(*helpers)
 
 

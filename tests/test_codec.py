@@ -30,7 +30,12 @@ CASES = [
     (b'{"ts":1}x', "malformed"),
     (b'{"ts":1}] junk', "malformed"),
     (b'{"ts":1},"x"', "malformed"),
+    (b'{"ts":1},{"ts":2}', "malformed"),
+    (b"{'ts':1}", "malformed"),
     (b'{"userId":\xff}', "malformed"),
+    (b'{"ts":1,"x":1,"x":2}', None),
+    (b'{"ts":1,"trace":{"line":1,"line":2}}', None),
+    (b'{"ts":1,"ts":2}', None),
     (b'{}', None),
     (None, "null"),
 ]
@@ -55,6 +60,7 @@ def test_values_are_exact(decoded):
     assert decoded[2]["category"] == "C１ " and decoded[2]["ts"] is None
     assert decoded[3]["user_id"] is None
     assert decoded[4]["user_id"] is None
+    assert [decoded[i]["ts"] for i, (value, _) in enumerate(CASES) if value and value.startswith(b'{"ts":1,')] == [1, 1, 2]
 
 
 def test_encode_leaves_out_nulls_and_round_trips(spark, decoded):
