@@ -5,7 +5,7 @@
 
 JOB is any job function of :mod:`eventflow.plans` or :mod:`eventflow.streaming.jobs`
 (``late_data_windows``, ``stream_union_keyed_sum`` ...).  Parameters are passed as
-keyword arguments; integer values are converted.
+keyword arguments; integer values are converted.  OUTPUT_DIR must not exist yet.
 """
 
 from __future__ import annotations
@@ -64,7 +64,7 @@ def main(argv: list[str] | None = None) -> int:
     spark = existing or build_session(args.master, f"eventflow-{args.job}", conf)
     params = dict(p.split("=", 1) for p in args.param)
     result = jobs[args.job](spark, args.data_dir, **{k: _value(v) for k, v in params.items()})
-    result.write.mode("overwrite").parquet(args.output_dir)
+    result.write.parquet(args.output_dir)
     if existing is None:
         spark.stop()
     return 0

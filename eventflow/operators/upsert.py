@@ -40,10 +40,10 @@ def read_or_empty(spark: SparkSession, table_dir: str, schema) -> DataFrame:
     return spark.createDataFrame([], schema) if found is None else found
 
 
-def _write_batch(rows: DataFrame, table_dir: str, batch_id: int) -> None:
+def _write_batch(rows: DataFrame, table_dir: str, batch_id: int, split_by: tuple[str, ...] = ()) -> None:
     (rows.withColumn(BATCH_COLUMN, F.lit(int(batch_id)).cast("bigint"))
      .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy(BATCH_COLUMN).parquet(table_dir))
+     .partitionBy(*split_by, BATCH_COLUMN).parquet(table_dir))
 
 
 def insert_new_keys(spark: SparkSession, batch: DataFrame, table_dir: str, keys: list[str],
@@ -73,6 +73,18 @@ def append_batch(batch: DataFrame, table_dir: str, batch_id: int) -> None:
     _write_batch(batch, table_dir, batch_id)
 
 
+def stored(rows: DataFrame, table_dir: str, batch_id: int = 0, split_by: tuple[str, ...] = ()) -> DataFrame:
+    """Write ``rows`` as one batch of a table and return them as read back from it.
+
+    Columns in ``split_by`` get a folder per value, all written in one pass.
+    """
+    _write_batch(rows, table_dir, batch_id, split_by)
+    found = read_if_exists(rows.sparkSession, table_dir)
+    if found is None:
+        return rows.sparkSession.createDataFrame([], rows.schema)
+    return found.where(F.col(BATCH_COLUMN) == F.lit(int(batch_id))).select(*rows.columns)
+
+
 def latest_per_key(df: DataFrame, keys: list[str], version: list[str]) -> DataFrame:
     """The row with the largest ``version`` per key, as an upserting sink holds it."""
     payload = [c for c in df.columns if c not in keys and c != BATCH_COLUMN]

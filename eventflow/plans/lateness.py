@@ -85,14 +85,12 @@ def late_side_output(spark: SparkSession, data_dir: str, output_dir: str | None
                      rows_per_block: int = DEFAULT_ROWS_PER_BLOCK) -> DataFrame:
     """Events that arrived after their window expired, unchanged, with the watermark they met.
 
-    With ``output_dir`` the side output is also written to its own table.
+    The side output is written to its own table, ``output_dir`` or a fresh folder of the run.
     """
     c = classified_events(spark, data_dir, rows_per_block=rows_per_block)
     side = c.where(F.col("status") == F.lit(lt.TOO_LATE)).select(
         *DECODED_COLUMNS, F.col("wm_before_ms").alias("wm_ms"))
-    if output_dir is not None:
-        side.write.mode("overwrite").parquet(output_dir)
-    return side
+    return upsert.stored(side, output_dir or run_folder(spark, "late-side-output"))
 
 
 LATE_SIDE_OUTPUT_SQL = CLASSIFIED_SQL + """
@@ -101,37 +99,41 @@ FROM s WHERE status = 'too_late'
 """
 
 
+def _fired(classified: DataFrame) -> DataFrame:
+    return lt.firings(classified, ["user_id"], ARRIVAL, WINDOW_MS, DELAY_MS).select(
+        "user_id", "window_start_ms", "window_end_ms", "pane_index", "timing", "event_count", "watermark_ms")
+
+
 def late_data_windows(spark: SparkSession, data_dir: str, rows_per_block: int = DEFAULT_ROWS_PER_BLOCK,
                       output_dir: str | None = None) -> DataFrame:
     """Every firing of the late-data job: on-time firings and one re-firing per late row.
 
-    The classified rows feed three branches (window counts, running maxima,
+    The classified rows feed several branches (window counts, running maxima,
     late rows), so they are saved once to the shared checkpoint folder rather
     than recomputed per branch.
 
-    With ``output_dir`` the whole job runs: live-topic records that do not
-    decode or lack an event time go to ``quarantine``, too-late events to
-    ``late_side_output``, and the firings are upserted into ``windows`` (one
-    row per user and window, the latest pane).  Each output is written for
-    batch 0 with partition overwrite, so running the job again after a stop
-    replaces its earlier output instead of adding to it.
+    Below ``output_dir`` (by default a fresh folder of the run), live-topic
+    records that do not decode or lack an event time go to ``quarantine``,
+    too-late events to ``late_side_output``, all firings to ``firings``, and the
+    latest firing of each user and window to ``windows``.  Each output is
+    written for batch 0 with partition overwrite, so running the job again
+    after a stop replaces its earlier output instead of adding to it.
     """
+    out = output_dir or run_folder(spark, "late-data")
     classified = materialize(spark, classified_events(spark, data_dir, rows_per_block=rows_per_block),
                              "classified")
-    fired = lt.firings(classified, ["user_id"], ARRIVAL, WINDOW_MS, DELAY_MS).select(
-        "user_id", "window_start_ms", "window_end_ms", "pane_index", "timing", "event_count", "watermark_ms")
-    if output_dir is not None:
-        records = tables.broker_records(spark, data_dir).where(F.col("topic") == F.lit(LIVE_TOPIC))
-        decoded = rec.decode_records(records, keep_value=True)
-        quarantined = decoded.where(F.col("reason").isNotNull() | F.col("ts").isNull()) \
-            .withColumn("reason", F.coalesce("reason", F.lit("no_ts")))
-        upsert.append_batch(rec.distinct_records(quarantined.select(
-            "topic", "partition", "offset", "record_ms", "value", "reason")),
-            os.path.join(output_dir, "quarantine"), batch_id=0)
-        upsert.append_batch(classified.where(F.col("status") == F.lit(lt.TOO_LATE))
-                            .select(*DECODED_COLUMNS, F.col("wm_before_ms").alias("wm_ms")),
-                            os.path.join(output_dir, "late_side_output"), batch_id=0)
-        upsert.append_batch(fired, os.path.join(output_dir, "firings"), batch_id=0)
+    records = tables.broker_records(spark, data_dir).where(F.col("topic") == F.lit(LIVE_TOPIC))
+    decoded = rec.decode_records(records, keep_value=True)
+    quarantined = decoded.where(F.col("reason").isNotNull() | F.col("ts").isNull()) \
+        .withColumn("reason", F.coalesce("reason", F.lit("no_ts")))
+    upsert.append_batch(rec.distinct_records(quarantined.select(
+        "topic", "partition", "offset", "record_ms", "value", "reason")), os.path.join(out, "quarantine"), batch_id=0)
+    upsert.append_batch(classified.where(F.col("status") == F.lit(lt.TOO_LATE))
+                        .select(*DECODED_COLUMNS, F.col("wm_before_ms").alias("wm_ms")),
+                        os.path.join(out, "late_side_output"), batch_id=0)
+    fired = upsert.stored(_fired(classified), os.path.join(out, "firings"))
+    upsert.append_batch(upsert.latest_per_key(fired, ["user_id", "window_start_ms"], ["pane_index"]),
+                        os.path.join(out, "windows"), batch_id=0)
     return fired
 
 
@@ -157,10 +159,12 @@ def lateness_final(spark: SparkSession, data_dir: str, table_dir: str | None = N
     pane per (user, window), as a sink keeping one row per key holds it;
     applying the firings again gives the same table.
     """
-    fired = late_data_windows(spark, data_dir, rows_per_block)
+    fired = _fired(materialize(spark, classified_events(spark, data_dir, rows_per_block=rows_per_block),
+                               "classified"))
     target = table_dir or run_folder(spark, "lateness-final")
     upsert.append_batch(fired, target, batch_id=0)
-    latest = upsert.latest_per_key(upsert.read_or_empty(spark, target, fired.schema), ["user_id", "window_start_ms"], ["pane_index"])
+    latest = upsert.latest_per_key(upsert.read_or_empty(spark, target, fired.schema),
+                                   ["user_id", "window_start_ms"], ["pane_index"])
     return latest.select("user_id", "window_start_ms", "window_end_ms", "event_count",
                          (F.col("pane_index") + 1).cast("int").alias("pane_count"),
                          F.col("timing").alias("last_timing"))

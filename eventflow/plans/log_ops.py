@@ -41,22 +41,21 @@ def offset_replay_window_counts(spark: SparkSession, data_dir: str, topic: str =
                                 output_dir: str | None = None) -> DataFrame:
     """Bounded replay: offsets [start, stop) of every partition, valid events per user per window of record time.
 
-    The read stops at each partition's stop offset.  With ``output_dir`` the
-    records that do not decode go to ``quarantine`` and the counts to
-    ``counts``, each written with partition overwrite so a rerun after a stop
-    neither loses nor repeats records.
+    The read stops at each partition's stop offset.  Below ``output_dir`` (by
+    default a fresh folder of the run) the records that do not decode go to
+    ``quarantine`` and the counts to ``counts``, each written with partition
+    overwrite so a rerun after a stop neither loses nor repeats records.
     """
+    out = output_dir or run_folder(spark, "offset-replay")
     records = tables.broker_records(spark, data_dir)
     scoped = records.where((F.col("topic") == F.lit(topic)) & log.offset_range_condition(start, stop))
-    decoded = rec.decode_records(scoped, keep_value=output_dir is not None)
+    decoded = rec.decode_records(scoped, keep_value=True)
     events = decoded.where(F.col("reason").isNull())
     counts = windows.window_counts(events, ["user_id"], "record_ms", size_ms, distinct_on=rec.RECORD_KEY)
-    if output_dir is not None:
-        bad = decoded.where(F.col("reason").isNotNull()).select(
-            "topic", "partition", "offset", "record_ms", "value", "reason")
-        upsert.append_batch(rec.distinct_records(bad), os.path.join(output_dir, "quarantine"), batch_id=0)
-        upsert.append_batch(counts, os.path.join(output_dir, "counts"), batch_id=0)
-    return counts
+    bad = decoded.where(F.col("reason").isNotNull()).select(
+        "topic", "partition", "offset", "record_ms", "value", "reason")
+    upsert.append_batch(rec.distinct_records(bad), os.path.join(out, "quarantine"), batch_id=0)
+    return upsert.stored(counts, os.path.join(out, "counts"))
 
 
 OFFSET_REPLAY_WINDOW_COUNTS_SQL = f"""
@@ -101,17 +100,26 @@ FROM l LEFT JOIN e ON l.topic = e.topic AND l."partition" = e."partition"
 
 
 def resume_from_committed_offsets(spark: SparkSession, data_dir: str, group_id: str = "replay-counter",
-                                  commit_dir: str | None = None) -> DataFrame:
+                                  output_dir: str | None = None) -> DataFrame:
     """Restart a consumer group: every record from the group's latest commit on, per partition.
 
-    Out-of-range starts reset to the partition's first offset.  With
-    ``commit_dir`` the new end offsets are appended there as the group's commits.
+    Out-of-range starts reset to the partition's first offset.  Below
+    ``output_dir`` (by default a fresh folder of the run) the records read go to
+    ``records`` and then the group's new offsets to ``commits``.  Another run on
+    the same folder goes on from those; one that stopped before its commit is
+    written again under the same batch number.
     """
-    records = tables.broker_records(spark, data_dir)
-    starts = log.resume_starts(records, tables.group_offsets(spark, data_dir), group_id)
-    read = log.read_from_starts(records, starts).select("topic", "partition", "offset", "start_offset", "value")
-    if commit_dir is not None:
-        log.commit_rows(read, group_id).write.mode("append").parquet(commit_dir)
+    out = output_dir or run_folder(spark, "resumed-group")
+    records, commits = tables.broker_records(spark, data_dir), tables.group_offsets(spark, data_dir)
+    earlier = upsert.read_if_exists(spark, os.path.join(out, "commits"))
+    batch_id = 0
+    if earlier is not None:
+        batch_id = earlier.agg(F.max(upsert.BATCH_COLUMN)).first()[0] + 1
+        commits = commits.unionByName(earlier.drop(upsert.BATCH_COLUMN), allowMissingColumns=True)
+    starts = log.resume_starts(records, commits, group_id)
+    read = upsert.stored(log.read_from_starts(records, starts).select(
+        "topic", "partition", "offset", "start_offset", "value"), os.path.join(out, "records"), batch_id)
+    upsert.append_batch(log.commit_rows(read, group_id), os.path.join(out, "commits"), batch_id)
     return read
 
 
@@ -220,21 +228,19 @@ def publish_behavior_events(spark: SparkSession, data_dir: str, output_topic: st
                             output_dir: str | None = None) -> DataFrame:
     """Valid events with event time as keyless JSON records of an output topic.
 
-    With ``output_dir`` the records are written there in the message-log
-    layout (topic, key, value), in arrival order; the write replaces an
-    earlier attempt, so each input record is published once.
+    The records are written to ``output_dir`` (by default a fresh folder of the
+    run) in the message-log layout (topic, key, value) with their source
+    position, in arrival order; the write replaces an earlier attempt, so each
+    input record is published once.
     """
     events = rec.valid_events(tables.broker_records(spark, data_dir), require_ts=True)
-    out = events.select(F.lit(output_topic).alias("topic"), event_json().alias("value_text"),
-                        F.col("topic").alias("source_topic"), F.col("partition").alias("source_partition"),
-                        F.col("offset").alias("source_offset"), "record_ms")
-    if output_dir is not None:
-        (out.orderBy("record_ms", "source_topic", "source_partition", "source_offset")
-         .select("topic", F.lit(None).cast("binary").alias("key"),
-                 F.encode("value_text", "UTF-8").alias("value"))
-         .write.mode("overwrite").parquet(output_dir))
-    return out.drop("record_ms")
-
+    out = events.orderBy("record_ms", "topic", "partition", "offset").select(
+        F.lit(output_topic).alias("topic"), F.lit(None).cast("binary").alias("key"),
+        F.encode(event_json(), "UTF-8").alias("value"), F.col("topic").alias("source_topic"),
+        F.col("partition").alias("source_partition"), F.col("offset").alias("source_offset"))
+    published = upsert.stored(out, output_dir or run_folder(spark, "published-events"))
+    return published.select("topic", F.decode("value", "UTF-8").alias("value_text"), "source_topic",
+                            "source_partition", "source_offset")
 
 
 def retried_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:

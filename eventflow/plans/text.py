@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventflow.functions.text import tokens
-from eventflow.operators import routing
+from eventflow.operators import routing, upsert
+from eventflow.session import run_folder
 from eventflow.sources import tables
 
 MAIN = "main"
@@ -44,14 +45,13 @@ def side_output_word_count(spark: SparkSession, data_dir: str, max_main_length:
                            output_dir: str | None = None) -> DataFrame:
     """Word counts per route: short words on the main output, longer ones on the rejected side output.
 
-    Counting combines map-side, so frequent words cost little shuffle.  With
-    ``output_dir`` both routes are written in one pass, one folder per route.
+    Counting combines map-side, so frequent words cost little shuffle.  Both
+    routes are written in one pass, one folder per route, below ``output_dir``
+    (by default a fresh folder of the run), and returned from there.
     """
     counts = routed_words(tables.text_lines(spark, data_dir), max_main_length) \
         .groupBy("route", "word").agg(F.count(F.lit(1)).alias("occurrences"))
-    if output_dir is not None:
-        counts.write.mode("overwrite").partitionBy("route").parquet(output_dir)
-    return counts
+    return upsert.stored(counts, output_dir or run_folder(spark, "side-output-word-count"), split_by=("route",))
 
 
 SIDE_OUTPUT_WORD_COUNT_SQL = """

@@ -8,7 +8,7 @@ into the Parquet scan (row groups outside the range are skipped).
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from eventflow.functions.time import epoch_ms
@@ -92,10 +92,15 @@ def read_from_starts(records: DataFrame, starts: DataFrame) -> DataFrame:
 
 
 def commit_rows(read: DataFrame, group_id: str) -> DataFrame:
-    """New commits after a read: for each partition read, the next offset to read."""
+    """New commits after a read: for each partition read, the next offset to read.
+
+    Commit ids are unique and rise with time; the numbering sees one row per partition.
+    """
+    number = F.row_number().over(Window.orderBy("topic", "partition"))
     return read.groupBy("topic", "partition").agg((F.max("offset") + 1).alias("committed_offset")) \
         .select(F.lit(group_id).alias("group_id"), "topic", "partition", "committed_offset",
-                F.current_timestamp().alias("committed_at"))
+                F.current_timestamp().alias("committed_at"),
+                (F.unix_micros(F.current_timestamp()) + number).alias("commit_id"))
 
 
 def batch_offset_window(batch: DataFrame) -> Column:

@@ -60,7 +60,8 @@ def test_values_are_exact(decoded):
     assert decoded[2]["category"] == "C１ " and decoded[2]["ts"] is None
     assert decoded[3]["user_id"] is None
     assert decoded[4]["user_id"] is None
-    assert [decoded[i]["ts"] for i, (value, _) in enumerate(CASES) if value and value.startswith(b'{"ts":1,')] == [1, 1, 2]
+    repeats = [i for i, (value, _) in enumerate(CASES) if value and value.startswith(b'{"ts":1,')]
+    assert [decoded[i]["ts"] for i in repeats] == [1, 1, 2]
 
 
 def test_encode_leaves_out_nulls_and_round_trips(spark, decoded):

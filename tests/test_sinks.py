@@ -6,8 +6,8 @@ import os
 
 from pyspark.sql import functions as F
 
-from eventflow.plans import lateness, log_ops
-from eventflow.sources import tables
+from eventflow.plans import lateness, log_ops, text
+from eventflow.sources import message_log, tables
 from tests.conftest import rows_of
 
 
@@ -31,11 +31,12 @@ def test_archive_merge_ignores_order_and_repeats(spark, data_root, tmp_path):
 def test_whole_late_data_job_outputs_partition_the_records(spark, data_root, tmp_path):
     data_dir = os.path.join(data_root, "odd")
     out = str(tmp_path / "late")
-    first = lateness.late_data_windows(spark, data_dir, output_dir=out)
-    again = lateness.late_data_windows(spark, data_dir, output_dir=out)
-    assert rows_of(first) == rows_of(again)
-    read = {n: spark.read.parquet(os.path.join(out, n)) for n in ("quarantine", "late_side_output", "firings")}
-    assert read["firings"].count() == first.count()
+    first = rows_of(lateness.late_data_windows(spark, data_dir, output_dir=out))
+    assert rows_of(lateness.late_data_windows(spark, data_dir, output_dir=out)) == first
+    read = {n: spark.read.parquet(os.path.join(out, n)) for n in ("quarantine", "late_side_output", "firings", "windows")}
+    assert read["firings"].count() == len(first)
+    final = lateness.lateness_final(spark, data_dir).select("user_id", "window_start_ms", "event_count")
+    assert rows_of(read["windows"].select(*final.columns)) == rows_of(final)
     live = tables.broker_records(spark, data_dir).where(F.col("topic") == "app.behavior.v2") \
         .select("partition", "offset").distinct().count()
     counted = lateness.lateness_status(spark, data_dir).where(F.col("status") != "too_late").count()
@@ -45,10 +46,33 @@ def test_whole_late_data_job_outputs_partition_the_records(spark, data_root, tmp
 def test_replay_outputs_are_rerunnable(spark, data_root, tmp_path):
     data_dir = os.path.join(data_root, "odd")
     out = str(tmp_path / "replay")
-    counts = log_ops.offset_replay_window_counts(spark, data_dir, output_dir=out)
     log_ops.offset_replay_window_counts(spark, data_dir, output_dir=out)
+    counts = log_ops.offset_replay_window_counts(spark, data_dir, output_dir=out)
     stored = spark.read.parquet(os.path.join(out, "counts")).drop("batch_id")
     assert rows_of(stored.select(*counts.columns)) == rows_of(counts)
     scanned = log_ops.offset_range_scan(spark, data_dir).count()
     quarantined = spark.read.parquet(os.path.join(out, "quarantine")).count()
     assert counts.agg(F.sum("event_count")).first()[0] + quarantined == scanned
+
+
+def test_single_outputs_hold_the_result_once_after_two_runs(spark, data_root, tmp_path):
+    data_dir = os.path.join(data_root, "odd")
+    for job in (lateness.late_side_output, text.side_output_word_count, log_ops.publish_behavior_events):
+        out = str(tmp_path / job.__name__)
+        job(spark, data_dir, output_dir=out)
+        result = job(spark, data_dir, output_dir=out)
+        assert spark.read.parquet(out).count() == result.count() > 0
+    routes = [spark.read.parquet(str(tmp_path / "side_output_word_count" / f"route={r}")) for r in ("main", "rejected")]
+    assert all(r.count() for r in routes)
+    published = spark.read.parquet(str(tmp_path / "publish_behavior_events"))
+    assert published.where("key is null and topic = 'behavior-out'").count() == published.count()
+
+
+def test_resumed_group_goes_on_from_its_own_commits(spark, data_root, tmp_path):
+    data_dir, out = os.path.join(data_root, "odd"), str(tmp_path / "group")
+    read = log_ops.resume_from_committed_offsets(spark, data_dir, output_dir=out)
+    ends = rows_of(read.groupBy("topic", "partition").agg(F.max("offset") + 1))
+    commits = message_log.latest_commits(spark.read.parquet(os.path.join(out, "commits")))
+    assert ends and rows_of(commits.select("topic", "partition", "committed_offset")) == ends
+    assert log_ops.resume_from_committed_offsets(spark, data_dir, output_dir=out).count() == 0
+    assert spark.read.parquet(os.path.join(out, "records")).count() == read.count()
