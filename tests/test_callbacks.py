@@ -4,10 +4,13 @@ from __future__ import annotations
 
 import os
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from eventflow.plans import behavior, callbacks, lateness, tuples
+from eventflow.sources import custom_source
 from tests.conftest import rows_of
 
 
@@ -55,3 +58,26 @@ def test_window_function_matches_final_counts(spark, small_dir):
     final = lateness.lateness_final(spark, data_dir)
     assert rows_of(got.select("user_id", "window_start_ms", "event_count")) == \
         rows_of(final.select("user_id", "window_start_ms", "event_count"))
+
+
+def test_custom_source_streams_each_file_once(spark, tmp_path):
+    """Files arrive in any order of names, between runs that go on from one checkpoint."""
+    source, out = tmp_path / "in", str(tmp_path / "out")
+    source.mkdir()
+    custom_source.register(spark)
+    for i, name in enumerate(["m", "a", "z", "b"]):
+        pq.write_table(pa.table({"n": range(i * 10, i * 10 + 10)}), source / f"{name}.parquet", row_group_size=3)
+        query = spark.readStream.format(custom_source.SOURCE_NAME).option("path", str(source)).load().writeStream \
+            .option("checkpointLocation", str(tmp_path / "checkpoint")).trigger(availableNow=True) \
+            .start(out, format="parquet")
+        query.awaitTermination()
+        assert sorted(r["n"] for r in spark.read.parquet(out).collect()) == list(range(i * 10 + 10))
+
+
+def test_byte_ranges_hold_each_row_group_once(spark, tmp_path, monkeypatch):
+    pq.write_table(pa.table({"n": range(1000)}), tmp_path / "t.parquet", row_group_size=50)
+    monkeypatch.setattr(custom_source, "SPLIT_BYTES", 700)
+    reader = custom_source.RowGroupReader(str(tmp_path), 64)
+    parts = reader.partitions()
+    assert len(parts) > 5
+    assert sorted(n for p in parts for b in reader.read(p) for n in b["n"].to_pylist()) == list(range(1000))
