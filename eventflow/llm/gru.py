@@ -8,6 +8,7 @@ lane, and the state of a lane is carried from window to window until its text en
 
 from __future__ import annotations
 
+from collections.abc import Iterable
 from dataclasses import dataclass
 
 import numpy as np
@@ -146,20 +147,29 @@ def _gradients(w: dict, tokens: Tokens, at: np.ndarray, h: np.ndarray) -> tuple[
     return grad, h
 
 
-def train(w: dict, tokens: Tokens, lanes: int = 64, rate: float = 0.01) -> dict:
-    """Weights after one pass over the tokens, by Adam on truncated windows."""
+def train(w: dict, chunks: Iterable[Tokens], lanes: int = 64, rate: float = 0.01) -> tuple[dict, int]:
+    """Weights after one pass over all tokens, by Adam on truncated windows, and the number of tokens.
+
+    Only one chunk is held at a time.
+    """
     w = {k: v.copy() for k, v in w.items()}
-    lanes = max(1, min(lanes, len(tokens.seen) // WINDOW))
-    length = len(tokens.seen) // lanes
-    place = np.arange(lanes * length).reshape(lanes, length).T
-    h = np.zeros((lanes, WIDTH), np.float32)
     mean, spread = ({k: np.zeros_like(v) for k, v in w.items()} for _ in range(2))
-    for step, begin in enumerate(range(0, length, WINDOW), 1):
-        at = place[begin:begin + WINDOW]
-        grad, h = _gradients(w, tokens, at, h)
-        for k, g in grad.items():
-            g /= at.size
-            mean[k] += 0.1 * (g - mean[k])
-            spread[k] += 0.01 * (g * g - spread[k])
-            w[k] -= rate * (mean[k] / (1 - 0.9**step)) / (np.sqrt(spread[k] / (1 - 0.99**step)) + 1e-6)
-    return w
+    total = step = 0
+    for tokens in chunks:
+        n = len(tokens.seen)
+        total += n
+        width = max(1, min(lanes, n // WINDOW))
+        length = -(-n // width)
+        # The last lanes begin early enough to be full, so that no token is left out.
+        place = np.minimum(np.arange(width) * length, n - length) + np.arange(length)[:, None]
+        h = np.zeros((width, WIDTH), np.float32)
+        for begin in range(0, length, WINDOW):
+            step += 1
+            at = place[begin:begin + WINDOW]
+            grad, h = _gradients(w, tokens, at, h)
+            for k, g in grad.items():
+                g /= at.size
+                mean[k] += 0.1 * (g - mean[k])
+                spread[k] += 0.01 * (g * g - spread[k])
+                w[k] -= rate * (mean[k] / (1 - 0.9**step)) / (np.sqrt(spread[k] / (1 - 0.99**step)) + 1e-6)
+    return w, total

@@ -3,8 +3,8 @@
 Counts of all training tokens give the vocabulary and the share of every word
 in its class.  A gated recurrent network (:mod:`eventflow.llm.gru`) predicts
 classes and frequent words from all text before; rarer words are classed by
-their ending, which also places words never seen.  The network's weights are fitted
-on a bounded sample of the training texts by several workers, whose weights are averaged.
+their ending, which also places words never seen.  The network is fitted on
+all training texts: each partition trains on its own, and their weights are averaged.
 
 Tokens are lower-cased words and one end per text, so null and empty texts have
 one token.  An unseen word counts as the one unknown word of its class.
@@ -28,8 +28,8 @@ from eventflow.sources.tables import read_table
 WORD_GROUPS, GROUP_WORDS = 32, 64      # frequent words that the network tells apart
 ENDING_GROUPS = 96
 COMMON_WORDS = 65_536                  # words whose counts every task holds; others are joined
-MAX_FITTED_TOKENS = 1_500_000
-WORKERS, ROUNDS = 6, 3
+CHUNK_TOKENS = 300_000                 # tokens that a task trains on at a time
+ROUNDS = 3
 _END = np.uint64(0x5DEECE66D1234567)
 
 
@@ -118,45 +118,62 @@ def vocabulary(counts: DataFrame) -> Vocabulary:
                       common["count"].to_numpy(np.int64)[order], np.where(rank < len(told), rank, -1)[order], tokens, words)
 
 
-def fit_network(documents: DataFrame, words: Vocabulary, max_tokens: int = MAX_FITTED_TOKENS) -> dict[str, np.ndarray]:
-    """Weights fitted on about ``max_tokens`` tokens of whole texts, drawn by a hash of their id."""
-    weights = words.first_weights()
-    share = min(1.0, max_tokens / max(1, words.total))
-    drawn = saved(documents.where(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < share * 1_000_000).select(
-        "text", F.pmod(F.xxhash64("doc_id", F.lit(1)), F.lit(WORKERS)).alias("worker")), "fitted-texts")
-    spark = documents.sparkSession
+def _averaged(a: tuple, b: tuple) -> tuple:
+    """Two sets of weights as one, each by the number of tokens it was fitted on."""
+    if not a[0] or not b[0]:
+        return a if a[0] else b
+    x, y = (np.frombuffer(v[1], np.float32) for v in (a, b))
+    return a[0] + b[0], (x + (y - x) * np.float32(b[0] / (a[0] + b[0]))).tobytes()
+
+
+def fit_network(documents: DataFrame, words: Vocabulary) -> tuple[dict[str, np.ndarray], int]:
+    """Weights fitted on all texts, and the number of tokens each round has learned from.
+
+    In a round every partition trains on its own texts, beginning with the
+    average of what all partitions had learned in the round before.
+    """
+    weights, fitted = words.first_weights(), 0
+    context = documents.sparkSession.sparkContext
     for round_ in range(ROUNDS):
-        shared = spark.sparkContext.broadcast((vars(words), weights))
+        shared = context.broadcast((vars(words), weights))
 
         def run(batches, shared=shared, rate=0.02 / 2**round_):
             words, weights = Vocabulary(**shared.value[0]), shared.value[1]
-            parts, at = [], 0
-            for batch in batches:
-                for _, texts in texts_of(batch.column(0)):
-                    hashes, ending, row = text_tokens(texts)
-                    parts.append((words.find(hashes), ending, row + at))
-                    at += len(texts)
-            if parts:
-                tokens = words.tokens(*map(np.concatenate, zip(*parts)))
-                fitted = train(weights, tokens, rate=rate)
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array([len(tokens.seen)]), *(pa.array([v.tobytes()], pa.binary()) for v in fitted.values())],
-                    names=["n", *fitted])
 
-        schema = ", ".join(["n long", *(f"`{k}` binary" for k in weights)])
-        rows = drawn.repartition(WORKERS, "worker").select("text").mapInArrow(run, schema).collect()
-        total = sum(r.n for r in rows)
-        if total:
-            weights = {k: sum(np.frombuffer(r[k], np.float32) * np.float32(r.n / total) for r in rows).reshape(v.shape)
-                       for k, v in weights.items()}
-    return weights
+            def chunks():
+                parts, at, size = [], 0, 0
+                for batch in batches:
+                    for _, texts in texts_of(batch.column(0)):
+                        hashes, ending, row = text_tokens(texts)
+                        parts.append((words.find(hashes), ending, row + at))
+                        at, size = at + len(texts), size + len(hashes)
+                        if size >= CHUNK_TOKENS:
+                            yield words.tokens(*map(np.concatenate, zip(*parts)))
+                            parts, at, size = [], 0, 0
+                if size:
+                    yield words.tokens(*map(np.concatenate, zip(*parts)))
+
+            new, n = train(weights, chunks(), rate=rate)
+            if n:
+                flat = np.concatenate([v.ravel() for v in new.values()])
+                yield pa.RecordBatch.from_arrays([pa.array([n]), pa.array([flat.tobytes()], pa.binary())], names=["n", "weights"])
+
+        # Averaged in steps between the executors, so that the driver receives few sets of weights.
+        fitted, flat = documents.select("text").mapInArrow(run, "n long, weights binary").rdd.map(
+            lambda r: (r.n, bytes(r.weights))).treeAggregate((0, b""), _averaged, _averaged)
+        if not fitted:
+            break
+        ends = np.cumsum([v.size for v in weights.values()])
+        weights = {k: part.reshape(v.shape) for (k, v), part in zip(
+            weights.items(), np.split(np.frombuffer(flat, np.float32), ends[:-1]))}
+    return weights, fitted
 
 
 def score_documents(documents: DataFrame, training: DataFrame) -> DataFrame:
     """Per row of ``documents``: token counts, and log10 probability under word counts and under the model."""
     counts = saved(count_words(training), "word-counts")
     words = vocabulary(counts)
-    weights = fit_network(training, words)
+    weights, _ = fit_network(training, words)
     shared = documents.sparkSession.sparkContext.broadcast((vars(words), weights))
     unseen = float(np.log10(0.5))
 

@@ -222,6 +222,14 @@ def test_likelihoods_beat_word_counts(spark, data_root, documents, empty):
     assert all(r.n_known == 0 for r in language_model.score_documents(documents, empty).collect())
 
 
+def test_network_learns_from_all_texts(spark):
+    from pyspark.sql import functions as F
+    docs = spark.range(0, 1700, 1, 8).select(F.col("id").alias("doc_id"), F.expr("repeat('one two ', 500)").alias("text"))
+    words = language_model.vocabulary(language_model.count_words(docs))
+    assert words.total == 1700 * 1001
+    assert language_model.fit_network(docs, words)[1] == words.total
+
+
 def test_components(spark):
     edges = [(i, i + 1) for i in range(40)] + [(100, 101), (101, 100), (7, 7)]
     got = by_id(components.connected_components(spark.createDataFrame(edges, "a bigint, b bigint")))
