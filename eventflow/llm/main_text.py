@@ -2,10 +2,14 @@
 
 A page is cut into blocks at block-level tags.  The first pass decides clear
 cases: blocks inside menus, footers, forms, adverts, comments and the like are
-out, as are blocks made of links; blocks of an article are in; elsewhere, long
-blocks are judged by how many of their words are stop words.  In the second
-pass, the short blocks still open take the label of the nearest decided
-neighbour, and stay out between unlike ones at equal distance unless they are headings.
+out, as are blocks made of links; long blocks are judged by how many of their
+words are stop words.  In the second pass, the short blocks still open take the
+label of the nearest decided neighbour, and stay out between unlike ones at equal
+distance unless they are headings.
+
+Standing in ``<article>`` or ``<main>`` speaks for a block: there, long blocks with
+few stop words (code, other languages) stay open, and open blocks are out only between
+blocks that are.  An article much smaller than the running text elsewhere is a mere card.
 
 Null and empty pages, and pages without main text, give an empty string.
 """
@@ -24,6 +28,7 @@ from eventflow.sources.tables import read_table
 MAX_LINK_SHARE = 0.5
 MIN_STOP_SHARE = 0.15
 MIN_JUDGED_WORDS = 12
+MAX_CARD_SHARE = 0.2
 
 # Frequent small words of English, German, French and Spanish.
 STOP_WORDS = frozenset((
@@ -137,36 +142,46 @@ class BlockParser(HTMLParser):
                 self._now.linked += len(data.split())
 
 
+def _links(b: Block) -> bool:
+    return b.linked > MAX_LINK_SHARE * b.words and (b.words > 2 or not b.main)
+
+
+def _nearest(labels: list[bool | None], edge: bool) -> list[tuple[int, bool]]:
+    """Distance and label of the last decided block up to each block, or ``edge``."""
+    found, near = [], (len(labels) + 1, edge)
+    for label in labels:
+        near = (0, label) if label is not None else (near[0] + 1, near[1])
+        found.append(near)
+    return found
+
+
 def decide(blocks: list[Block]) -> list[bool]:
     """Which blocks belong to the main text."""
-    article = any(b.main and not b.chrome for b in blocks)
     first: list[bool | None] = []
     for b in blocks:
-        if b.chrome or (article and not b.main):
-            first.append(False)
-        elif b.linked > MAX_LINK_SHARE * b.words and (b.words > 2 or not b.main):
+        if b.chrome or _links(b):
             first.append(False)
-        elif article:
-            first.append(True)
         elif b.words < MIN_JUDGED_WORDS:
             first.append(None)
         else:
             stops = sum(w.strip(".,;:!?\"'()").lower() in STOP_WORDS for w in b.text.split())
-            first.append(stops >= MIN_STOP_SHARE * b.words)
-    before, after, near = [], [], (len(blocks) + 1, False)
-    for label in first:
-        near = (0, label) if label is not None else (near[0] + 1, near[1])
-        before.append(near)
-    near = (len(blocks) + 1, False)
-    for label in reversed(first):
-        near = (0, label) if label is not None else (near[0] + 1, near[1])
-        after.append(near)
-    chosen = []
-    for b, x, y in zip(blocks, before, reversed(after)):
-        if b.heading and y[0]:
-            chosen.append(y[1])  # a heading belongs to what follows it
-        else:
-            chosen.append(x[1] if x[0] < y[0] else y[1] if y[0] < x[0] else x[1] and y[1])
+            first.append(True if stops >= MIN_STOP_SHARE * b.words else None if b.main else False)
+    elsewhere = sum(b.words for b, label in zip(blocks, first) if label and not b.main)
+    article = sum(b.words for b, label in zip(blocks, first) if b.main and label is not False)
+    chosen = [False] * len(blocks)
+    for main in (False, True):
+        # What stands outside an article says nothing about the blocks in it, nor do adverts and the like within.
+        own = [i for i, b in enumerate(blocks) if b.main == main and not (main and b.chrome)]
+        labels = [first[i] for i in own]
+        edge = main and article >= MAX_CARD_SHARE * elsewhere
+        after = _nearest(labels[::-1], edge)[::-1]
+        for i, x, y in zip(own, _nearest(labels, edge), after):
+            if main:
+                chosen[i] = x[1] or y[1]  # both are its own label if it is decided
+            elif blocks[i].heading and y[0]:
+                chosen[i] = y[1]  # a heading belongs to what follows it
+            else:
+                chosen[i] = x[1] if x[0] < y[0] else y[1] if y[0] < x[0] else x[1] and y[1]
     return chosen
 
 

@@ -184,6 +184,15 @@ def test_main_text():
     assert main_text.main_text("") == main_text.main_text("<p") == ""
 
 
+def test_main_text_outside_a_small_article():
+    body = "This is the text that the page has in the middle of it, and it goes on for some time with what it is about. " * 3
+    page = f"<h1>Title</h1><div>{body}</div><div>Short end.</div><div>{body}</div><article><h3>Other story</h3><p>Read it now</p></article>"
+    assert main_text.main_text(page) == f"Title {body}Short end. {body}".strip()
+    code = "<pre>x = 1; y = 2; z = 3; print(x, y, z); f(x); g(y); h(z); k()</pre>"
+    inside = main_text.main_text(f"<article><h1>Title</h1><p>{body}</p>{code}<p>End.</p></article><p>Share</p>")
+    assert inside.startswith("Title This") and "k()" in inside and inside.endswith("End.")
+
+
 def test_fixity_audit_finds_all_damage(spark):
     sound = [("a", i * 5000, f"record {i}".encode()) for i in range(400)] + [("b", 0, b"x"), (None, 0, None)]
     other = [r for r in sound if r[1] != 5000 * 7] + [("b", 9, b"new")]
