@@ -11,12 +11,16 @@ Standing in ``<article>`` or ``<main>`` speaks for a block: there, long blocks w
 few stop words (code, other languages) stay open, and open blocks are out only between
 blocks that are.  An article much smaller than the running text elsewhere is a mere card.
 
+Class names and ids such as ``sidebar`` mark an element as no part of the main text,
+unless it is itself an article or holds most of the page's running text.
+
 Null and empty pages, and pages without main text, give an empty string.
 """
 
 from __future__ import annotations
 
 import re
+from collections import Counter
 from dataclasses import dataclass, field
 from html.parser import HTMLParser
 
@@ -29,6 +33,9 @@ MAX_LINK_SHARE = 0.5
 MIN_STOP_SHARE = 0.15
 MIN_JUDGED_WORDS = 12
 MAX_CARD_SHARE = 0.2
+# An element with more of the running text than this is a frame around the main text, whatever its name.
+# Readers' comments may well be longer than the article.
+MAX_NAMED_SHARE, MAX_COMMENTS_SHARE = 0.5, 0.9
 
 # Frequent small words of English, German, French and Spanish.
 STOP_WORDS = frozenset((
@@ -54,6 +61,7 @@ _CHROME_NAMES = frozenset(
     "cookies disqus footer gdpr login masthead menu modal nav navbar navigation newsletter notice notification "
     "pagination popup promo promoted promotion related replies respond share sharing sidebar signup social sponsor "
     "sponsored subscribe tags teaser toolbar widget".split())
+_COMMENT_NAMES = frozenset("comment comments disqus replies respond".split())
 _MAIN_NAMES = frozenset("articlebody storybody".split())
 _NAME_PART = re.compile(r"[a-z0-9]+")
 
@@ -66,6 +74,7 @@ class Block:
     chrome: bool
     main: bool
     heading: bool
+    named: tuple[tuple[int, float], ...] = ()  # elements around it whose names mark them, each with the share it may hold
 
 
 @dataclass
@@ -74,6 +83,7 @@ class _Open:
     hidden: bool
     chrome: bool
     main: bool
+    named: tuple[tuple[int, float], ...] = ()
 
 
 @dataclass
@@ -91,12 +101,14 @@ class BlockParser(HTMLParser):
         self._open = [_Open("", False, False, False)]
         self._now = _Gathered()
         self._in_link = self._in_heading = False
+        self._n_named = 0
 
     def end_block(self) -> None:
         words = "".join(self._now.parts).split()
         if words:
             place = self._open[-1]
-            self.blocks.append(Block(" ".join(words), len(words), self._now.linked, place.chrome, place.main, self._in_heading))
+            self.blocks.append(Block(" ".join(words), len(words), self._now.linked, place.chrome, place.main,
+                                     self._in_heading, place.named))
         self._now = _Gathered()
 
     def handle_starttag(self, tag: str, attrs: list) -> None:
@@ -113,12 +125,16 @@ class BlockParser(HTMLParser):
         if tag == "body":
             own = self._open[0]
         names = set(_NAME_PART.findall(f"{given.get('class', '')} {given.get('id', '')}".lower()))
-        main = own.main or tag in ("article", "main") or given.get("role") in ("main", "article") or bool(names & _MAIN_NAMES)
-        chrome = (own.chrome or tag in _CHROME or (tag == "header" and not own.main)
-                  or given.get("role") in _CHROME_ROLES or (tag not in ("body", "html") and bool(names & _CHROME_NAMES)))
+        article = tag in ("article", "main") or given.get("role") in ("main", "article") or bool(names & _MAIN_NAMES)
+        main = own.main or article
+        chrome = own.chrome or tag in _CHROME or (tag == "header" and not own.main) or given.get("role") in _CHROME_ROLES
+        named = own.named
+        if names & _CHROME_NAMES and not article and tag not in ("body", "html"):
+            self._n_named += 1
+            named += ((self._n_named, MAX_NAMED_SHARE if names & _CHROME_NAMES - _COMMENT_NAMES else MAX_COMMENTS_SHARE),)
         hidden = (own.hidden or tag in _HIDDEN or "hidden" in given or given.get("aria-hidden") == "true"
                   or "display:none" in given.get("style", "").replace(" ", "").lower())
-        self._open.append(_Open(tag, hidden, chrome, main))
+        self._open.append(_Open(tag, hidden, chrome, main, named))
 
     def handle_startendtag(self, tag: str, attrs: list) -> None:
         if tag in BLOCK_TAGS:
@@ -146,6 +162,24 @@ def _links(b: Block) -> bool:
     return b.linked > MAX_LINK_SHARE * b.words and (b.words > 2 or not b.main)
 
 
+def _apply_names(blocks: list[Block]) -> None:
+    """Mark the blocks in elements with telling names, except those that hold most of the article or running text."""
+    text = [b for b in blocks if not b.chrome and not _links(b)]
+    articles = [b for b in text if b.main]
+    running = [b for b in text if b.words >= MIN_JUDGED_WORDS]
+    words = lambda some: sum(b.words for b in some)
+    if articles and words(articles) >= MAX_CARD_SHARE * words(b for b in running if not b.main):
+        text = articles
+    else:
+        text = running or text
+    total, held = words(text), Counter()
+    for b in text:
+        for element, _ in b.named:
+            held[element] += b.words
+    for b in blocks:
+        b.chrome = b.chrome or any(held[element] <= share * total for element, share in b.named)
+
+
 def _nearest(labels: list[bool | None], edge: bool) -> list[tuple[int, bool]]:
     """Distance and label of the last decided block up to each block, or ``edge``."""
     found, near = [], (len(labels) + 1, edge)
@@ -157,6 +191,7 @@ def _nearest(labels: list[bool | None], edge: bool) -> list[tuple[int, bool]]:
 
 def decide(blocks: list[Block]) -> list[bool]:
     """Which blocks belong to the main text."""
+    _apply_names(blocks)
     first: list[bool | None] = []
     for b in blocks:
         if b.chrome or _links(b):

@@ -193,6 +193,14 @@ def test_main_text_outside_a_small_article():
     assert inside.startswith("Title This") and "k()" in inside and inside.endswith("End.")
 
 
+def test_main_text_in_elements_with_telling_names():
+    body = ("This is the text that the page has in the middle of it, and it goes on for some time with what it is about. " * 3).strip()
+    side = "<div class=sidebar>These are the other things that you can read on this site if you have the time.</div>"
+    for page in (f"<div class='with-sidebar'><div>{body}</div>{side}</div>", f"<article class='post category-social'><p>{body}</p></article>{side}",
+                 f"<div id=social-page><article><p>{body}</p></article></div><div class=comments><p>{body} {body}</p></div>"):
+        assert main_text.main_text(page) == body
+
+
 def test_fixity_audit_finds_all_damage(spark):
     sound = [("a", i * 5000, f"record {i}".encode()) for i in range(400)] + [("b", 0, b"x"), (None, 0, None)]
     other = [r for r in sound if r[1] != 5000 * 7] + [("b", 9, b"new")]
