@@ -85,7 +85,8 @@ def _features(documents: DataFrame, shingle_words: int, min_percent: int) -> Dat
         sets = shingle_sets(texts, shingle_words)
         bands = []
         for s in sets:
-            if 100 * (len(s) - 1) < min_percent * len(s):
+            # The nearest other set has one shingle more.
+            if 100 * len(s) < min_percent * (len(s) + 1):
                 bands.append(None)
             else:
                 rows = signature(s, lenders).reshape(BANDS, ROWS)

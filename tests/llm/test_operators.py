@@ -97,6 +97,13 @@ def test_near_duplicates(documents, empty, words, percent):
     assert near_duplicates.drop_near_duplicates(documents, words, percent).columns == documents.columns
 
 
+@pytest.mark.parametrize("n,words,percent", [(8, 3, 85), (8, 5, 80)])
+def test_short_texts_with_one_word_more_are_linked(spark, n, words, percent):
+    rows = [(2 * i + more, " ".join(f"w{i}x{j}" for j in range(n + more)), "en", "s", 1) for i in range(20) for more in (0, 1)]
+    got = by_id(near_duplicates.near_duplicate_groups(spark.createDataFrame(rows, SCHEMA), words, percent))
+    assert all(got[i][1] == i - i % 2 for i in got)
+
+
 def test_repeated_passages(documents, empty):
     words = [WORD.findall(t or "") for t in TEXTS]
     count = collections.Counter(tuple(w[j:j + 35]) for w in words for j in range(len(w) - 34))
