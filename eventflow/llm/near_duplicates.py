@@ -5,7 +5,7 @@
    signature, and empty bins borrow from occupied ones chosen by a fixed
    sequence (optimal densification).
 2. Texts with equal sets form a class; only its smallest id goes on.
-3. ``ROWS`` bins make a band, and texts that agree in a band share a bucket.  The
+3. Some bins make a band, and texts that agree in a band share a bucket.  The
    hub of a bucket is the member that shares most buckets with others.  Each
    text is compared with the best hub it meets, then with those of its buckets that
    still hold texts of other groups.  What is then left in such buckets is searched
@@ -14,8 +14,9 @@
 
 Texts are compared after A-Z are lower-cased.  Fewer words than a shingle form one
 shingle; null or blank texts have none and are linked with nothing.  Rows that
-share an id are one document; a null id is never linked.  Two texts just at the
-threshold share no bucket, and so may be missed, about once in 10,000 pairs.
+share an id are one document; a null id is never linked.  Bands are
+as long as they can be while two texts just at the threshold share no bucket, and
+so may be missed, in fewer than one of 10,000 pairs.
 """
 
 from __future__ import annotations
@@ -30,8 +31,8 @@ from eventflow.llm.storage import saved
 from eventflow.llm.tokens import Texts, map_texts, mix, sequence_hashes
 from eventflow.sources.tables import read_table
 
-BINS, ROWS = 256, 8
-BANDS = BINS // ROWS
+BINS = 256
+MAX_MISSED = 1e-4
 SHINGLE_WORDS = 5
 MIN_PERCENT = 80
 _BIN_SHIFT = np.uint64(64 - BINS.bit_length() + 1)
@@ -51,6 +52,12 @@ def shingle_sets(texts: Texts, size: int) -> list[np.ndarray]:
     return sets
 
 
+def band_rows(min_percent: int) -> int:
+    """The most bins per band with which pairs at the threshold are missed less often than ``MAX_MISSED``."""
+    missed = lambda rows: (1 - (min_percent / 100) ** rows) ** (BINS // rows)
+    return max((rows for rows in range(1, BINS + 1) if missed(rows) < MAX_MISSED), default=1)
+
+
 def _lenders() -> np.ndarray:
     """For each bin, the bins it tries to borrow from, in order."""
     return np.random.default_rng(29).integers(0, BINS, (_TRIES, BINS))
@@ -77,8 +84,10 @@ def signature(hashes: np.ndarray, lenders: np.ndarray) -> np.ndarray:
 
 def _features(documents: DataFrame, shingle_words: int, min_percent: int) -> DataFrame:
     """Set size, fingerprint and band keys of each text (no bands where only equal sets can be linked)."""
-    multipliers = np.random.default_rng(31).integers(1, 2**63, ROWS, dtype=np.uint64) | np.uint64(1)
-    salts = mix(np.arange(BANDS, dtype=np.uint64) + np.uint64(97))
+    n_rows = band_rows(min_percent)
+    n_bands = BINS // n_rows
+    multipliers = np.random.default_rng(31).integers(1, 2**63, n_rows, dtype=np.uint64) | np.uint64(1)
+    salts = mix(np.arange(n_bands, dtype=np.uint64) + np.uint64(97))
 
     def work(texts: Texts) -> dict:
         lenders = _lenders()
@@ -89,7 +98,7 @@ def _features(documents: DataFrame, shingle_words: int, min_percent: int) -> Dat
             if 100 * len(s) < min_percent * (len(s) + 1):
                 bands.append(None)
             else:
-                rows = signature(s, lenders).reshape(BANDS, ROWS)
+                rows = signature(s, lenders)[:n_bands * n_rows].reshape(n_bands, n_rows)
                 bands.append(mix((mix(rows) * multipliers).sum(axis=1) ^ salts).view(np.int64))
         other = np.uint64(0x9FB21C651E98DF25)
         return {

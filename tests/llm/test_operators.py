@@ -104,6 +104,13 @@ def test_short_texts_with_one_word_more_are_linked(spark, n, words, percent):
     assert all(got[i][1] == i - i % 2 for i in got)
 
 
+def test_pairs_at_the_threshold_are_linked(spark):
+    # Sets of 8 and 10 shingles, of which 8 are shared.
+    rows = [(2 * i + more, " ".join(f"w{i}x{j}" for j in range(12 + 2 * more)), "en", "s", 1) for i in range(4000) for more in (0, 1)]
+    groups = near_duplicates.near_duplicate_groups(spark.createDataFrame(rows, SCHEMA))
+    assert groups.where("component_id != doc_id - doc_id % 2").count() == 0
+
+
 def test_repeated_passages(documents, empty):
     words = [WORD.findall(t or "") for t in TEXTS]
     count = collections.Counter(tuple(w[j:j + 35]) for w in words for j in range(len(w) - 34))
