@@ -29,20 +29,21 @@ MAX_LEARNED_DOCUMENTS = 20_000
 MIN_PROBABILITY = 0.9
 
 _CLUE = re.compile(r"[0-9@]")
-_REST = re.compile(r"[^\x20\x09-\x0D]*")
-_SPACE = frozenset(" \t\n\v\f\r")
+# Values in compact JSON, CSV and URLs have no spaces between them.
+_BREAKS = " \t\n\v\f\r\"'`,;=&{}"
+_REST = re.compile(f"[^{_BREAKS}]*")
 _EDGE = re.compile(r"[^\w+@]*")
 _SECRET_NAME = re.compile(r"(?:token|secret|passw(?:or)?d|api[_-]?key|credential)s?[\"']?\s*[=:]\s*[\"']?$", re.IGNORECASE)
 _SWITCH = re.compile(r"[0-9][A-Za-z]|[A-Za-z][0-9]")
 
 
 def clue_tokens(text: str) -> list[tuple[int, int]]:
-    """Spans of the words that hold a digit or @, without quotes and punctuation around them."""
+    """Spans of the words and values that hold a digit or @, without punctuation around them."""
     spans, over = [], 0
     clue = _CLUE.search(text)
     while clue:
         start = clue.start()
-        while start > over and text[start - 1] not in _SPACE:
+        while start > over and text[start - 1] not in _BREAKS:
             start -= 1
         over = _REST.match(text, clue.start()).end()
         word = text[start:over]

@@ -187,6 +187,16 @@ def test_personal_data(spark, documents, empty):
     assert personal_data.mask_personal_data(empty).count() == 0
 
 
+def test_secrets_in_records_without_spaces(spark):
+    # Made-up addresses and secrets.
+    secrets = [f"{i:08x}ab{i * 7919:08x}cd{i * 104729:010x}e" for i in range(60)]
+    forms = ('{{"email":"a{0}@b.org","token":"{1}","n":{0}}}', "https://b.org/p?mail=a{0}@b.org&token={1}&page={0}", "token={1}\na{0}@b.org,{1},{0}")
+    rows = [(i, forms[i % 3].format(i, s), "en", "s", 1) for i, s in enumerate(secrets)]
+    masked = {r.doc_id: r.text for r in personal_data.mask_personal_data(spark.createDataFrame(rows, SCHEMA)).collect()}
+    assert not [m for i, m in masked.items() if secrets[i] in m]
+    assert masked[0] == '{"email":"<EMAIL>","token":"<SECRET>","n":0}'
+
+
 def test_main_text():
     page = ("<html><head><title>T</title></head><body><nav><a href=/>Home</a></nav><div class='cookie-banner'>We use cookies on this site.</div>"
             "<article><header><h1>A &amp; B</h1></header><p>First <b>part</b>icle&nbsp;of text<p>Second<br>line<script>x='</p>'</script></p>"
