@@ -528,10 +528,18 @@ def _connect(spark: SparkSession, data_dir: str, ttl_ms: int | None, folder: str
     timeout = "NoTimeout"
     if ttl_ms is not None:
         rows = rows.withColumn("arrival_ts", F.timestamp_millis("arrival_ms")).withWatermark("arrival_ts", TUPLE_DELAY)
-        timeout = "EventTimeTimeout"
+        # With an event-time timeout, Spark would drop the tuples that are older than the watermark.
+        timeout = "ProcessingTimeTimeout"
     s = _stateful(rows, ["key"], stateful.latest_right(ttl_ms), stateful.LATEST_OUTPUT, stateful.LATEST_STATE,
                   timeout)
-    return _run_stateful(spark, s, "stream-connect", folder)
+    # Such timers ask for batches without data for ever, and a run over the available input would not end.
+    idle = "spark.sql.streaming.noDataMicroBatches.enabled"
+    before = spark.conf.get(idle)
+    spark.conf.set(idle, "false")
+    try:
+        return _run_stateful(spark, s, "stream-connect", folder)
+    finally:
+        spark.conf.set(idle, before)
 
 
 def stream_connect_latest(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
@@ -541,7 +549,10 @@ def stream_connect_latest(spark: SparkSession, data_dir: str, folder: str | None
 
 def stream_connect_latest_ttl(spark: SparkSession, data_dir: str, ttl_ms: int = 60_000,
                               folder: str | None = None) -> DataFrame:
-    """As stream_connect_latest, with an event-time timer clearing a key's right tuple after ``ttl_ms``."""
+    """As stream_connect_latest, but a right tuple expires ``ttl_ms`` after it arrived.
+
+    Late tuples are kept, however old they are.
+    """
     return _connect(spark, data_dir, ttl_ms, folder)
 
 

@@ -160,12 +160,17 @@ def latest_right(ttl_ms: int | None = None):
     """Right rows update the key's stored row; each left row reads the stored row.
 
     With ``ttl_ms`` a stored row older than the ttl (by arrival time) is treated
-    as cleared, and an event-time timer removes it from state.
+    as cleared.  A timer looks from time to time whether the watermark has passed
+    its end, and only then removes it from state.
     """
 
     def process(key, chunks, state):
         if state.hasTimedOut:
-            state.remove()
+            if state.getCurrentWatermarkMs() >= state.get[0] + int(ttl_ms):
+                state.remove()
+            else:
+                state.setTimeoutDuration(int(ttl_ms))
+            return
         rows = _rows(chunks, ARRIVAL)
         if rows.empty:
             return
@@ -188,8 +193,8 @@ def latest_right(ttl_ms: int | None = None):
         if is_right.any():
             last = int(np.flatnonzero(is_right)[-1])
             state.update((int(arrival[last]), int(rs[last]), rv[last]))
-            if ttl_ms is not None:
-                state.setTimeoutTimestamp(int(arrival[last]) + int(ttl_ms))
+        if ttl_ms is not None and state.exists:
+            state.setTimeoutDuration(int(ttl_ms))
         left = np.flatnonzero(~is_right)
         if len(left) == 0:
             return

@@ -59,6 +59,20 @@ def test_tail_returns_what_lands_after_the_first_start(spark, log_dir, tmp_path)
     assert sorted(r.offset for r in jobs.topic_tail_from_latest(spark, log_dir, folder=folder).collect()) == [5, 6]
 
 
+def test_no_connected_tuple_is_lost_for_its_age(spark, tmp_path):
+    # Made-up tuples: each in a file of its own, the fourth hours behind the third.
+    rows = [(0, "right", "a", 5, 1_000), (1, "left", "a", 1, 2_000), (2, "left", "a", 2, 20_000_000), (3, "left", "a", 3, 3_000)]
+    for row in rows:
+        spark.createDataFrame([row], "seq long, source string, key string, value int, arrival_ms long") \
+            .withColumn("event_ms", F.col("arrival_ms")).coalesce(1).write.mode("append").parquet(str(tmp_path / "keyed_tuples.parquet"))
+    spark.conf.set(MAX_FILES_CONF, "1")
+    try:
+        got = {r.seq: r.right_value for r in jobs.stream_connect_latest_ttl(spark, str(tmp_path)).collect()}
+    finally:
+        spark.conf.unset(MAX_FILES_CONF)
+    assert got == {1: 5, 2: None, 3: 5}
+
+
 def test_an_empty_log_gives_empty_tables(spark, tmp_path):
     spark.createDataFrame([], tables.RECORD_SCHEMA).write.parquet(str(tmp_path / "broker_records.parquet"))
     for job in (lateness.lateness_final, log_ops.archive_merge, jobs.stream_topic_archive, jobs.stream_user_window_counts,
