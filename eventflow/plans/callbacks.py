@@ -16,7 +16,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventflow.operators import callbacks as cb, records as rec
-from eventflow.operators.joins import DEFAULT_BROADCAST_ROWS, fits_broadcast
 from eventflow.plans import lateness as late_job
 from eventflow.sources import custom_source, tables
 
@@ -121,23 +120,28 @@ ENRICHED_SCHEMA = "seq bigint, key string, value int, attr_id bigint, attr_value
 
 
 class AttributeLookup:
-    """A per-task resource: the key dimension loaded into memory, standing in for a connection."""
+    """A per-task resource: reads the attributes of given keys from the dimension, standing in for a connection."""
 
     def __init__(self, path: str):
-        import pyarrow.parquet as pq
-        table = pq.read_table(path, columns=["key", "attr_id", "attr_value"]).to_pandas()
-        table = table[table["key"].notna()]
-        self.by_key = {k: g[["attr_id", "attr_value"]] for k, g in table.groupby("key", sort=False)}
+        import pyarrow.dataset as ds
+        self.table = ds.dataset(path, format="parquet")
+
+    def attributes(self, keys: list[str]) -> dict[str, pd.DataFrame]:
+        import pyarrow.dataset as ds
+        found = self.table.to_table(columns=["key", "attr_id", "attr_value"], filter=ds.field("key").isin(keys)).to_pandas()
+        return {k: g[["attr_id", "attr_value"]] for k, g in found.groupby("key", sort=False)}
 
     def close(self) -> None:
-        self.by_key = {}
+        self.table = None
 
 
 def expand_with_attributes(lookup: AttributeLookup, rows: pd.DataFrame) -> pd.DataFrame:
     """Each fact row becomes one row per dimension row of its key (none if the key has none)."""
     parts = []
-    for key, group in rows[rows["key"].notna()].groupby("key", sort=False):
-        attrs = lookup.by_key.get(key)
+    rows = rows[rows["key"].notna()]
+    by_key = lookup.attributes(rows["key"].unique().tolist()) if len(rows) else {}
+    for key, group in rows.groupby("key", sort=False):
+        attrs = by_key.get(key)
         if attrs is not None:
             parts.append(group[["seq", "key", "value"]].merge(attrs, how="cross"))
     if not parts:
@@ -148,16 +152,14 @@ def expand_with_attributes(lookup: AttributeLookup, rows: pd.DataFrame) -> pd.Da
     return out
 
 
-def custom_flat_map_resource(spark: SparkSession, data_dir: str,
-                             max_dimension_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
+def custom_flat_map_resource(spark: SparkSession, data_dir: str) -> DataFrame:
     """Left tuples expanded by a per-partition dimension lookup opened and closed around each task.
 
-    The dimension must fit in a task's memory; its row count is checked first.
+    Tuples are partitioned by key, and each batch reads only the attributes of
+    its own keys, so the dimension may be of any size.
     """
     path = tables.table_path(data_dir, tables.KEY_ATTRIBUTES)
-    if not fits_broadcast(tables.key_attributes(spark, data_dir), max_dimension_rows):
-        raise ValueError(f"dimension has more than {max_dimension_rows} rows; use a join instead")
-    facts = tables.keyed_tuples(spark, data_dir, "left").select("seq", "key", "value")
+    facts = tables.keyed_tuples(spark, data_dir, "left").select("seq", "key", "value").repartition("key")
     return cb.flat_map_with_resource(facts, lambda: AttributeLookup(path), expand_with_attributes,
                                      lambda lookup: lookup.close(), ENRICHED_SCHEMA)
 

@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from eventflow.plans import behavior, callbacks, lateness, tuples
-from eventflow.sources import custom_source
+from eventflow.sources import custom_source, tables
 from tests.conftest import rows_of
 
 
@@ -34,6 +34,12 @@ def test_flat_map_resource_equals_dimension_join(spark, data_dir):
     assert rows_of(got) == rows_of(tuples.dimension_join(spark, data_dir))
 
 
+def test_lookup_reads_only_the_attributes_of_its_keys(spark, data_dir):
+    path = tables.table_path(data_dir, tables.KEY_ATTRIBUTES)
+    key = spark.read.parquet(path).where("key is not null").first().key
+    assert list(callbacks.AttributeLookup(path).attributes([key])) == [key]
+
+
 def test_accumulator_equals_builtin_count(spark, small_dir):
     data_dir = small_dir
     got = callbacks.custom_aggregate_function(spark, data_dir)
