@@ -27,7 +27,7 @@ from eventflow.sources.tables import read_table
 WINDOW = 10
 # A larger benchmark is searched for in several blocks of about this size, one after the other.
 BLOCK_CHARS = 20_000_000
-SHARD_BYTES = 8_000_000
+SHARD_BYTES = 2_000_000
 
 
 class Phrases:
