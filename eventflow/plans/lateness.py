@@ -24,6 +24,8 @@ ARRIVAL = ["record_ms", "partition", "offset"]
 WINDOW_MS = 4000
 DELAY_MS = 3000
 LATENESS_MS = 5000
+# A partition without an event for this long no longer holds the watermark back.
+IDLE_MS = 20_000
 
 
 def classified_events(spark: SparkSession, data_dir: str, size_ms: int = WINDOW_MS, delay_ms: int = DELAY_MS,
@@ -40,6 +42,16 @@ def classified_events(spark: SparkSession, data_dir: str, size_ms: int = WINDOW_
     return lt.classify(events, ARRIVAL, "ts", even_blocks(events, "record_ms", rows_per_block), size_ms, delay_ms, lateness_ms)
 
 
+def classified_by_slowest_partition(spark: SparkSession, data_dir: str,
+                                    rows_per_block: int = DEFAULT_ROWS_PER_BLOCK) -> DataFrame:
+    """As :func:`classified_events`, with a watermark that waits for the slowest active partition."""
+    events = materialize(spark, rec.valid_events(tables.broker_records(spark, data_dir), require_ts=True,
+                                                 topic=LIVE_TOPIC), "live-events")
+    block = even_blocks(events, "record_ms", rows_per_block)
+    paced = lt.slowest_source(events, "partition", ARRIVAL, "ts", block, IDLE_MS, "slowest_ts")
+    return lt.classify(paced, ARRIVAL, "ts", block, WINDOW_MS, DELAY_MS, LATENESS_MS, progress_col="slowest_ts")
+
+
 def lateness_status(spark: SparkSession, data_dir: str, rows_per_block: int = DEFAULT_ROWS_PER_BLOCK) -> DataFrame:
     """Every live-topic event with its window, the watermark it met and on_time / late / too_late."""
     c = classified_events(spark, data_dir, rows_per_block=rows_per_block)
@@ -119,9 +131,12 @@ def late_data_windows(spark: SparkSession, data_dir: str, rows_per_block: int =
     written for batch 0 with partition overwrite, so running the job again
     after a stop replaces its earlier output instead of adding to it.
     """
-    out = output_dir or run_folder(spark, "late-data")
     classified = materialize(spark, classified_events(spark, data_dir, rows_per_block=rows_per_block),
                              "classified")
+    return _write_outputs(spark, data_dir, classified, output_dir or run_folder(spark, "late-data"))
+
+
+def _write_outputs(spark: SparkSession, data_dir: str, classified: DataFrame, out: str) -> DataFrame:
     records = tables.broker_records(spark, data_dir).where(F.col("topic") == F.lit(LIVE_TOPIC))
     decoded = rec.decode_records(records, keep_value=True)
     quarantined = decoded.where(F.col("reason").isNotNull() | F.col("ts").isNull()) \
@@ -151,6 +166,45 @@ SELECT user_id, ws, we, CAST(n_on > 0 AS INTEGER) + k - 1, 'late', n_on + k, wm
 """
 
 
+def late_data_windows_by_partition_watermark(spark: SparkSession, data_dir: str,
+                                             rows_per_block: int = DEFAULT_ROWS_PER_BLOCK,
+                                             output_dir: str | None = None) -> DataFrame:
+    """The late-data job with one watermark per topic partition, of which the smallest counts.
+
+    A partition that lags behind the others does not lose its events as late:
+    the watermark waits for it.  A partition silent for over 20 s is not waited
+    for.  On a topic with one partition this equals :func:`late_data_windows`; the
+    outputs below ``output_dir`` are the same too.
+    """
+    classified = materialize(spark, classified_by_slowest_partition(spark, data_dir, rows_per_block), "classified")
+    return _write_outputs(spark, data_dir, classified, output_dir or run_folder(spark, "late-data-partitions"))
+
+
+_BY_PARTITION_SQL = f"""
+WITH e AS (SELECT * FROM ({VALID_EVENTS_SQL}) WHERE topic = 'app.behavior.v2' AND ts IS NOT NULL),
+seen AS (
+  SELECT e.record_ms, e."partition", e."offset",
+    max(e.record_ms) FILTER (WHERE e."partition" = p.source) OVER arrived AS last_ms,
+    max(e.ts) FILTER (WHERE e."partition" = p.source) OVER arrived AS reached
+  FROM e CROSS JOIN (SELECT DISTINCT "partition" AS source FROM e) p
+  WINDOW arrived AS (PARTITION BY p.source ORDER BY e.record_ms, e."partition", e."offset")),
+slowest AS (
+  SELECT record_ms, "partition", "offset", min(reached) AS slowest_ts
+  FROM seen WHERE last_ms >= record_ms - {IDLE_MS} GROUP BY ALL),
+c AS (
+  SELECT e.*, ts - (ts % 4000 + 4000) % 4000 AS ws, ts - (ts % 4000 + 4000) % 4000 + 4000 AS we,
+    max(slowest_ts) OVER (ORDER BY record_ms, "partition", "offset"
+                          ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) - 3000 AS wm,
+    max(slowest_ts) OVER (ORDER BY record_ms, "partition", "offset") AS mx
+  FROM e JOIN slowest USING (record_ms, "partition", "offset")),
+s AS (
+  SELECT *, CASE WHEN wm IS NULL OR wm < we THEN 'on_time' WHEN wm < we + 5000 THEN 'late'
+                 ELSE 'too_late' END AS status
+  FROM c)
+"""
+LATE_DATA_WINDOWS_BY_PARTITION_WATERMARK_SQL = LATE_DATA_WINDOWS_SQL.replace(CLASSIFIED_SQL, _BY_PARTITION_SQL)
+
+
 def lateness_final(spark: SparkSession, data_dir: str, table_dir: str | None = None,
                    rows_per_block: int = DEFAULT_ROWS_PER_BLOCK) -> DataFrame:
     """The late-data job's upserted result: the latest firing per user and window.
