@@ -7,6 +7,8 @@ still partitioned and shuffled by Spark and handed to Python in Arrow batches:
   tumbling window, with key, window bounds and watermark as context.
 * :func:`cogroup_windows` - a function called once per key and window with the
   left and the right rows, either possibly empty.
+* :func:`reduce_windows` - a function of two rows folds each key and window in
+  order; only the result so far is held, never the window's rows.
 * :func:`aggregate_with` - an incremental aggregation with a mergeable
   accumulator: partial accumulators per input partition, one shuffle of the
   partials, then merge and finish per key.  A hot key costs one partial per
@@ -30,6 +32,7 @@ from dataclasses import dataclass
 from typing import Any
 
 import pandas as pd
+import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -159,6 +162,44 @@ def cogroup_windows(left: DataFrame, right: DataFrame, key: str, time_col: str,
     return _per_group(both, [key, "_ws"], run, schema)
 
 
+def reduce_windows(df: DataFrame, keys: list[str], time_col: str, size_ms: int, order_cols: list[str],
+                   value_cols: list[str], fn: Callable[[dict, dict], dict]) -> DataFrame:
+    """Fold the rows of each key and tumbling window in ``order_cols`` order with ``fn(so_far, next)``.
+
+    ``fn`` takes and returns a dict of ``value_cols``; it need not be associative.  A
+    lone row stays as it is.  Returns ``keys``, the window's bounds and ``value_cols``.
+    Spark shuffles and sorts (with spill); Python holds one Arrow batch and one row per window.
+    """
+    size, bounds = int(size_ms), ["window_start_ms", "window_end_ms"]
+    time = F.col(time_col)
+    start = (time - F.pmod(time, F.lit(size))).cast("bigint")
+    # Names of their own, as a key or the order may also be among the values.
+    staged = df.select(F.struct(*keys, start.alias(bounds[0]), (start + size).alias(bounds[1])).alias("_window"),
+                       F.struct(*order_cols).alias("_order"), F.struct(*value_cols).alias("_value"))
+    result = staged.select("_window", "_value")
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        window, so_far, schema = None, None, None
+        for batch in batches:
+            schema = batch.schema
+            done = []
+            for next_window, value in zip(batch.column("_window").to_pylist(), batch.column("_value").to_pylist()):
+                if next_window == window:
+                    so_far = fn(so_far, value)
+                    continue
+                if window is not None:
+                    done.append({"_window": window, "_value": so_far})
+                window, so_far = next_window, value
+            if done:
+                yield pa.RecordBatch.from_pylist(done, schema)
+        if window is not None:
+            yield pa.RecordBatch.from_pylist([{"_window": window, "_value": so_far}], schema)
+
+    folded = staged.repartition("_window").sortWithinPartitions("_window", "_order").select("_window", "_value") \
+        .mapInArrow(run, result.schema)
+    return folded.select("_window.*", "_value.*")
+
+
 class Accumulator:
     """A mergeable accumulator: ``create``, ``add`` (a batch of rows), ``merge`` and ``finish``.
 

@@ -8,6 +8,7 @@ executors in Arrow batches, after Spark has partitioned and shuffled the rows.
 from __future__ import annotations
 
 import sys
+from collections.abc import Callable
 
 import numpy as np
 import pandas as pd
@@ -17,6 +18,7 @@ from pyspark.sql import functions as F
 
 from eventflow.operators import callbacks as cb, records as rec
 from eventflow.plans import lateness as late_job
+from eventflow.plans.sql_fragments import VALID_EVENTS_SQL
 from eventflow.sources import custom_source, tables
 
 # Ship these functions to executors by value, so workers need not have the
@@ -75,6 +77,40 @@ def custom_cogroup_function(spark: SparkSession, data_dir: str, window_ms: int =
     return cb.cogroup_windows(left, right, "key", "arrival_ms", window_ms, pair_summary, PAIR_SUMMARY_SCHEMA)
 
 
+# --- reduce function -------------------------------------------------------------------
+
+EVENT_FIELDS = ["item_id", "category", "client_ip", "action", "ts"]
+
+
+def latest_known(so_far: dict, event: dict) -> dict:
+    """The next event, with what it does not say taken from the events before it."""
+    return {field: so_far[field] if value is None else value for field, value in event.items()}
+
+
+def custom_reduce_function(spark: SparkSession, data_dir: str,
+                           fn: Callable[[dict, dict], dict] = latest_known) -> DataFrame:
+    """The events of each user and 4 s window folded pairwise, in arrival order, into one event.
+
+    ``fn`` takes the event so far and the next one and returns one event.  By default each field
+    holds the window's last known value, which gives one complete event per user
+    and window where clients leave out fields that did not change.
+    """
+    events = rec.valid_events(tables.broker_records(spark, data_dir), require_ts=True)
+    return cb.reduce_windows(events, ["user_id"], "ts", late_job.WINDOW_MS, ["record_ms", *rec.RECORD_KEY],
+                             EVENT_FIELDS, fn)
+
+
+CUSTOM_REDUCE_FUNCTION_SQL = f"""
+SELECT user_id, ts - (ts % 4000 + 4000) % 4000 AS window_start_ms, ts - (ts % 4000 + 4000) % 4000 + 4000 AS window_end_ms,
+       last(item_id ORDER BY record_ms, topic, "partition", "offset") FILTER (WHERE item_id IS NOT NULL) AS item_id,
+       last(category ORDER BY record_ms, topic, "partition", "offset") FILTER (WHERE category IS NOT NULL) AS category,
+       last(client_ip ORDER BY record_ms, topic, "partition", "offset") FILTER (WHERE client_ip IS NOT NULL) AS client_ip,
+       last(action ORDER BY record_ms, topic, "partition", "offset") FILTER (WHERE action IS NOT NULL) AS action,
+       last(ts ORDER BY record_ms, topic, "partition", "offset") AS ts
+FROM ({VALID_EVENTS_SQL}) WHERE ts IS NOT NULL GROUP BY ALL
+"""
+
+
 # --- mergeable accumulator -----------------------------------------------------------
 
 class CountAndSpan(cb.Accumulator):

@@ -9,6 +9,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
+from eventflow.operators import callbacks as cb
 from eventflow.plans import behavior, callbacks, lateness, tuples
 from eventflow.sources import custom_source, tables
 from tests.conftest import rows_of
@@ -47,6 +48,15 @@ def test_accumulator_equals_builtin_count(spark, small_dir):
         rows_of(behavior.user_window_counts(spark, data_dir))
 
 
+def test_reduce_function_may_depend_on_the_order(spark):
+    """Made-up rows: one window longer than an Arrow batch, one of a missing user, one lone row."""
+    rows = [(1, i % 4000, i, str(i % 10)) for i in range(12_000)] + [(None, 5, 0, "a"), (None, 6, 1, "b"), (2, 4001, 7, "x")]
+    df = spark.createDataFrame(rows, "user int, ts long, seq long, word string").repartition(5)
+    joined = cb.reduce_windows(df, ["user"], "ts", 4000, ["seq"], ["word"], lambda a, b: {"word": a["word"] + b["word"]})
+    assert {(r["user"], r["window_start_ms"]): r["word"] for r in joined.collect()} == {
+        (1, 0): "0123456789" * 1200, (None, 0): "ab", (2, 4000): "x"}
+
+
 def test_cogroup_function_sees_both_sides(spark, small_dir):
     data_dir = small_dir
     got = callbacks.custom_cogroup_function(spark, data_dir)

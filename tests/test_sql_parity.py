@@ -6,10 +6,10 @@ import os
 
 import pytest
 
-from eventflow.plans import behavior, lateness, log_ops, text, tuples
+from eventflow.plans import behavior, callbacks, lateness, log_ops, text, tuples
 from tests.conftest import duck_rows, rows_of
 
-MODULES = [behavior, lateness, log_ops, text, tuples]
+MODULES = [behavior, callbacks, lateness, log_ops, text, tuples]
 JOBS = sorted((m.__name__.rsplit(".", 1)[1], name[:-4].lower()) for m in MODULES
               for name in dir(m) if name.endswith("_SQL") and not name.startswith("_")
               and hasattr(m, name[:-4].lower()))
