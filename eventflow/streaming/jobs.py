@@ -19,7 +19,7 @@ from eventflow.operators.joins import dimension_join
 from eventflow.operators.lateness import LATE, ON_TIME, TOO_LATE, classify
 from eventflow.operators.ordering import even_blocks
 from eventflow.plans import lateness as late_job, text as text_job, tuples as tuple_jobs
-from eventflow.plans.behavior import DECODED_COLUMNS, LIVE_TOPIC
+from eventflow.plans.behavior import DECODED_COLUMNS, LIVE_TOPIC, REPLAY_TOPIC
 from eventflow.plans.log_ops import merge_into_archive, read_archive
 from eventflow.session import run_folder
 from eventflow.sources import message_log as log, tables
@@ -46,7 +46,7 @@ def _read_sink(spark: SparkSession, table: str, like: DataFrame) -> DataFrame:
     return spark.createDataFrame([], like.schema).withColumn(upsert.BATCH_COLUMN, F.lit(None).cast("bigint"))
 
 
-def _record_stream(spark: SparkSession, data_dir: str, records: DataFrame | None = None,
+def record_stream(spark: SparkSession, data_dir: str, records: DataFrame | None = None,
                    max_files: int | None = None) -> DataFrame:
     """The log as a stream: ``records`` when given (for example a live topic read with
     :func:`eventflow.sources.kafka.read_stream`), else a file stream of the archived table."""
@@ -64,7 +64,7 @@ def _stored_once(spark: SparkSession, path: str, first: DataFrame) -> DataFrame:
     return found
 
 
-def _unseen(spark: SparkSession, batch: DataFrame, seen_dir: str, batch_id: int) -> DataFrame:
+def unseen_records(spark: SparkSession, batch: DataFrame, seen_dir: str, batch_id: int) -> DataFrame:
     """The batch's records whose log position no earlier batch held, each once.
 
     Positions are kept in a table, so a record counts once however late a copy
@@ -87,7 +87,7 @@ def stream_topic_archive(spark: SparkSession, data_dir: str, records: DataFrame
     """Copy both topics into an archive table keyed by log position, each record once."""
     out = _folder(spark, "stream-archive", folder)
     archive = os.path.join(out, "archive")
-    stream = _record_stream(spark, data_dir, records)
+    stream = record_stream(spark, data_dir, records)
     run_available(stream.writeStream.foreachBatch(
         lambda batch, batch_id: merge_into_archive(spark, batch, archive, batch_id)), out)
     return read_archive(spark, archive)
@@ -97,10 +97,10 @@ def stream_decode_quarantine(spark: SparkSession, data_dir: str, records: DataFr
     """Decode the log as a stream into an events sink and a quarantine sink, in one pass."""
     out = _folder(spark, "stream-decode", folder)
     events_dir, quarantine_dir = os.path.join(out, "events"), os.path.join(out, "quarantine")
-    decoded = rec.decode_records(_record_stream(spark, data_dir, records), keep_value=True)
+    decoded = rec.decode_records(record_stream(spark, data_dir, records), keep_value=True)
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch = _unseen(spark, batch.persist(), os.path.join(out, "seen"), batch_id)
+        batch = unseen_records(spark, batch.persist(), os.path.join(out, "seen"), batch_id)
         valid = batch.where(F.col("reason").isNull())
         upsert.append_batch(valid.select(*DECODED_COLUMNS), events_dir, batch_id)
         bad = batch.where(F.col("reason").isNotNull())
@@ -129,7 +129,7 @@ def stream_named_counters(spark: SparkSession, data_dir: str, records: DataFrame
     """
     out = _folder(spark, "stream-counters", folder)
     seen_dir, counters_dir = os.path.join(out, "seen"), os.path.join(out, "counters")
-    stream = _record_stream(spark, data_dir, records)
+    stream = record_stream(spark, data_dir, records)
 
     def write(batch: DataFrame, batch_id: int) -> None:
         batch = batch.select(*rec.RECORD_KEY, "timestamp", "value").persist()
@@ -160,11 +160,41 @@ def stream_named_counters(spark: SparkSession, data_dir: str, records: DataFrame
         for n in COUNTER_NAMES])).alias("c")).select("c.*")
 
 
+def stream_processing_time_counts(spark: SparkSession, data_dir: str, records: DataFrame | None = None,
+                                  folder: str | None = None, window_ms: int = 50) -> DataFrame:
+    """Replayed events per user and tumbling window of the clock at which the job processes them.
+
+    The clock is that of the micro-batch, which Spark keeps in the checkpoint: a batch run again
+    after a stop counts in the same windows, and replaces its earlier counts.
+    Shows how fast a replay works through each user's events.  Records that do not
+    decode go to ``quarantine`` below ``folder``.
+    """
+    out = _folder(spark, "stream-processing-time", folder)
+    counts_dir = os.path.join(out, "counts")
+    replayed = record_stream(spark, data_dir, records).where(F.col("topic") == REPLAY_TOPIC)
+    clock = F.unix_millis(F.current_timestamp())
+    events = rec.decode_records(replayed, keep_value=True).withColumn("window_start_ms", clock - F.pmod(clock, F.lit(window_ms)))
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        fresh = unseen_records(spark, batch, os.path.join(out, "seen"), batch_id)
+        upsert.append_batch(fresh.where(F.col("reason").isNotNull()).select(
+            *rec.RECORD_KEY, "record_ms", "value", "reason"), os.path.join(out, "quarantine"), batch_id)
+        upsert.append_batch(fresh.where(F.col("reason").isNull()).groupBy("user_id", "window_start_ms").agg(
+            F.count(F.lit(1)).alias("event_count")), counts_dir, batch_id)
+        fresh.unpersist()
+
+    run_available(events.writeStream.foreachBatch(write), out)
+    counts = upsert.read_or_empty(spark, counts_dir, "user_id int, window_start_ms bigint, event_count bigint")
+    # Batches that started within one window share it.
+    return counts.groupBy("user_id", "window_start_ms").agg(F.sum("event_count").alias("event_count")).select(
+        "user_id", "event_count", "window_start_ms", (F.col("window_start_ms") + window_ms).alias("window_end_ms"))
+
+
 def stream_ingest_lag(spark: SparkSession, data_dir: str, records: DataFrame | None = None, folder: str | None = None) -> DataFrame:
     """Running event-to-record delay statistics per partition, upserted each micro-batch."""
     out = _folder(spark, "stream-lag", folder)
     table = os.path.join(out, "lag")
-    events = rec.decode_records(_record_stream(spark, data_dir, records))
+    events = rec.decode_records(record_stream(spark, data_dir, records))
     keys, sums_dir = ["topic", "partition"], os.path.join(out, "sums")
 
     def totals(parts: DataFrame) -> DataFrame:
@@ -173,7 +203,7 @@ def stream_ingest_lag(spark: SparkSession, data_dir: str, records: DataFrame | N
             F.max("max_lag_ms").alias("max_lag_ms"), (F.sum("lag_sum") / F.sum("event_count")).alias("mean_lag_ms"))
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        fresh = _unseen(spark, batch, os.path.join(out, "seen"), batch_id)
+        fresh = unseen_records(spark, batch, os.path.join(out, "seen"), batch_id)
         lag = F.col("record_ms") - F.col("ts")
         upsert.append_batch(fresh.where(F.col("reason").isNull() & F.col("ts").isNotNull()).groupBy(*keys).agg(
             F.count(F.lit(1)).alias("event_count"), F.min(lag).alias("min_lag_ms"), F.max(lag).alias("max_lag_ms"),
@@ -207,7 +237,7 @@ def _count_windows(spark: SparkSession, stream: DataFrame, out: str, delay_ms: i
     minute = F.floor(F.col("record_ms") / 60_000).alias("minute")
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        fresh = _unseen(spark, batch, seen_dir, batch_id)
+        fresh = unseen_records(spark, batch, seen_dir, batch_id)
         events = fresh.where(F.col("reason").isNull() & F.col("ts").isNotNull())
         upsert.append_batch(events.groupBy(minute).agg(F.max("ts").alias("max_ts")), maxima_dir, batch_id)
         maxima = upsert.read_if_exists(spark, maxima_dir)
@@ -252,7 +282,7 @@ def stream_user_window_counts(spark: SparkSession, data_dir: str, records: DataF
             due = (end <= new) if old is None else (end <= new) & (end > old)
             upsert.append_batch(_window_sums(parts.where((F.col(upsert.BATCH_COLUMN) <= batch_id) & due)), closed_dir, batch_id)
 
-    _count_windows(spark, _record_stream(spark, data_dir, records), out, late_job.DELAY_MS, close)
+    _count_windows(spark, record_stream(spark, data_dir, records), out, late_job.DELAY_MS, close)
     parts = upsert.read_if_exists(spark, parts_dir)
     if parts is None:
         return spark.createDataFrame([], WINDOW_COUNT_SCHEMA)
@@ -279,7 +309,7 @@ def stream_late_data_totals(spark: SparkSession, data_dir: str, records: DataFra
             earlier = parts.where(F.col(upsert.BATCH_COLUMN) <= batch_id)
             upsert.append_batch(_window_sums(earlier.join(touched, same, "left_semi")), table, batch_id)
 
-    _count_windows(spark, _record_stream(spark, data_dir, records), out, late_job.DELAY_MS + late_job.LATENESS_MS, update)
+    _count_windows(spark, record_stream(spark, data_dir, records), out, late_job.DELAY_MS + late_job.LATENESS_MS, update)
     found = upsert.read_if_exists(spark, table)
     if found is None:
         return spark.createDataFrame([], WINDOW_COUNT_SCHEMA)
@@ -299,11 +329,11 @@ def stream_late_side_output(spark: SparkSession, data_dir: str, records: DataFra
     """
     out = _folder(spark, "stream-late-side", folder)
     side_dir, maxima_dir, counts_dir = (os.path.join(out, n) for n in ("side", "maxima", "counts"))
-    live = _record_stream(spark, data_dir, records, max_files).where(F.col("topic") == LIVE_TOPIC)
+    live = record_stream(spark, data_dir, records, max_files).where(F.col("topic") == LIVE_TOPIC)
     events = rec.decode_records(live).where(F.col("reason").isNull() & F.col("ts").isNotNull()).drop("reason")
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch = _unseen(spark, batch, os.path.join(out, "seen"), batch_id)
+        batch = unseen_records(spark, batch, os.path.join(out, "seen"), batch_id)
         maxima = upsert.read_if_exists(spark, maxima_dir)
         earlier = None
         if maxima is not None:
@@ -589,7 +619,7 @@ def stream_continuous_trigger(spark: SparkSession, data_dir: str, size_ms: int =
 def stream_idle_partition_gaps(spark: SparkSession, data_dir: str, records: DataFrame | None = None, idleness_ms: int = 20_000,
                                folder: str | None = None) -> DataFrame:
     """Partitions silent longer than the idleness timeout, reported as records arrive."""
-    stream = _record_stream(spark, data_dir, records).select(
+    stream = record_stream(spark, data_dir, records).select(
         "topic", "partition", "offset", F.unix_millis("timestamp").alias("record_ms"))
     s = _stateful(stream, ["topic", "partition"], stateful.idle_gaps(idleness_ms), stateful.IDLE_OUTPUT,
                   stateful.IDLE_STATE)

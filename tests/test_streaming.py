@@ -7,12 +7,13 @@ another in arrival order, and streamed one file per micro-batch.
 from __future__ import annotations
 
 import os
+import time
 
 import pytest
 from pyspark.sql import functions as F
 
 from eventflow.plans import behavior, lateness, log_ops, text, tuples
-from eventflow.streaming import jobs
+from eventflow.streaming import jobs, late_data
 from eventflow.streaming.runtime import MAX_FILES_CONF
 from tests.conftest import rows_of
 
@@ -122,6 +123,35 @@ def test_restart_from_checkpoint_does_not_double_count(spark, split_data, tmp_pa
     assert rows_of(again) == rows_of(tuples.union_keyed_sum(spark, split_data))
 
 
+def test_late_data_stream_fires_as_the_batch_job(spark, split_data, tmp_path):
+    """Over several micro-batches, with a stop after the second, and started again without new input."""
+    partial, folder = str(tmp_path / "partial"), str(tmp_path / "run")
+    src, dst = (os.path.join(d, "broker_records.parquet") for d in (split_data, partial))
+    os.makedirs(dst)
+    files = sorted((f for f in os.listdir(src) if f.endswith(".parquet")), key=lambda f: os.path.getmtime(os.path.join(src, f)))
+    for landed in (files[:2], files[2:], []):
+        for f in landed:
+            os.link(os.path.join(src, f), os.path.join(dst, f))
+        got = rows_of(late_data.stream_late_data_windows(spark, partial, folder=folder))
+        assert got == rows_of(lateness.late_data_windows(spark, partial))
+    side = spark.read.parquet(os.path.join(folder, "late_side_output"))
+    want = lateness.late_side_output(spark, split_data)
+    assert rows_of(side.select(want.columns)) == rows_of(want)
+    assert rows_of(late_data.stream_late_data_windows(spark, split_data)) == got
+
+
+def test_processing_time_windows_hold_every_event_once(spark, split_data, tmp_path):
+    folder, began = str(tmp_path / "run"), time.time() * 1000
+    got = jobs.stream_processing_time_counts(spark, split_data, folder=folder)
+    rows, ended = got.collect(), time.time() * 1000
+    assert len({(r["user_id"], r["window_start_ms"]) for r in rows}) == len(rows)
+    assert all(r["window_start_ms"] % 50 == 0 and r["window_end_ms"] == r["window_start_ms"] + 50 for r in rows)
+    assert all(r["window_end_ms"] > began and r["window_start_ms"] <= ended for r in rows)
+    events = behavior.decode_behavior_events(spark, split_data).where(F.col("topic") == behavior.REPLAY_TOPIC)
+    assert rows_of(got.groupBy("user_id").agg(F.sum("event_count"))) == rows_of(events.groupBy("user_id").count())
+    assert rows_of(jobs.stream_processing_time_counts(spark, split_data, folder=folder)) == rows_of(got)
+
+
 def test_continuous_trigger_fires_each_time_once(spark, split_data):
     got = jobs.stream_continuous_trigger(spark, split_data, delay="50 milliseconds")
     assert got.groupBy("key", "window_start_ms", "fire_index").count().where("count > 1").count() == 0
