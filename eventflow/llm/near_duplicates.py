@@ -161,6 +161,7 @@ def _rare_shingles(texts: DataFrame, documents: DataFrame, shingle_words: int, m
 
     With shingles sorted from rare to common, these are the first
     ``n - min_percent * n / 100 + 1``.  Texts that merely share a frequent passage have none in common.
+    ``room`` is how many shingles a text can have in common with one whose first common shingle this is.
     """
     sets = saved(_shingles(documents, texts.select(F.col("doc").alias("doc_id")), shingle_words)
                  .dropDuplicates(["doc_id"]).select(F.col("doc_id").alias("doc"), F.explode("shingles").alias("shingle")), "unsettled-shingles")
@@ -170,7 +171,13 @@ def _rare_shingles(texts: DataFrame, documents: DataFrame, shingle_words: int, m
         F.sort_array(F.collect_list(F.struct("texts", "shingle"))).alias("shared"))
     rarest = F.col("n") - F.ceil(F.col("n") * min_percent / 100) + 1 - (F.col("n") - F.size("shared"))
     return shared.join(texts, "doc").where(rarest > 0).select(
-        *texts.columns, F.explode(F.slice("shared", F.lit(1), rarest.cast("int"))).alias("s")).select(*texts.columns, "s.shingle")
+        *texts.columns, F.size("shared").alias("m"), F.posexplode(F.slice("shared", F.lit(1), rarest.cast("int"))).alias("at", "s")).select(
+            *texts.columns, "s.shingle", (F.col("m") - F.col("at")).alias("room"))
+
+
+def _can_be_linked(min_percent: int):
+    """Whether texts ``a`` and ``b`` have room for enough common shingles, if the joined one is their first."""
+    return F.least("a.room", "b.room") * (100 + min_percent) >= (F.col("a.n") + F.col("b.n")) * min_percent
 
 
 def _remaining_pairs(named: DataFrame, stars: DataFrame, documents: DataFrame, shingle_words: int, min_percent: int) -> DataFrame:
@@ -183,9 +190,11 @@ def _remaining_pairs(named: DataFrame, stars: DataFrame, documents: DataFrame, s
     texts = named.select("doc", "part", "n").distinct().join(stars, "doc", "left").select(
         "doc", "part", "n", F.coalesce("hub", "doc").alias("hub"), F.coalesce("distance", F.lit(0.0)).alias("reach"))
     rare = saved(_rare_shingles(saved(texts, "unsettled-texts"), documents, shingle_words, min_percent), "rare-shingles")
-    by_star = saved(rare.groupBy("shingle", "hub", "part").agg(F.max("reach").alias("reach")), "shingles-of-stars")
+    by_star = saved(rare.groupBy("shingle", "hub", "part").agg(
+        F.max("reach").alias("reach"), F.max("room").alias("room"), F.min("n").alias("n")), "shingles-of-stars")
     a, b = by_star.alias("a"), by_star.alias("b")
-    met = a.join(b, "shingle").where((F.col("a.hub") < F.col("b.hub")) & (F.col("a.part") != F.col("b.part"))).groupBy(
+    met = a.join(b, "shingle").where((F.col("a.hub") < F.col("b.hub")) & (F.col("a.part") != F.col("b.part"))
+                                      & _can_be_linked(min_percent)).groupBy(
         F.col("a.hub").alias("hub"), F.col("b.hub").alias("doc")).agg(F.max(F.col("a.reach") + F.col("b.reach")).alias("reach"))
     met = saved(met, "stars-that-meet")
     most = 1 - min_percent / 100 + 1e-9
@@ -196,7 +205,7 @@ def _remaining_pairs(named: DataFrame, stars: DataFrame, documents: DataFrame, s
     sizes = F.least("a.n", "b.n") * 100 >= F.greatest("a.n", "b.n") * min_percent
     return (near.join(a, F.col("hub_a") == F.col("a.hub"))
             .join(b, (F.col("hub_b") == F.col("b.hub")) & (F.col("a.shingle") == F.col("b.shingle")))
-            .where((F.col("a.part") != F.col("b.part")) & sizes & (near["distance"] <= F.col("a.reach") + F.col("b.reach") + most))
+            .where((F.col("a.part") != F.col("b.part")) & sizes & _can_be_linked(min_percent) & (near["distance"] <= F.col("a.reach") + F.col("b.reach") + most))
             .select(F.col("a.doc").alias("hub"), F.col("b.doc").alias("doc")).distinct())
 
 
