@@ -193,18 +193,24 @@ def _remaining_pairs(named: DataFrame, stars: DataFrame, documents: DataFrame, s
     by_star = saved(rare.groupBy("shingle", "hub", "part").agg(
         F.max("reach").alias("reach"), F.max("room").alias("room"), F.min("n").alias("n")), "shingles-of-stars")
     a, b = by_star.alias("a"), by_star.alias("b")
-    met = a.join(b, "shingle").where((F.col("a.hub") < F.col("b.hub")) & (F.col("a.part") != F.col("b.part"))
-                                      & _can_be_linked(min_percent)).groupBy(
-        F.col("a.hub").alias("hub"), F.col("b.hub").alias("doc")).agg(F.max(F.col("a.reach") + F.col("b.reach")).alias("reach"))
-    met = saved(met, "stars-that-meet")
+    meetings = saved(a.join(b, "shingle").where(
+        (F.col("a.hub") < F.col("b.hub")) & (F.col("a.part") != F.col("b.part")) & _can_be_linked(min_percent)).select(
+            "shingle", F.col("a.hub").alias("hub"), F.col("b.hub").alias("doc"), (F.col("a.reach") + F.col("b.reach")).alias("reach"),
+            F.col("b.room").alias("room_b"), F.col("b.n").alias("n_b")),
+        "meetings-of-stars")
+    met = saved(meetings.groupBy("hub", "doc").agg(F.max("reach").alias("reach")), "stars-that-meet")
     most = 1 - min_percent / 100 + 1e-9
-    near = saved(_compared(met.select("hub", "doc"), documents, shingle_words, min_percent).join(met, ["hub", "doc"])
-                 .where(F.col("distance") <= F.col("reach") + most)
-                 .select(F.col("hub").alias("hub_a"), F.col("doc").alias("hub_b"), "distance"), "near-stars")
+    near = _compared(met.select("hub", "doc"), documents, shingle_words, min_percent).join(met, ["hub", "doc"]) \
+        .where(F.col("distance") <= F.col("reach") + most).select("hub", "doc", "distance")
+    # Only texts that hold the shingle at which their stars meet are brought together.
+    near = saved(near.join(meetings, ["hub", "doc"]).groupBy(
+        F.col("hub").alias("hub_a"), F.col("doc").alias("hub_b"), "distance", F.col("shingle").alias("at")).agg(
+            F.max("room_b").alias("room_b"), F.min("n_b").alias("n_b")), "near-stars")
     a, b = rare.alias("a"), rare.alias("b")
     sizes = F.least("a.n", "b.n") * 100 >= F.greatest("a.n", "b.n") * min_percent
-    return (near.join(a, F.col("hub_a") == F.col("a.hub"))
-            .join(b, (F.col("hub_b") == F.col("b.hub")) & (F.col("a.shingle") == F.col("b.shingle")))
+    has_room = F.least("a.room", "room_b") * (100 + min_percent) >= (F.col("a.n") + F.col("n_b")) * min_percent
+    return (near.join(a, (F.col("hub_a") == F.col("a.hub")) & (F.col("at") == F.col("a.shingle")) & has_room)
+            .join(b, (F.col("hub_b") == F.col("b.hub")) & (F.col("at") == F.col("b.shingle")))
             .where((F.col("a.part") != F.col("b.part")) & sizes & _can_be_linked(min_percent) & (near["distance"] <= F.col("a.reach") + F.col("b.reach") + most))
             .select(F.col("a.doc").alias("hub"), F.col("b.doc").alias("doc")).distinct())
 
