@@ -379,14 +379,9 @@ def stream_word_count_running(spark: SparkSession, data_dir: str, folder: str |
         batch.unpersist()
 
     run_available(counts.writeStream.outputMode("update").foreachBatch(write), out)
-    parts = []
-    for d in (main_dir, rejected_dir):
-        t = upsert.read_if_exists(spark, d)
-        if t is not None:
-            parts.append(upsert.latest_per_key(t, ["route", "word"], [upsert.BATCH_COLUMN]))
-    result = parts[0]
-    for p in parts[1:]:
-        result = result.unionByName(p)
+    main, rejected = (upsert.latest_per_key(_read_sink(spark, d, counts), ["route", "word"], [upsert.BATCH_COLUMN])
+                      for d in (main_dir, rejected_dir))
+    result = main.unionByName(rejected)
     return result.select("route", "word", "occurrences")
 
 

@@ -78,3 +78,9 @@ def test_an_empty_log_gives_empty_tables(spark, tmp_path):
     for job in (lateness.lateness_final, log_ops.archive_merge, jobs.stream_topic_archive, jobs.stream_user_window_counts,
                 jobs.stream_late_data_totals, jobs.stream_ingest_lag):
         assert job(spark, str(tmp_path)).count() == 0
+
+
+def test_no_text_gives_no_words(spark, tmp_path):
+    spark.createDataFrame([], "line_id long, text string, source string, line_no long, line string").write.parquet(
+        str(tmp_path / "text_lines.parquet"))
+    assert jobs.stream_word_count_running(spark, str(tmp_path)).count() == 0
