@@ -3,7 +3,7 @@
     python -m eventflow JOB DATA_DIR OUTPUT_DIR [--master local[*]] [--checkpoint-dir DIR] [--param NAME=VALUE ...]
     python -m eventflow --list
 
-JOB is any job function of :mod:`eventflow.plans` or :mod:`eventflow.streaming.jobs`
+JOB is any job function of :mod:`eventflow.plans` or :mod:`eventflow.streaming`
 (``late_data_windows``, ``stream_union_keyed_sum`` ...).  Parameters are passed as
 keyword arguments; integer values are converted.  OUTPUT_DIR must not exist yet.
 """
@@ -15,9 +15,9 @@ import inspect
 import sys
 
 from eventflow.plans import behavior, callbacks, lateness, log_ops, text, tuples
-from eventflow.streaming import jobs as stream_jobs
+from eventflow.streaming import jobs as stream_jobs, late_data
 
-MODULES = [behavior, lateness, log_ops, tuples, text, callbacks, stream_jobs]
+MODULES = [behavior, lateness, log_ops, tuples, text, callbacks, stream_jobs, late_data]
 
 
 def available_jobs() -> dict:

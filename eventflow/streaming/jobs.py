@@ -46,13 +46,13 @@ def _read_sink(spark: SparkSession, table: str, like: DataFrame) -> DataFrame:
     return spark.createDataFrame([], like.schema).withColumn(upsert.BATCH_COLUMN, F.lit(None).cast("bigint"))
 
 
-def record_stream(spark: SparkSession, data_dir: str, records: DataFrame | None = None,
+def record_stream(spark: SparkSession, tables_dir: str, records: DataFrame | None = None,
                    max_files: int | None = None) -> DataFrame:
     """The log as a stream: ``records`` when given (for example a live topic read with
     :func:`eventflow.sources.kafka.read_stream`), else a file stream of the archived table."""
     if records is not None:
         return records.select(*tables.RECORD_COLUMNS)
-    return table_stream(spark, data_dir, tables.BROKER_RECORDS, max_files)
+    return table_stream(spark, tables_dir, tables.BROKER_RECORDS, max_files)
 
 
 def _stored_once(spark: SparkSession, path: str, first: DataFrame) -> DataFrame:
