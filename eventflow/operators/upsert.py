@@ -34,6 +34,11 @@ def read_if_exists(spark: SparkSession, table_dir: str) -> DataFrame | None:
         return None
 
 
+def batch_rows(spark: SparkSession, table_dir: str, batch_id: int) -> DataFrame | None:
+    """What one batch wrote to a table, if anything; only its own folder is read."""
+    return read_if_exists(spark, f"{table_dir}/{BATCH_COLUMN}={int(batch_id)}")
+
+
 def read_or_empty(spark: SparkSession, table_dir: str, schema) -> DataFrame:
     """The table's rows, or none with the columns of ``schema`` if nothing was written."""
     found = read_if_exists(spark, table_dir)

@@ -13,6 +13,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from eventflow.functions.time import window_end, window_start
 from eventflow.operators import lateness as lt, records as rec, upsert
 from eventflow.operators.ordering import DEFAULT_ROWS_PER_BLOCK, even_blocks
 from eventflow.plans.behavior import DECODED_COLUMNS, LIVE_TOPIC
@@ -233,6 +234,46 @@ FROM s WHERE status <> 'too_late' GROUP BY ALL
 """
 
 
+def apply_side_output(spark: SparkSession, table_dir: str, side: DataFrame) -> DataFrame:
+    """Add the events of a late side output to the window counts in ``table_dir``, and return the repaired table.
+
+    The table's batch 0 holds the counts of the late-data job.  Repaired windows are upserted as
+    batch 1, always from the counts of batch 0, so applying a side output again changes nothing.
+    """
+    keys = ["user_id", "window_start_ms", "window_end_ms"]
+    counted = upsert.batch_rows(spark, table_dir, 0)
+    late = side.select("user_id", window_start("ts", WINDOW_MS).alias("window_start_ms"),
+                       window_end("ts", WINDOW_MS).alias("window_end_ms"),
+                       F.lit(0).cast("bigint").alias("counted"), F.lit(1).cast("bigint").alias("backfilled"))
+    both = late if counted is None else late.unionByName(counted.select(*late.columns))
+    repaired = both.groupBy(*keys).agg(F.sum("counted").alias("counted"), F.sum("backfilled").alias("backfilled"))
+    upsert.append_batch(repaired.where(F.col("backfilled") > 0), table_dir, batch_id=1)
+    latest = upsert.latest_per_key(
+        upsert.read_or_empty(spark, table_dir, repaired.withColumn(upsert.BATCH_COLUMN, F.lit(1)).schema), keys, [upsert.BATCH_COLUMN])
+    return latest.select(*keys, "counted", "backfilled", (F.col("counted") + F.col("backfilled")).alias("event_count"))
+
+
+def late_data_backfill(spark: SparkSession, data_dir: str, table_dir: str | None = None,
+                       rows_per_block: int = DEFAULT_ROWS_PER_BLOCK) -> DataFrame:
+    """The late-data job's window counts made complete with the events of its late side output.
+
+    Per user and window: the events the job counted, those that came after the window expired, and their sum.
+    """
+    classified = materialize(spark, classified_events(spark, data_dir, rows_per_block=rows_per_block), "classified")
+    target = table_dir or run_folder(spark, "late-data-backfill")
+    final = upsert.latest_per_key(_fired(classified), ["user_id", "window_start_ms"], ["pane_index"])
+    upsert.append_batch(final.select("user_id", "window_start_ms", "window_end_ms", F.col("event_count").alias("counted"),
+                                     F.lit(0).cast("bigint").alias("backfilled")), target, batch_id=0)
+    return apply_side_output(spark, target, classified.where(F.col("status") == F.lit(lt.TOO_LATE)))
+
+
+LATE_DATA_BACKFILL_SQL = CLASSIFIED_SQL + """
+SELECT user_id, ws AS window_start_ms, we AS window_end_ms, count(*) FILTER (WHERE status <> 'too_late') AS counted,
+       count(*) FILTER (WHERE status = 'too_late') AS backfilled, count(*) AS event_count
+FROM s GROUP BY ALL
+"""
+
+
 def late_rows_by_partition_hour(spark: SparkSession, data_dir: str,
                                 rows_per_block: int = DEFAULT_ROWS_PER_BLOCK) -> DataFrame:
     """On-time, late and too-late live-topic events per partition and hour of record time."""

@@ -156,9 +156,9 @@ FROM r WHERE source = 'right' GROUP BY key, w HAVING count(*) = 2
 
 # --- connected streams with shared state (as-of in arrival order) ----------------
 
-def _connect_latest(spark: SparkSession, data_dir: str, ttl_ms: int | None,
-                    rows_per_block: int) -> DataFrame:
-    df = tables.keyed_tuples(spark, data_dir).select("seq", "source", "key", "value", "arrival_ms")
+def with_latest_right(df: DataFrame, ttl_ms: int | None = None,
+                      rows_per_block: int = DEFAULT_ROWS_PER_BLOCK) -> DataFrame:
+    """Each left row of ``df`` with the latest right row of its key that arrived before it, if younger than ``ttl_ms``."""
     right_row = F.when(F.col("source") == "right", F.struct(
         F.col("arrival_ms").alias("a"), F.col("seq").alias("s"), F.col("value").alias("v")))
     scanned = prefix_scan(df.withColumn("_right", right_row), ["key"], ARRIVAL,
@@ -174,6 +174,12 @@ def _connect_latest(spark: SparkSession, data_dir: str, ttl_ms: int | None,
                     F.when(live, F.col("_latest")["a"]).alias("right_arrival_ms")))
 
 
+def _connect_latest(spark: SparkSession, data_dir: str, ttl_ms: int | None,
+                    rows_per_block: int) -> DataFrame:
+    df = tables.keyed_tuples(spark, data_dir).select("seq", "source", "key", "value", "arrival_ms")
+    return with_latest_right(df, ttl_ms, rows_per_block)
+
+
 def connect_latest(spark: SparkSession, data_dir: str,
                    rows_per_block: int = DEFAULT_ROWS_PER_BLOCK) -> DataFrame:
     """Each left tuple with the latest right tuple of its key that arrived before it."""
@@ -251,10 +257,8 @@ FROM l FULL OUTER JOIN r ON l.key = r.key AND l.w = r.w
 """
 
 
-def window_cogroup(spark: SparkSession, data_dir: str, window_ms: int = 20) -> DataFrame:
-    """Per key and window, the left and right values in arrival order (either may be empty)."""
-    df = tables.keyed_tuples(spark, data_dir).select("seq", "source", "key", "value", "arrival_ms")
-    df = with_window(df, "arrival_ms", window_ms, end=None)
+def cogrouped(df: DataFrame) -> DataFrame:
+    """Per key and ``window_start_ms``, the left and right values in arrival order (either may be empty)."""
     item = F.struct("arrival_ms", "seq", "value")
 
     def side(name: str):
@@ -264,6 +268,12 @@ def window_cogroup(spark: SparkSession, data_dir: str, window_ms: int = 20) -> D
         side("left").alias("left_values"), side("right").alias("right_values"))
 
 
+def window_cogroup(spark: SparkSession, data_dir: str, window_ms: int = 20) -> DataFrame:
+    """Per key and window, the left and right values in arrival order (either may be empty)."""
+    df = tables.keyed_tuples(spark, data_dir).select("seq", "source", "key", "value", "arrival_ms")
+    return cogrouped(with_window(df, "arrival_ms", window_ms, end=None))
+
+
 WINDOW_COGROUP_SQL = """
 SELECT key, arrival_ms - (arrival_ms % 20 + 20) % 20 AS window_start_ms,
        coalesce(list(value ORDER BY arrival_ms, seq) FILTER (WHERE source = 'left'), []) AS left_values,

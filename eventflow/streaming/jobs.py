@@ -18,13 +18,13 @@ from eventflow.operators import records as rec, routing, upsert
 from eventflow.operators.joins import dimension_join
 from eventflow.operators.lateness import LATE, ON_TIME, TOO_LATE, classify
 from eventflow.operators.ordering import even_blocks
-from eventflow.plans import lateness as late_job, text as text_job, tuples as tuple_jobs
+from eventflow.plans import lateness as late_job, text as text_job
 from eventflow.plans.behavior import DECODED_COLUMNS, LIVE_TOPIC, REPLAY_TOPIC
 from eventflow.plans.log_ops import merge_into_archive, read_archive
 from eventflow.session import run_folder
 from eventflow.sources import message_log as log, tables
 from eventflow.streaming import stateful
-from eventflow.streaming.runtime import final_watermark_ms, run_available, table_stream
+from eventflow.streaming.runtime import run_available, table_stream
 
 SIDE_OUTPUT_SCHEMA = ("topic string, partition int, offset bigint, record_ms bigint, user_id int, item_id int, "
                       "category string, client_ip string, action string, ts bigint, wm_ms bigint")
@@ -464,37 +464,8 @@ def stream_dimension_join(spark: SparkSession, data_dir: str, folder: str | None
     return _read_sink(spark, table, joined).drop(upsert.BATCH_COLUMN)
 
 
-def stream_window_cogroup(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
-    """Co-group of the two feeds per key and 20 ms arrival window, each group emitted once when it closes.
-
-    Open groups at the end of the available input are flushed from the same rows.
-    """
-    out = _folder(spark, "stream-cogroup", folder)
-    table = os.path.join(out, "groups")
-    df = _tuple_stream(spark, data_dir).withColumn("arrival_ts", F.timestamp_millis("arrival_ms")) \
-        .withWatermark("arrival_ts", TUPLE_DELAY)
-    item = F.struct("arrival_ms", "seq", "value")
-
-    def side(name: str):
-        return F.sort_array(F.collect_list(F.when(F.col("source") == name, item)))["value"]
-
-    groups = df.groupBy("key", F.window("arrival_ts", "20 milliseconds").alias("w")).agg(
-        side("left").alias("left_values"), side("right").alias("right_values")) \
-        .select("key", F.unix_millis("w.start").alias("window_start_ms"), "left_values", "right_values")
-    query = run_available(groups.writeStream.outputMode("append").foreachBatch(
-        lambda batch, batch_id: upsert.append_batch(batch, table, batch_id)), out)
-    wm = final_watermark_ms(query)
-    flushed = tuple_jobs.window_cogroup(spark, data_dir)
-    if wm is not None:
-        flushed = flushed.where(F.col("window_start_ms") + F.lit(20) > F.lit(wm))
-    closed = upsert.read_if_exists(spark, table)
-    if closed is None:
-        return flushed
-    return closed.drop(upsert.BATCH_COLUMN).unionByName(flushed)
-
-
-def _stateful(df: DataFrame, keys: list[str], process, output: str, state: str, timeout: str = "NoTimeout"):
-    return df.groupBy(*keys).applyInPandasWithState(process, output, state, "append", timeout)
+def _stateful(df: DataFrame, keys: list[str], process, output: str, state: str):
+    return df.groupBy(*keys).applyInPandasWithState(process, output, state, "append", "NoTimeout")
 
 
 def _run_stateful(spark: SparkSession, stateful_df: DataFrame, name: str, folder: str | None) -> DataFrame:
@@ -548,67 +519,6 @@ def stream_count_window_sums(spark: SparkSession, data_dir: str, n: int = 5,
         "key", "window_index", "row_count", "total", "first_seq", "last_seq")
 
 
-def _connect(spark: SparkSession, data_dir: str, ttl_ms: int | None, folder: str | None) -> DataFrame:
-    rows = _tuple_rows(spark, data_dir)
-    timeout = "NoTimeout"
-    if ttl_ms is not None:
-        rows = rows.withColumn("arrival_ts", F.timestamp_millis("arrival_ms")).withWatermark("arrival_ts", TUPLE_DELAY)
-        # With an event-time timeout, Spark would drop the tuples that are older than the watermark.
-        timeout = "ProcessingTimeTimeout"
-    s = _stateful(rows, ["key"], stateful.latest_right(ttl_ms), stateful.LATEST_OUTPUT, stateful.LATEST_STATE,
-                  timeout)
-    # Such timers ask for batches without data for ever, and a run over the available input would not end.
-    idle = "spark.sql.streaming.noDataMicroBatches.enabled"
-    before = spark.conf.get(idle)
-    spark.conf.set(idle, "false")
-    try:
-        return _run_stateful(spark, s, "stream-connect", folder)
-    finally:
-        spark.conf.set(idle, before)
-
-
-def stream_connect_latest(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
-    """Connected feeds as a stream: right tuples update keyed state, left tuples read it."""
-    return _connect(spark, data_dir, None, folder)
-
-
-def stream_connect_latest_ttl(spark: SparkSession, data_dir: str, ttl_ms: int = 60_000,
-                              folder: str | None = None) -> DataFrame:
-    """As stream_connect_latest, but a right tuple expires ``ttl_ms`` after it arrived.
-
-    Late tuples are kept, however old they are.
-    """
-    return _connect(spark, data_dir, ttl_ms, folder)
-
-
-def stream_continuous_trigger(spark: SparkSession, data_dir: str, size_ms: int = 5, interval_ms: int = 2,
-                              delay: str = TUPLE_DELAY, folder: str | None = None) -> DataFrame:
-    """Event-time windows per key that re-fire every ``interval_ms`` of watermark progress.
-
-    Each firing lists the window's event times seen so far, with the watermark
-    that triggered it.  Windows still open when the available input ends are
-    flushed with their remaining fire times and all their rows.
-    """
-    rows = _tuple_stream(spark, data_dir).where(F.col("event_ms").isNotNull()) \
-        .select("seq", "key", "event_ms", "arrival_ms",
-                (F.col("event_ms") - F.pmod("event_ms", F.lit(int(size_ms)))).alias("window_start_ms"),
-                F.timestamp_millis("event_ms").alias("event_ts")) \
-        .withWatermark("event_ts", delay)
-    s = _stateful(rows, ["key", "window_start_ms"], stateful.continuous_trigger(size_ms, interval_ms),
-                  stateful.CONTINUOUS_OUTPUT, stateful.CONTINUOUS_STATE, "EventTimeTimeout")
-    out = _folder(spark, "stream-continuous", folder)
-    table = os.path.join(out, "result")
-    query = run_available(s.writeStream.outputMode("append").foreachBatch(
-        lambda batch, batch_id: upsert.append_batch(batch, table, batch_id)), out)
-    fired = _read_sink(spark, table, s).drop(upsert.BATCH_COLUMN)
-    wm = final_watermark_ms(query)
-    # Open windows: the fire times the watermark has not reached, each with the full window.
-    pending = tuple_jobs.continuous_trigger_lists(spark, data_dir, size_ms, interval_ms)
-    if wm is not None:
-        pending = pending.where(F.col("fire_ms") > F.lit(wm))
-    return fired.unionByName(pending.withColumn("watermark_ms", F.lit(None).cast("bigint")))
-
-
 # --- partitions and offsets ---------------------------------------------------------------
 
 def stream_idle_partition_gaps(spark: SparkSession, data_dir: str, records: DataFrame | None = None, idleness_ms: int = 20_000,

@@ -28,11 +28,6 @@ FIRING_SCHEMA = ("user_id int, window_start_ms bigint, window_end_ms bigint, pan
                  "event_count bigint, watermark_ms bigint")
 
 
-def _left_by(spark: SparkSession, table_dir: str, batch_id: int) -> DataFrame | None:
-    """What micro-batch ``batch_id`` left in a state table; only its own folder is read."""
-    return upsert.read_if_exists(spark, os.path.join(table_dir, f"{upsert.BATCH_COLUMN}={batch_id}"))
-
-
 def stream_late_data_windows(spark: SparkSession, data_dir: str, records: DataFrame | None = None,
                              folder: str | None = None, max_files: int | None = None) -> DataFrame:
     """Every firing of the late-data job, computed by a stream: the rows of ``late_data_windows``.
@@ -57,7 +52,7 @@ def stream_late_data_windows(spark: SparkSession, data_dir: str, records: DataFr
             *rec.RECORD_KEY, "record_ms", "value", F.coalesce("reason", F.lit("no_ts")).alias("reason")),
             quarantine, batch_id)
         events = fresh.where(usable).select(*DECODED_COLUMNS)
-        state, earlier = _left_by(spark, reached_dir, batch_id - 1), _left_by(spark, open_dir, batch_id - 1)
+        state, earlier = upsert.batch_rows(spark, reached_dir, batch_id - 1), upsert.batch_rows(spark, open_dir, batch_id - 1)
         before = None if state is None else state.first()["ts"]
         judged = lt.classify(events, late_job.ARRIVAL, "ts", even_blocks(events, "record_ms"), late_job.WINDOW_MS,
                              late_job.DELAY_MS, late_job.LATENESS_MS, reached=before).persist()
@@ -84,7 +79,7 @@ def stream_late_data_windows(spark: SparkSession, data_dir: str, records: DataFr
     if marks is None:
         return result.select(columns)
     last = marks.agg(F.max_by(F.struct(upsert.BATCH_COLUMN, "ts"), upsert.BATCH_COLUMN)).first()[0]
-    still_open = _left_by(spark, open_dir, last[upsert.BATCH_COLUMN])
+    still_open = upsert.batch_rows(spark, open_dir, last[upsert.BATCH_COLUMN])
     if still_open is None:
         return result.select(columns)
     watermark = F.lit(None if last["ts"] is None else last["ts"] - late_job.DELAY_MS).cast("bigint")

@@ -8,7 +8,6 @@ last micro-batch, which overwrites its own partition: no loss, no duplicates.
 
 from __future__ import annotations
 
-import datetime
 import glob as _glob
 import os
 
@@ -18,7 +17,6 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from eventflow.sources.tables import table_path
 
 MAX_FILES_CONF = "eventflow.stream.maxFilesPerTrigger"
-_EPOCH = datetime.datetime(1970, 1, 1, tzinfo=datetime.timezone.utc)
 
 
 def table_stream(spark: SparkSession, data_dir: str, name: str,
@@ -49,13 +47,3 @@ def run_available(writer: DataStreamWriter, folder: str, name: str = "checkpoint
         .trigger(availableNow=True).start()
     query.awaitTermination()
     return query
-
-
-def final_watermark_ms(query: StreamingQuery) -> int | None:
-    """The event-time watermark the query ended with (epoch ms), if it has one."""
-    for progress in reversed(query.recentProgress or []):
-        wm = (progress.get("eventTime") or {}).get("watermark")
-        if wm:
-            ts = datetime.datetime.fromisoformat(wm.replace("Z", "+00:00"))
-            return (ts - _EPOCH) // datetime.timedelta(milliseconds=1)
-    return None

@@ -150,77 +150,6 @@ def count_windows(n: int, keep: int | None = None):
     return process
 
 
-# --- connected streams: latest right row per key, optional expiry ----------------------
-
-LATEST_STATE = "a long, s long, v int"
-LATEST_OUTPUT = ("seq long, key string, value int, right_seq long, right_value int, right_arrival_ms long")
-
-
-def latest_right(ttl_ms: int | None = None):
-    """Right rows update the key's stored row; each left row reads the stored row.
-
-    With ``ttl_ms`` a stored row older than the ttl (by arrival time) is treated
-    as cleared.  A timer looks from time to time whether the watermark has passed
-    its end, and only then removes it from state.
-    """
-
-    def process(key, chunks, state):
-        if state.hasTimedOut:
-            if state.getCurrentWatermarkMs() >= state.get[0] + int(ttl_ms):
-                state.remove()
-            else:
-                state.setTimeoutDuration(int(ttl_ms))
-            return
-        rows = _rows(chunks, ARRIVAL)
-        if rows.empty:
-            return
-        n = len(rows)
-        is_right = (rows["source"] == "right").to_numpy()
-        # Position of the latest right row at or before each row (NaN before the first).
-        pos = pd.Series(np.where(is_right, np.arange(n), np.nan)).ffill()
-        in_batch = pos.notna().to_numpy()
-        p = pos.fillna(0).astype("int64").to_numpy()
-        arrival = rows["arrival_ms"].to_numpy(dtype="int64")
-        ra = arrival[p].astype("object")
-        rs = rows["seq"].to_numpy(dtype="int64")[p].astype("object")
-        rv = [None if pd.isna(x) else int(x) for x in rows["value"].to_numpy(dtype="float64")[p]]
-        known = in_batch.copy()
-        if state.exists:
-            a0, s0, v0 = state.get
-            for i in np.flatnonzero(~in_batch):
-                ra[i], rs[i], rv[i] = a0, s0, v0
-            known[:] = True
-        if is_right.any():
-            last = int(np.flatnonzero(is_right)[-1])
-            state.update((int(arrival[last]), int(rs[last]), rv[last]))
-        if ttl_ms is not None and state.exists:
-            state.setTimeoutDuration(int(ttl_ms))
-        left = np.flatnonzero(~is_right)
-        if len(left) == 0:
-            return
-        live = known[left] & (_key(key) is not None)
-        ra_left = pd.array(ra[left], dtype="Int64")
-        if ttl_ms is not None:
-            live = live & (arrival[left] - ra_left.fillna(0).to_numpy(dtype="int64") < int(ttl_ms))
-        values = rows["value"].to_numpy(dtype="float64")[left]
-        right_values = pd.array(np.asarray(rv, dtype=object)[left], dtype="Float64").to_numpy(
-            dtype="float64", na_value=np.nan)
-        frame = pd.DataFrame({
-            "seq": rows["seq"].to_numpy(dtype="int64")[left],
-            "key": _key(key),
-            "value": pd.array(np.where(np.isnan(values), 0, values).astype("int64"), dtype="Int32"),
-            "right_seq": pd.array(rs[left], dtype="Int64"),
-            "right_value": pd.array(np.where(np.isnan(right_values), 0, right_values).astype("int64"),
-                                    dtype="Int32"),
-            "right_arrival_ms": ra_left})
-        frame.loc[np.isnan(values), "value"] = pd.NA
-        frame.loc[~live, ["right_seq", "right_value", "right_arrival_ms"]] = pd.NA
-        frame.loc[live & np.isnan(right_values), "right_value"] = pd.NA
-        yield frame
-
-    return process
-
-
 # --- idle partitions ---------------------------------------------------------------
 
 IDLE_STATE = "last_offset long, last_ms long"
@@ -260,59 +189,6 @@ def idle_gaps(idleness_ms: int):
     return process
 
 
-# --- continuous event-time trigger ------------------------------------------------------
-
-CONTINUOUS_STATE = "first_ms long, next_fire long, fired int, times array<long>"
-CONTINUOUS_OUTPUT = ("key string, window_start_ms long, window_end_ms long, fire_ms long, fire_index int, "
-                     "event_times array<long>, watermark_ms long")
-
-
-def continuous_trigger(size_ms: int, interval_ms: int):
-    """Per key and window: fire every ``interval_ms`` of watermark progress, then at the window's end.
-
-    The first firing is the first multiple of the interval after the window's
-    first row (in arrival order); each firing lists the window's event times
-    seen so far, in arrival order.  An event-time timer wakes the window at
-    its next fire time; after the firing at the window's last millisecond the
-    state is removed.
-    """
-    size, step = int(size_ms), int(interval_ms)
-
-    def process(key, chunks, state):
-        key_value, start = key[0], int(key[1])
-        last = start + size - 1
-        if state.exists:
-            first, next_fire, fired, times = state.get
-            times = list(times or [])
-        else:
-            first, next_fire, fired, times = None, None, 0, []
-        if not state.hasTimedOut:
-            rows = _rows(chunks, ARRIVAL)
-            if not rows.empty:
-                if first is None:
-                    first = int(rows["event_ms"].iloc[0])
-                    next_fire = min(first - first % step + step, last)
-                times.extend(int(t) for t in rows["event_ms"])
-        if first is None:
-            return
-        wm = state.getCurrentWatermarkMs()
-        out = []
-        while next_fire is not None and next_fire <= wm:
-            fired += 1
-            out.append((key_value, start, start + size, next_fire, fired, list(times), wm))
-            next_fire = None if next_fire >= last else min(next_fire + step, last)
-        if next_fire is None:
-            state.remove()
-        else:
-            state.update((first, next_fire, fired, times))
-            state.setTimeoutTimestamp(next_fire)
-        if out:
-            yield pd.DataFrame(out, columns=["key", "window_start_ms", "window_end_ms", "fire_ms", "fire_index",
-                                             "event_times", "watermark_ms"])
-
-    return process
-
-
 # --- running keyed sum ------------------------------------------------------------------
 
 RUNNING_STATE = "total long, has_total boolean"

@@ -76,3 +76,11 @@ def test_resumed_group_goes_on_from_its_own_commits(spark, data_root, tmp_path):
     assert ends and rows_of(commits.select("topic", "partition", "committed_offset")) == ends
     assert log_ops.resume_from_committed_offsets(spark, data_dir, output_dir=out).count() == 0
     assert spark.read.parquet(os.path.join(out, "records")).count() == read.count()
+
+
+def test_applying_a_side_output_again_changes_nothing(spark, data_root, tmp_path):
+    data_dir, table, side_dir = os.path.join(data_root, "sf0.001"), str(tmp_path / "counts"), str(tmp_path / "side")
+    once = rows_of(lateness.late_data_backfill(spark, data_dir, table_dir=table))
+    side = lateness.late_side_output(spark, data_dir, output_dir=side_dir)
+    assert side.count() > 0
+    assert rows_of(lateness.apply_side_output(spark, table, side)) == once

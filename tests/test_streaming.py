@@ -13,7 +13,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from eventflow.plans import behavior, lateness, log_ops, text, tuples
-from eventflow.streaming import jobs, late_data
+from eventflow.streaming import feeds, jobs, late_data
 from eventflow.streaming.runtime import MAX_FILES_CONF
 from tests.conftest import rows_of
 
@@ -56,12 +56,9 @@ PAIRS = [
     ("stream_count_trigger_accumulating", tuples.count_trigger_accumulating),
     ("stream_count_trigger_evicting", tuples.count_trigger_evicting),
     ("stream_count_window_sums", tuples.count_window_sums),
-    ("stream_connect_latest", tuples.connect_latest),
-    ("stream_connect_latest_ttl", tuples.connect_latest_ttl),
     ("stream_window_join", tuples.window_join),
     ("stream_interval_join", tuples.interval_join_exclusive),
     ("stream_dimension_join", tuples.dimension_join),
-    ("stream_window_cogroup", tuples.window_cogroup),
     ("stream_word_count_running", text.side_output_word_count),
     ("stream_topic_archive", log_ops.archive_merge),
     ("stream_idle_partition_gaps", log_ops.idle_partition_gaps),
@@ -79,6 +76,14 @@ def test_stream_equals_batch(spark, split_data, job, batch):
     assert rows_of(got.select(*want.columns)) == rows_of(want)
 
 
+@pytest.mark.parametrize("job", ["connect_latest", "connect_latest_ttl", "window_cogroup"])
+def test_feeds_as_streams_equal_batch(spark, split_data, data_root, job):
+    for folder in (split_data, os.path.join(data_root, "odd")):
+        want = getattr(tuples, job)(spark, folder)
+        got = getattr(feeds, f"stream_{job}")(spark, folder)
+        assert rows_of(got.select(*want.columns)) == rows_of(want)
+
+
 def test_decode_sinks_partition_the_records(spark, split_data):
     got = jobs.stream_decode_quarantine(spark, split_data)
     events = rows_of(got.where(F.col("sink") == "events").drop("sink"))
@@ -153,11 +158,12 @@ def test_processing_time_windows_hold_every_event_once(spark, split_data, tmp_pa
 
 
 def test_continuous_trigger_fires_each_time_once(spark, split_data):
-    got = jobs.stream_continuous_trigger(spark, split_data, delay="50 milliseconds")
+    got = feeds.stream_continuous_trigger(spark, split_data, delay_ms=50)
+    assert got.where(F.col("watermark_ms").isNotNull()).count() > 0
     assert got.groupBy("key", "window_start_ms", "fire_index").count().where("count > 1").count() == 0
     last = got.groupBy("key", "window_start_ms").agg(F.max("fire_ms").alias("m"))
     assert last.where(F.col("m") != F.col("window_start_ms") + 4).count() == 0
-    full = jobs.stream_continuous_trigger(spark, split_data)
+    full = feeds.stream_continuous_trigger(spark, split_data)
     want = tuples.continuous_trigger_lists(spark, split_data)
     assert rows_of(full.select(*want.columns)) == rows_of(want)
 

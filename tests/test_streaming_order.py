@@ -8,9 +8,9 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
-from eventflow.plans import behavior, lateness, log_ops
+from eventflow.plans import behavior, lateness, log_ops, tuples
 from eventflow.sources import tables
-from eventflow.streaming import jobs
+from eventflow.streaming import feeds, jobs
 from eventflow.streaming.runtime import MAX_FILES_CONF
 from tests.conftest import rows_of
 
@@ -67,12 +67,57 @@ def test_no_connected_tuple_is_lost_for_its_age(spark, tmp_path):
             .withColumn("event_ms", F.col("arrival_ms")).coalesce(1).write.mode("append").parquet(str(tmp_path / "keyed_tuples.parquet"))
     spark.conf.set(MAX_FILES_CONF, "1")
     try:
-        got = {r.seq: r.right_value for r in jobs.stream_connect_latest_ttl(spark, str(tmp_path)).collect()}
+        got = {r.seq: r.right_value for r in feeds.stream_connect_latest_ttl(spark, str(tmp_path)).collect()}
     finally:
         spark.conf.unset(MAX_FILES_CONF)
     assert got == {1: 5, 2: None, 3: 5}
 
 
+TUPLE_SCHEMA = "seq bigint, source string, key string, value int, arrival_ms bigint, event_ms bigint"
+
+
+def _tuple_files(spark, folder, rows):
+    for row in rows:
+        spark.createDataFrame([row], TUPLE_SCHEMA).coalesce(1).write.mode("append").parquet(os.path.join(folder, "keyed_tuples.parquet"))
+
+
+def test_windows_of_late_tuples_are_complete(spark, tmp_path):
+    """Made-up tuples, one per micro-batch; the fifth comes hours after its window closed, the last has no key."""
+    rows = [(0, "left", "a", 1, 1_000, 1_000), (1, "right", "a", 2, 1_001, 1_001), (2, "left", "a", 3, 1_002, 1_003),
+            (3, "left", "b", 4, 20_000_000, 20_000_000), (4, "right", "a", 5, 1_003, 1_002), (5, "left", None, 6, 20_000_001, None)]
+    _tuple_files(spark, str(tmp_path), rows)
+    spark.conf.set(MAX_FILES_CONF, "1")
+    try:
+        folder = str(tmp_path / "run")
+        groups = feeds.stream_window_cogroup(spark, str(tmp_path), folder=folder)
+        assert rows_of(groups) == rows_of(tuples.window_cogroup(spark, str(tmp_path)))
+        closed = spark.read.parquet(os.path.join(folder, "groups")).orderBy("batch_id").collect()
+        assert [(r.left_values, r.right_values) for r in closed] == [([1, 3], [2]), ([1, 3], [2, 5])]
+        fired = feeds.stream_continuous_trigger(spark, str(tmp_path)).where("key = 'a'").orderBy("fire_index").collect()
+    finally:
+        spark.conf.unset(MAX_FILES_CONF)
+    assert [(r.fire_ms, r.event_times) for r in fired] == [
+        (1_002, [1_000, 1_001, 1_003]), (1_004, [1_000, 1_001, 1_003]), (1_004, [1_000, 1_001, 1_003, 1_002])]
+
+
+def test_expired_tuples_leave_the_state(spark, tmp_path):
+    """Made-up right tuples of different keys, 50 s apart, one per micro-batch."""
+    _tuple_files(spark, str(tmp_path), [(i, "right", f"k{i}", i, 50_000 * i, 0) for i in range(6)])
+    spark.conf.set(MAX_FILES_CONF, "1")
+    try:
+        feeds.stream_connect_latest_ttl(spark, str(tmp_path), folder=str(tmp_path / "run"))
+    finally:
+        spark.conf.unset(MAX_FILES_CONF)
+    stored = spark.read.parquet(str(tmp_path / "run" / "stored")).groupBy("batch_id").agg(F.sort_array(F.collect_list("key")))
+    assert dict(stored.collect())[5] == ["k3", "k4", "k5"]
+
+
+def test_no_tuples_give_empty_tables(spark, tmp_path):
+    spark.createDataFrame([], TUPLE_SCHEMA).write.parquet(str(tmp_path / "keyed_tuples.parquet"))
+    for job in (feeds.stream_connect_latest, feeds.stream_connect_latest_ttl, feeds.stream_window_cogroup, feeds.stream_continuous_trigger):
+        assert job(spark, str(tmp_path)).count() == 0
+
+
 def test_an_empty_log_gives_empty_tables(spark, tmp_path):
     spark.createDataFrame([], tables.RECORD_SCHEMA).write.parquet(str(tmp_path / "broker_records.parquet"))
     for job in (lateness.lateness_final, log_ops.archive_merge, jobs.stream_topic_archive, jobs.stream_user_window_counts,
