@@ -14,8 +14,8 @@ window of a large corpus is unique, so edges are never listed one by one:
    words are removed.
 
 Words are taken as they are.  Null and empty texts have none; shorter texts than
-a window stay whole.  A document without an id is compared, but stays whole;
-rows that share an id are copies of one document.
+a window stay whole.  Rows that share an id, or have none, are compared and
+cleaned like all others, each by its own text.
 """
 
 from __future__ import annotations
@@ -31,6 +31,8 @@ from eventflow.sources.tables import read_table
 
 WINDOW = 35
 ANCHOR_WORDS = 8
+# What tells the rows of the corpus apart, also those with a shared or missing id; equal rows may share it.
+ROW = ["doc", "copy"]
 _PLACE_BITS = np.uint64(30)  # a string of 2 GB has at most 2 ** 30 words
 
 
@@ -65,29 +67,38 @@ def paths(words: Words, window: int, anchor_words: int) -> dict:
             "anchor": sequence_hashes(words.hash, anchor_words)[anchor[begins]].view(np.int64), "path": path.view(np.int64)}
 
 
+def _marked(documents: DataFrame) -> DataFrame:
+    """``doc_id`` and ``text`` with the columns ``ROW``, which are never null."""
+    kind = documents.schema["doc_id"].dataType
+    no_id = F.lit("" if kind.typeName() == "string" else 0).cast(kind)
+    return documents.select("doc_id", "text", F.coalesce("doc_id", no_id).alias("doc"),
+                            F.xxhash64("text", F.col("doc_id").isNull()).alias("copy"))
+
+
 def _all_paths(documents: DataFrame, window: int, anchor_words: int) -> DataFrame:
-    kind = documents.schema["doc_id"].dataType.simpleString()
+    kind = documents.schema["doc"].dataType.simpleString()
 
     def run(batches):
         for batch in batches:
-            for at, texts in texts_of(batch.column(1)):
+            for at, texts in texts_of(batch.column(2)):
                 found = paths(texts.words(), window, anchor_words)
-                ids = batch.column(0).take(pa.array(found.pop("row") + at))
-                yield pa.RecordBatch.from_arrays([ids, *map(pa.array, found.values())], names=["doc_id", *found])
+                row = pa.array(found.pop("row") + at)
+                yield pa.RecordBatch.from_arrays([batch.column(0).take(row), batch.column(1).take(row),
+                                                  *map(pa.array, found.values())], names=[*ROW, *found])
 
-    return documents.select("doc_id", "text").mapInArrow(
-        run, f"doc_id {kind}, start int, more int, anchor long, path long")
+    return documents.select(*ROW, "text").mapInArrow(
+        run, f"doc {kind}, copy long, start int, more int, anchor long, path long")
 
 
 def _single_windows(documents: DataFrame, places: DataFrame, window: int) -> DataFrame:
-    """Read the windows of some paths again at their coordinates: document, window, two hashes."""
-    kind = documents.schema["doc_id"].dataType.simpleString()
-    wanted = places.groupBy("doc_id").agg(F.collect_list("start").alias("start"), F.collect_list("more").alias("more"))
+    """Read the windows of some paths again at their coordinates: row, window, two hashes."""
+    kind = documents.schema["doc"].dataType.simpleString()
+    wanted = places.groupBy(*ROW).agg(F.collect_list("start").alias("start"), F.collect_list("more").alias("more"))
 
     def run(batches):
         for batch in batches:
-            ids, starts, mores = batch.column(0), batch.column(2).to_pylist(), batch.column(3).to_pylist()
-            for at, texts in texts_of(batch.column(1)):
+            starts, mores = batch.column(3).to_pylist(), batch.column(4).to_pylist()
+            for at, texts in texts_of(batch.column(2)):
                 words = texts.words()
                 first = np.concatenate([np.asarray(s) + words.first[i] for i, s in enumerate(starts[at:at + len(texts)])])
                 count = np.concatenate([np.asarray(m) + 1 for m in mores[at:at + len(texts)]])
@@ -95,37 +106,41 @@ def _single_windows(documents: DataFrame, places: DataFrame, window: int) -> Dat
                 place = np.arange(count.sum()) - np.repeat(np.cumsum(count) - count, count) + np.repeat(first, count)
                 row = np.repeat(row, count)
                 yield pa.RecordBatch.from_arrays([
-                    ids.take(pa.array(row + at)), pa.array((place - words.first[row]).astype(np.int32)),
+                    batch.column(0).take(pa.array(row + at)), batch.column(1).take(pa.array(row + at)),
+                    pa.array((place - words.first[row]).astype(np.int32)),
                     pa.array(sequence_hashes(words.hash, window)[place].view(np.int64)),
                     pa.array(sequence_hashes(mix(words.hash), window)[place].view(np.int64))],
-                    names=["doc_id", "start", "edge_a", "edge_b"])
+                    names=[*ROW, "start", "edge_a", "edge_b"])
 
-    return documents.select("doc_id", "text").join(wanted, "doc_id").mapInArrow(run, f"doc_id {kind}, start int, edge_a long, edge_b long")
+    return documents.select(*ROW, "text").join(wanted, ROW).mapInArrow(
+        run, f"doc {kind}, copy long, start int, edge_a long, edge_b long")
 
 
-def repeated_spans(documents: DataFrame, window: int = WINDOW, anchor_words: int = ANCHOR_WORDS) -> DataFrame:
-    """Where repeated windows begin: ``doc_id``, word ``start``, and how many ``more`` follow at once."""
+def _repeated_spans(documents: DataFrame, window: int, anchor_words: int) -> DataFrame:
+    """Where repeated windows begin: the row, word ``start``, and how many ``more`` follow at once."""
     found = _all_paths(documents, window, anchor_words)
     # Most anchors stand in one place only; their paths end here.
     # (Keys that are counted and then joined are saved between, so that Spark can split a hot one in the join.)
     shared = saved(found.groupBy("anchor").agg(F.count("*").alias("n")).where("n > 1").select("anchor"), "shared-anchors")
     found = saved(found.join(shared, "anchor"), "paths-with-shared-anchors")
     by_path = saved(found.groupBy("anchor", "path").agg(
-        F.count("*").alias("n"), F.min(F.struct("doc_id", "start", "more")).alias("place")), "distinct-paths")
-    whole = found.join(by_path.where("n > 1").select("anchor", "path"), ["anchor", "path"]).select("doc_id", "start", "more")
+        F.count("*").alias("n"), F.min(F.struct(*ROW, "start", "more")).alias("place")), "distinct-paths")
+    whole = found.join(by_path.where("n > 1").select("anchor", "path"), ["anchor", "path"]).select(*ROW, "start", "more")
     # One place of each path stands for all, as the others are repeated as a whole.
     forks = by_path.groupBy("anchor").agg(F.count("*").alias("paths")).where("paths > 1").select("anchor")
     single = saved(_single_windows(documents, by_path.join(forks, "anchor").select("place.*"), window), "windows-at-forks")
     edges = ["edge_a", "edge_b"]
     again = saved(single.groupBy(*edges).agg(F.count("*").alias("n")).where("n > 1").select(*edges), "repeated-windows")
-    return whole.union(single.join(again, edges).select("doc_id", "start", F.lit(0).alias("more")))
+    return whole.union(single.join(again, edges).select(*ROW, "start", F.lit(0).alias("more")))
 
 
 def _kept(documents: DataFrame, window: int, anchor_words: int, work, schema: str) -> DataFrame:
     """Call ``work`` with each text's words as bytes and the marks of those to remove."""
     kind = documents.schema["doc_id"].dataType.simpleString()
-    spans = repeated_spans(documents, window, anchor_words).groupBy("doc_id").agg(
-        F.collect_list("start").alias("start"), F.collect_list("more").alias("more"))
+    rows = _marked(documents)
+    # Equal rows bring the same spans; a set holds each once.
+    spans = _repeated_spans(rows, window, anchor_words).groupBy(*ROW).agg(F.collect_set(F.struct("start", "more")).alias("s")) \
+        .select(*ROW, F.col("s.start").alias("start"), F.col("s.more").alias("more"))
 
     def run(batches):
         for batch in batches:
@@ -145,7 +160,8 @@ def _kept(documents: DataFrame, window: int, anchor_words: int, work, schema: st
                     [batch.column(0).slice(at, len(texts)), *(pa.array(c) for c in zip(*made))],
                     names=["doc_id", *(c.split()[0] for c in schema.split(", "))])
 
-    return documents.select("doc_id", "text").join(spans, "doc_id", "left").mapInArrow(run, f"doc_id {kind}, {schema}")
+    return rows.join(spans, ROW, "left").select("doc_id", "text", "start", "more").mapInArrow(
+        run, f"doc_id {kind}, {schema}")
 
 
 def remove_repeated_passages(documents: DataFrame, window: int = WINDOW, anchor_words: int = ANCHOR_WORDS) -> DataFrame:

@@ -121,6 +121,15 @@ def test_repeated_passages(documents, empty):
     assert repeated_passages.remove_repeated_passages(empty).count() == 0
 
 
+def test_repeated_passages_in_rows_with_shared_or_missing_ids(spark):
+    passage = " ".join(f"w{i}" for i in range(50))
+    rows = [(None, "a b " + passage), (1, passage + " c"), (2, "short"), (2, "d " * 3 + passage + " e f"), (2, None),
+            (None, "only " + " ".join(f"x{i}" for i in range(60))), (3, " ".join(f"y{i}" for i in range(40)))] + [(3, "z " + passage)] * 3
+    got = repeated_passages.remove_repeated_passages(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted((r.doc_id or 0, r.n_words, r.n_removed) for r in got) == sorted(
+        [(0, 52, 50), (1, 51, 50), (2, 1, 0), (2, 55, 50), (2, 0, 0), (0, 61, 0), (3, 40, 0), *[(3, 51, 51)] * 3])
+
+
 @pytest.mark.parametrize("block_chars", [10**6, 200])
 def test_contamination(spark, documents, empty, block_chars):
     plain = re.compile("[^\x00-\x2F\x3A-\x60\x7B-\x7F]+")
