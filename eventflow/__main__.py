@@ -15,9 +15,9 @@ import inspect
 import sys
 
 from eventflow.plans import behavior, callbacks, lateness, log_ops, text, tuples
-from eventflow.streaming import feeds, jobs as stream_jobs, late_data
+from eventflow.streaming import feeds, jobs as stream_jobs, keyed_scans, late_data
 
-MODULES = [behavior, lateness, log_ops, tuples, text, callbacks, stream_jobs, feeds, late_data]
+MODULES = [behavior, lateness, log_ops, tuples, text, callbacks, stream_jobs, feeds, keyed_scans, late_data]
 
 
 def available_jobs() -> dict:

@@ -1,2 +1,2 @@
-"""Structured Streaming forms of the jobs: file streams of the tables, stateful keyed
-processors, idempotent upserting sinks and restartable checkpoints."""
+"""Structured Streaming forms of the jobs: file streams of the tables, keyed state
+in tables, idempotent upserting sinks and restartable checkpoints."""

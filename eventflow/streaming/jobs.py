@@ -23,7 +23,6 @@ from eventflow.plans.behavior import DECODED_COLUMNS, LIVE_TOPIC, REPLAY_TOPIC
 from eventflow.plans.log_ops import merge_into_archive, read_archive
 from eventflow.session import run_folder
 from eventflow.sources import message_log as log, tables
-from eventflow.streaming import stateful
 from eventflow.streaming.runtime import run_available, table_stream
 
 SIDE_OUTPUT_SCHEMA = ("topic string, partition int, offset bigint, record_ms bigint, user_id int, item_id int, "
@@ -464,73 +463,8 @@ def stream_dimension_join(spark: SparkSession, data_dir: str, folder: str | None
     return _read_sink(spark, table, joined).drop(upsert.BATCH_COLUMN)
 
 
-def _stateful(df: DataFrame, keys: list[str], process, output: str, state: str):
-    return df.groupBy(*keys).applyInPandasWithState(process, output, state, "append", "NoTimeout")
-
-
-def _run_stateful(spark: SparkSession, stateful_df: DataFrame, name: str, folder: str | None) -> DataFrame:
-    out = _folder(spark, name, folder)
-    table = os.path.join(out, "result")
-    run_available(stateful_df.writeStream.outputMode("append").foreachBatch(
-        lambda batch, batch_id: upsert.append_batch(batch, table, batch_id)), out)
-    result = upsert.read_if_exists(spark, table)
-    if result is None:
-        return spark.createDataFrame([], stateful_df.schema)
-    return result.drop(upsert.BATCH_COLUMN)
-
-
-def _tuple_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _tuple_stream(spark, data_dir).select("seq", "source", "key", "value", "arrival_ms")
-
-
-def stream_keyed_running_sum(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
-    """The running total of each key after every row, as an unbounded keyed sum emits it from a stream.
-
-    State holds only each key's running total, so any micro-batch split gives
-    the batch result.
-    """
-    rows = _tuple_rows(spark, data_dir)
-    s = _stateful(rows, ["key"], stateful.running_sum(), stateful.RUNNING_OUTPUT, stateful.RUNNING_STATE)
-    return _run_stateful(spark, s, "stream-running-sum", folder)
-
-
-def stream_count_trigger_accumulating(spark: SparkSession, data_dir: str, every: int = 2,
-                                      folder: str | None = None) -> DataFrame:
-    """Accumulating count trigger as a stream: a running count and sum per key in state."""
-    s = _stateful(_tuple_rows(spark, data_dir), ["key"], stateful.accumulating_trigger(every),
-                  stateful.ACCUMULATING_OUTPUT, stateful.ACCUMULATING_STATE)
-    return _run_stateful(spark, s, "stream-count-acc", folder)
-
-
-def stream_count_trigger_evicting(spark: SparkSession, data_dir: str, every: int = 2, keep: int = 1,
-                                  folder: str | None = None) -> DataFrame:
-    """Purging count trigger with an evictor as a stream; state holds at most the kept rows."""
-    s = _stateful(_tuple_rows(spark, data_dir), ["key"], stateful.count_windows(every, keep),
-                  stateful.COUNT_WINDOW_OUTPUT, stateful.COUNT_WINDOW_STATE)
-    return _run_stateful(spark, s, "stream-count-evict", folder).select("key", "rn", "total")
-
-
-def stream_count_window_sums(spark: SparkSession, data_dir: str, n: int = 5,
-                             folder: str | None = None) -> DataFrame:
-    """Keyed count windows of ``n`` rows as a stream; incomplete windows stay in state."""
-    s = _stateful(_tuple_rows(spark, data_dir), ["key"], stateful.count_windows(n),
-                  stateful.COUNT_WINDOW_OUTPUT, stateful.COUNT_WINDOW_STATE)
-    return _run_stateful(spark, s, "stream-count-windows", folder).select(
-        "key", "window_index", "row_count", "total", "first_seq", "last_seq")
-
-
 # --- partitions and offsets ---------------------------------------------------------------
 
-def stream_idle_partition_gaps(spark: SparkSession, data_dir: str, records: DataFrame | None = None, idleness_ms: int = 20_000,
-                               folder: str | None = None) -> DataFrame:
-    """Partitions silent longer than the idleness timeout, reported as records arrive."""
-    stream = record_stream(spark, data_dir, records).select(
-        "topic", "partition", "offset", F.unix_millis("timestamp").alias("record_ms"))
-    s = _stateful(stream, ["topic", "partition"], stateful.idle_gaps(idleness_ms), stateful.IDLE_OUTPUT,
-                  stateful.IDLE_STATE)
-    return _run_stateful(spark, s, "stream-idle", folder)
-
-
 def stream_offset_resume(spark: SparkSession, data_dir: str, group_id: str = "replay-counter",
                          folder: str | None = None) -> DataFrame:
     """Restart a consumer group as a stream from its committed offsets, committing progress per batch.

@@ -13,7 +13,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from eventflow.plans import behavior, lateness, log_ops, text, tuples
-from eventflow.streaming import feeds, jobs, late_data
+from eventflow.streaming import feeds, jobs, keyed_scans, late_data
 from eventflow.streaming.runtime import MAX_FILES_CONF
 from tests.conftest import rows_of
 
@@ -52,16 +52,11 @@ def split_data(spark, data_root, tmp_path_factory):
 
 PAIRS = [
     ("stream_union_keyed_sum", tuples.union_keyed_sum),
-    ("stream_keyed_running_sum", tuples.keyed_running_sum),
-    ("stream_count_trigger_accumulating", tuples.count_trigger_accumulating),
-    ("stream_count_trigger_evicting", tuples.count_trigger_evicting),
-    ("stream_count_window_sums", tuples.count_window_sums),
     ("stream_window_join", tuples.window_join),
     ("stream_interval_join", tuples.interval_join_exclusive),
     ("stream_dimension_join", tuples.dimension_join),
     ("stream_word_count_running", text.side_output_word_count),
     ("stream_topic_archive", log_ops.archive_merge),
-    ("stream_idle_partition_gaps", log_ops.idle_partition_gaps),
     ("stream_offset_resume", log_ops.resume_from_committed_offsets),
     ("stream_ingest_lag", behavior.ingest_lag_by_partition),
     ("stream_named_counters", behavior.decode_counters),
@@ -76,6 +71,21 @@ def test_stream_equals_batch(spark, split_data, job, batch):
     assert rows_of(got.select(*want.columns)) == rows_of(want)
 
 
+@pytest.mark.parametrize("job", ["keyed_running_sum", "count_trigger_accumulating", "count_trigger_evicting", "count_window_sums"])
+def test_keyed_scans_as_streams_equal_batch(spark, split_data, data_root, job):
+    for folder in (split_data, os.path.join(data_root, "odd")):
+        want = getattr(tuples, job)(spark, folder)
+        got = getattr(keyed_scans, f"stream_{job}")(spark, folder, rows_per_block=100)  # busy keys span many blocks
+        assert rows_of(got.select(*want.columns)) == rows_of(want)
+
+
+def test_idle_gaps_as_stream_equal_batch(spark, split_data, data_root):
+    for folder in (split_data, os.path.join(data_root, "odd")):
+        want = log_ops.idle_partition_gaps(spark, folder)
+        got = keyed_scans.stream_idle_partition_gaps(spark, folder, offsets_per_block=50)
+        assert rows_of(got.select(*want.columns)) == rows_of(want)
+
+
 @pytest.mark.parametrize("job", ["connect_latest", "connect_latest_ttl", "window_cogroup"])
 def test_feeds_as_streams_equal_batch(spark, split_data, data_root, job):
     for folder in (split_data, os.path.join(data_root, "odd")):
@@ -169,7 +179,7 @@ def test_continuous_trigger_fires_each_time_once(spark, split_data):
 
 
 def test_evictor_keeping_several_rows_across_batches(spark, split_data):
-    got = jobs.stream_count_trigger_evicting(spark, split_data, every=5, keep=3)
+    got = keyed_scans.stream_count_trigger_evicting(spark, split_data, every=5, keep=3)
     want = tuples.count_trigger_evicting(spark, split_data, every=5, keep=3)
     assert rows_of(got.select(*want.columns)) == rows_of(want)
 
