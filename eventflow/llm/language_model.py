@@ -9,6 +9,8 @@ all training texts: each partition trains on its own, and their weights are aver
 Tokens are lower-cased words and one end per text, so null and empty texts have
 one token.  An unseen word counts as the one unknown word of its class.
 Scores are log10 probabilities.  Without training rows all words are unknown.
+Every row is scored by its own text, also when rows share an id or have none; an
+empty table gives no rows.  Long texts are scored whole.
 """
 
 from __future__ import annotations
@@ -193,14 +195,16 @@ def score_documents(documents: DataFrame, training: DataFrame) -> DataFrame:
                 "rare": pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(hashes[rare].view(np.int64)))}
 
     kind = "n_tokens long, n_known long, base double, score double, rare array<long>"
-    first = saved(map_texts(documents, ["doc_id"], work, kind), "scored-documents")
+    # Ids may be missing or shared, so rows are numbered once, in the saved table.
+    first = saved(map_texts(documents, ["doc_id"], work, kind).withColumn("row", F.monotonically_increasing_id()),
+                  "scored-documents")
     # Rarer words were scored as unseen; their counts make up the difference.
-    rare = first.select("doc_id", F.explode("rare").alias("word")).groupBy("doc_id", "word").agg(F.count("*").alias("n"))
-    more = rare.join(counts, "word").groupBy("doc_id").agg(
+    rare = first.select("row", F.explode("rare").alias("word")).groupBy("row", "word").agg(F.count("*").alias("n"))
+    more = rare.join(counts, "word").groupBy("row").agg(
         F.sum("n").alias("more_known"), F.sum(F.col("n") * (F.log10(F.col("count") + 0.5) - unseen)).alias("more"))
     size = float(np.log10(words.total + 0.5 * (words.distinct + 1)))
     more_score = F.coalesce("more", F.lit(0.0))
-    return first.drop("rare").join(more, "doc_id", "left").select(
+    return first.drop("rare").join(more, "row", "left").select(
         "doc_id", "n_tokens", (F.col("n_known") + F.coalesce("more_known", F.lit(0))).alias("n_known"),
         F.lit(words.total).cast("long").alias("train_tokens"),
         (F.col("base") + more_score - F.col("n_tokens") * size).alias("base_score"),

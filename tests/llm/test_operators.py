@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import collections
+import math
 import random
 import re
 
@@ -272,6 +273,21 @@ def test_likelihoods_beat_word_counts(spark, data_root, documents, empty):
     assert all(r.n_known == 0 for r in language_model.score_documents(documents, empty).collect())
 
 
+def test_counts_and_base_score_of_rows_with_shared_or_missing_ids(spark, monkeypatch):
+    """Against a plain count; most words are rarer than those whose counts every task holds."""
+    monkeypatch.setattr(language_model, "COMMON_WORDS", 3)
+    texts = ["the cat sat on the mat", "The dog sat", "the owl", None, "", "a cat\tand a DOG and an owl", "new words"]
+    docs = spark.createDataFrame(list(zip([1, 1, None, None, 4, 5, 6], texts)), "doc_id bigint, text string")
+    tokens = lambda text: [*WORD.findall(fold(text or "")), None]
+    count = collections.Counter(token for text in texts[:6] for token in tokens(text))
+    total, size = sum(count.values()), len(count) + 1
+    want = [(len(tokens(text)), sum(t in count for t in tokens(text)), total,
+             round(sum(math.log10((count[t] + 0.5) / (total + 0.5 * size)) for t in tokens(text)), 6)) for text in texts]
+    rows = language_model.score_documents(docs, docs.where("doc_id is null or doc_id < 6")).collect()
+    assert sorted((r.n_tokens, r.n_known, r.train_tokens, round(r.base_score, 6)) for r in rows) == sorted(want)
+    assert all(r.score < 0 for r in rows)
+
+
 def test_network_learns_from_all_texts(spark):
     from pyspark.sql import functions as F
     docs = spark.range(0, 1700, 1, 8).select(F.col("id").alias("doc_id"), F.expr("repeat('one two ', 500)").alias("text"))
