@@ -10,10 +10,14 @@ instead of adding them twice.
 * :func:`append_batch` plus :func:`latest_per_key` keep every version and
   read the latest one per key (an upserting result sink); re-applying
   versions in any order gives the same table.
+* :func:`merge_batch` and :func:`read_merged` do the same for a long-running
+  stream, but merge old versions as they go, so that the table stays small.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
@@ -96,3 +100,38 @@ def latest_per_key(df: DataFrame, keys: list[str], version: list[str]) -> DataFr
     order = F.struct(*[F.col(c) for c in version])
     latest = df.groupBy(*keys).agg(F.max_by(F.struct(*payload), order).alias("_row"))
     return latest.select(*keys, "_row.*")
+
+
+def _latest_version(rows: DataFrame, keys: list[str]) -> DataFrame:
+    columns = rows.columns
+    return latest_per_key(rows.withColumn("_newest", F.col("_version")), keys, ["_newest"]).select(*columns)
+
+
+def merge_batch(rows: DataFrame, table_dir: str, keys: list[str], batch_id: int) -> None:
+    """Upsert micro-batch ``batch_id`` (0, 1, 2, ...), which has at most one row per key, into a table of levels.
+
+    The levels in use are the binary digits of the number of batches: level ``k`` holds the
+    latest rows of ``2**k`` successive batches.  A batch is merged with the full levels below the
+    first free one and written there, so a row is rewritten a logarithmic number of times,
+    and each level has one row per key.  No level that is read now is overwritten: a
+    replayed batch finds the same input, and readers of the table as it was can go on.
+    """
+    spark, count = rows.sparkSession, int(batch_id) + 1
+    level = (count & -count).bit_length() - 1
+    merged = rows.withColumn("_version", F.lit(int(batch_id)).cast("bigint"))
+    for below in range(level):
+        found = batch_rows(spark, f"{table_dir}/levels", below)
+        merged = merged if found is None else merged.unionByName(found)
+    append_batch(_latest_version(merged, keys), f"{table_dir}/levels", level)
+    append_batch(spark.createDataFrame([(count,)], "batches bigint"), f"{table_dir}/progress", count % 2)
+
+
+def read_merged(spark: SparkSession, table_dir: str, keys: list[str], schema) -> DataFrame:
+    """The latest row per key of a table written by :func:`merge_batch`, or no rows with the columns of ``schema``."""
+    progress = read_or_empty(spark, f"{table_dir}/progress", "batches bigint")
+    count = progress.agg(F.max("batches")).first()[0] or 0
+    levels = [batch_rows(spark, f"{table_dir}/levels", k) for k in range(count.bit_length()) if count >> k & 1]
+    levels = [rows for rows in levels if rows is not None]
+    if not levels:
+        return spark.createDataFrame([], schema)
+    return _latest_version(reduce(DataFrame.unionByName, levels), keys).drop("_version")

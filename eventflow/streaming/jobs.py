@@ -373,13 +373,12 @@ def stream_word_count_running(spark: SparkSession, data_dir: str, folder: str |
 
     def write(batch: DataFrame, batch_id: int) -> None:
         batch.persist()
-        upsert.append_batch(batch.where(F.col("route") == text_job.MAIN), main_dir, batch_id)
-        upsert.append_batch(batch.where(F.col("route") == text_job.REJECTED), rejected_dir, batch_id)
+        upsert.merge_batch(batch.where(F.col("route") == text_job.MAIN), main_dir, ["route", "word"], batch_id)
+        upsert.merge_batch(batch.where(F.col("route") == text_job.REJECTED), rejected_dir, ["route", "word"], batch_id)
         batch.unpersist()
 
     run_available(counts.writeStream.outputMode("update").foreachBatch(write), out)
-    main, rejected = (upsert.latest_per_key(_read_sink(spark, d, counts), ["route", "word"], [upsert.BATCH_COLUMN])
-                      for d in (main_dir, rejected_dir))
+    main, rejected = (upsert.read_merged(spark, d, ["route", "word"], counts.schema) for d in (main_dir, rejected_dir))
     result = main.unionByName(rejected)
     return result.select("route", "word", "occurrences")
 
@@ -401,8 +400,8 @@ def stream_union_keyed_sum(spark: SparkSession, data_dir: str, folder: str | Non
     totals = merged.groupBy("key").agg(F.sum(F.col("value").cast("bigint")).alias("total"),
                                        F.count(F.lit(1)).alias("row_count"))
     run_available(totals.writeStream.outputMode("update").foreachBatch(
-        lambda batch, batch_id: upsert.append_batch(batch, table, batch_id)), out)
-    return upsert.latest_per_key(_read_sink(spark, table, totals), ["key"], [upsert.BATCH_COLUMN])
+        lambda batch, batch_id: upsert.merge_batch(batch, table, ["key"], batch_id)), out)
+    return upsert.read_merged(spark, table, ["key"], totals.schema)
 
 
 def _windowed_side(df: DataFrame, prefix: str) -> DataFrame:
