@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from eventflow.operators import records as rec, routing, upsert
-from eventflow.operators.joins import dimension_join
+from eventflow.operators.joins import dimension_join, interval_join
 from eventflow.operators.lateness import LATE, ON_TIME, TOO_LATE, classify
 from eventflow.operators.ordering import even_blocks
 from eventflow.plans import lateness as late_job, text as text_job
@@ -436,10 +436,11 @@ def stream_interval_join(spark: SparkSession, data_dir: str, folder: str | None
         return df.select(*[F.col(c).alias(p + c) for c in ("seq", "key", "value", "event_ms", "t")])
 
     left, right = side("left", "l_"), side("right", "r_")
-    cond = ((F.col("l_key") == F.col("r_key")) &
-            (F.col("r_t") > F.col("l_t") - F.expr("INTERVAL 20 MILLISECONDS")) &
-            (F.col("r_t") < F.col("l_t") + F.expr("INTERVAL 2 MILLISECONDS")))
-    pairs = left.join(right, cond).select(
+    # Rows meet by key and time bin, so a busy key's row is not compared with all that its state holds.
+    # The bounds on the watermarked times let Spark drop rows from the state.
+    pairs = interval_join(left, right, "l_key", "r_key", "l_event_ms", "r_event_ms", -20, 2, False, False).where(
+        (F.col("r_t") > F.col("l_t") - F.expr("INTERVAL 20 MILLISECONDS")) &
+        (F.col("r_t") < F.col("l_t") + F.expr("INTERVAL 2 MILLISECONDS"))).select(
         F.col("l_key").alias("key"), F.col("l_seq").alias("left_seq"), F.col("r_seq").alias("right_seq"),
         F.col("l_value").alias("left_value"), F.col("r_value").alias("right_value"),
         F.col("l_event_ms").alias("left_event_ms"), F.col("r_event_ms").alias("right_event_ms"),

@@ -71,6 +71,22 @@ def test_stream_equals_batch(spark, split_data, job, batch):
     assert rows_of(got.select(*want.columns)) == rows_of(want)
 
 
+def test_interval_join_stream_meets_by_key_and_time(spark, table_dir, monkeypatch, capsys):
+    """Made-up tuples of one busy key, in both feeds every 10 ms: state is looked up by time too, and dropped."""
+    spark.range(4000).select(
+        F.col("id").alias("seq"), F.when(F.col("id") % 2 == 0, "left").otherwise("right").alias("source"),
+        F.lit("busy").alias("key"), F.lit(1).alias("value"), (F.floor(F.col("id") / 2) * 10 + 10**12).alias("event_ms"),
+        F.col("id").alias("arrival_ms")).write.parquet(os.path.join(table_dir, "keyed_tuples.parquet"))
+    queries, run = [], jobs.run_available
+    monkeypatch.setattr(jobs, "run_available", lambda *args: queries.append(run(*args)))
+    got = jobs.stream_interval_join(spark, table_dir)
+    want = tuples.interval_join_exclusive(spark, table_dir)
+    assert rows_of(got.select(*want.columns)) == rows_of(want) and want.count() == 3999
+    queries[0].explain()
+    join = next(line for line in capsys.readouterr().out.splitlines() if "StreamingSymmetricHashJoin" in line)
+    assert "_lbin" in join and "_rbin" in join and join.count("predicate") == 2, join
+
+
 @pytest.mark.parametrize("job", ["keyed_running_sum", "count_trigger_accumulating", "count_trigger_evicting", "count_window_sums"])
 def test_keyed_scans_as_streams_equal_batch(spark, split_data, data_root, job):
     for folder in (split_data, os.path.join(data_root, "odd")):
