@@ -13,24 +13,28 @@ still partitioned and shuffled by Spark and handed to Python in Arrow batches:
   accumulator: partial accumulators per input partition, one shuffle of the
   partials, then merge and finish per key.  A hot key costs one partial per
   partition, not its rows.
-
-Grouped functions run as ``repartition(keys)`` + ``sortWithinPartitions`` +
-``mapInPandas``: Spark shuffles and sorts, and Python is entered once per
-partition (cutting groups out of sorted Arrow batches) rather than once per
-group, which dominates when groups are many and small.
 * :func:`flat_map_with_resource` - a per-partition function that opens a
   resource, expands each row into rows and closes the resource
   (``mapInPandas`` with ``try`` / ``finally``).
+
+Grouped functions run as ``repartition(keys)`` + ``sortWithinPartitions`` +
+``mapInArrow``: Spark shuffles and sorts, and Python is entered once per
+partition rather than once per group.  Windows are often many and small, so a
+group is a slice of plain lists (:class:`Rows`); a pandas frame for each would
+take longer than most functions.
 """
 
 from __future__ import annotations
 
+import math
 import pickle
 import sys
+from bisect import bisect_left
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from typing import Any
 
+import numpy as np
 import pandas as pd
 import pyarrow as pa
 from pyspark import cloudpickle
@@ -50,57 +54,97 @@ def _norm_key(k) -> tuple:
     return tuple(None if pd.isna(x) else x for x in k)
 
 
-def sorted_groups(batches: Iterator[pd.DataFrame], keys: list[str]) -> Iterator[pd.DataFrame]:
+def _values(column: pa.Array) -> list:
+    """The column as a list, with None for missing values."""
+    kind = column.type
+    if pa.types.is_string(kind):
+        return column.to_numpy(zero_copy_only=False).tolist()
+    if not (pa.types.is_integer(kind) or pa.types.is_floating(kind)):
+        return column.to_pylist()
+    values = column.fill_null(0).to_numpy(zero_copy_only=False).tolist()
+    if column.null_count:
+        for i in np.flatnonzero(column.is_null().to_numpy(zero_copy_only=False)):
+            values[i] = None
+    # One object for all NaN, so that keys holding it compare equal.
+    return [math.nan if v != v else v for v in values] if pa.types.is_floating(kind) else values
+
+
+class Rows:
+    """Some rows: ``rows["name"]`` lists a column's values (None if missing), ``len(rows)`` is their number."""
+
+    __slots__ = ("columns", "start", "stop")
+
+    def __init__(self, columns: dict[str, list], start: int, stop: int):
+        self.columns, self.start, self.stop = columns, start, stop
+
+    def __len__(self) -> int:
+        return self.stop - self.start
+
+    def __getitem__(self, name: str) -> list:
+        return self.columns[name][self.start:self.stop]
+
+    def first(self, name: str) -> Any:
+        return self.columns[name][self.start]
+
+    def frame(self) -> pd.DataFrame:
+        """The rows as a pandas frame, for functions that need one."""
+        return pd.DataFrame({name: self[name] for name in self.columns})
+
+
+def sorted_groups(batches: Iterator[pa.RecordBatch], keys: list[str]) -> Iterator[Rows]:
     """Cut batches sorted by ``keys`` into whole groups (a group may span batches)."""
-    carry = None
+    open_key, held = None, None
     for batch in batches:
-        if batch.empty:
+        if not batch.num_rows:
             continue
-        if carry is not None:
-            batch = pd.concat([carry, batch], ignore_index=True)
-        marks = batch[keys].astype("object").where(batch[keys].notna(), "\x00<null>")
-        change = (marks != marks.shift()).any(axis=1).to_numpy()
-        starts = list(change.nonzero()[0]) + [len(batch)]
-        for lo, hi in zip(starts[:-2], starts[1:-1]):
-            yield batch.iloc[lo:hi]
-        carry = batch.iloc[starts[-2]:].reset_index(drop=True)
-    if carry is not None and len(carry):
-        yield carry
+        columns = {name: _values(column) for name, column in zip(batch.schema.names, batch.columns)}
+        marks = list(zip(*(columns[k] for k in keys)))
+        starts = [0, *(i for i, (a, b) in enumerate(zip(marks, marks[1:]), 1) if a != b), len(marks)]
+        if held is not None and marks[0] == open_key:
+            for name, values in held.items():
+                values.extend(columns[name][:starts[1]])
+            if len(starts) == 2:
+                continue
+            del starts[0]
+        if held is not None:
+            yield Rows(held, 0, len(held[keys[0]]))
+        for start, stop in zip(starts[:-2], starts[1:-1]):
+            yield Rows(columns, start, stop)
+        open_key, held = marks[-1], {name: values[starts[-2]:] for name, values in columns.items()}
+    if held is not None:
+        yield Rows(held, 0, len(held[keys[0]]))
 
 
-def _per_group(df: DataFrame, keys: list[str], fn: Callable[[pd.DataFrame], Any], schema: str) -> DataFrame:
-    """Run ``fn`` on each group of ``keys``: hash-partition, sort, one Python call per partition.
+def _batch(records: list[dict], schema: pa.Schema) -> pa.RecordBatch:
+    return pa.RecordBatch.from_arrays([pa.array([r.get(f.name) for r in records], f.type) for f in schema], schema=schema)
 
-    ``fn`` returns a pandas frame, one row (a dict), a list of dicts, or None.
-    Rows of many groups are assembled into one frame per output batch.
-    """
-    names = df.sparkSession.createDataFrame([], schema).columns
 
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        frames, records = [], []
+def _per_group(df: DataFrame, keys: list[str], fn: Callable[[Rows], Any], schema: str,
+               order: tuple[str, ...] = ()) -> DataFrame:
+    """Run ``fn`` on each group of ``keys``: hash-partition, sort (also by ``order``), one Python call per partition.
 
-        def flush():
-            parts = frames + ([pd.DataFrame.from_records(records, columns=names)] if records else [])
-            return pd.concat(parts, ignore_index=True) if len(parts) > 1 else parts[0]
+    ``fn`` returns a pandas frame, one row (a dict), a list of dicts, or None.
+    Rows of many groups are assembled into one batch.
+    """
+    result = df.sparkSession.createDataFrame([], schema).toArrow().schema
 
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        records = []
         for group in sorted_groups(batches, keys):
             out = fn(group)
-            if out is None:
-                continue
-            if isinstance(out, pd.DataFrame):
-                if len(out):
-                    frames.append(out)
-            elif isinstance(out, dict):
+            if isinstance(out, dict):
                 records.append(out)
-            else:
+            elif isinstance(out, pd.DataFrame):
+                yield pa.RecordBatch.from_pandas(out, result, preserve_index=False)
+            elif out is not None:
                 records.extend(out)
-            if len(records) + sum(len(f) for f in frames) >= OUTPUT_BATCH_ROWS:
-                yield flush()
-                frames, records = [], []
-        if frames or records:
-            yield flush()
+            if len(records) >= OUTPUT_BATCH_ROWS:
+                yield _batch(records, result)
+                records = []
+        if records:
+            yield _batch(records, result)
 
-    return df.repartition(*keys).sortWithinPartitions(*keys).mapInPandas(run, schema)
+    return df.repartition(*keys).sortWithinPartitions(*keys, *order).mapInArrow(run, schema)
 
 
 @dataclass(frozen=True)
@@ -113,7 +157,7 @@ class WindowContext:
 
 
 def apply_window_function(df: DataFrame, keys: list[str], time_col: str, size_ms: int,
-                          fn: Callable[[WindowContext, pd.DataFrame], pd.DataFrame], schema: str,
+                          fn: Callable[[WindowContext, Rows], Any], schema: str,
                           watermark_col: str | None = None) -> DataFrame:
     """Run ``fn(context, rows)`` once per key and tumbling window of ``time_col``.
 
@@ -126,22 +170,19 @@ def apply_window_function(df: DataFrame, keys: list[str], time_col: str, size_ms
     staged = df.withColumn("_ws", (t - F.pmod(t, F.lit(int(size_ms)))).cast("bigint"))
     size = int(size_ms)
 
-    def run(rows: pd.DataFrame) -> pd.DataFrame:
-        start = int(rows["_ws"].iloc[0])
-        wm = None
-        if watermark_col is not None and rows[watermark_col].notna().any():
-            wm = int(rows[watermark_col].max())
-        key = tuple(None if pd.isna(rows[k].iloc[0]) else rows[k].iloc[0] for k in keys)
-        return fn(WindowContext(key, start, start + size, wm), rows)
+    def run(rows: Rows) -> Any:
+        start = rows.first("_ws")
+        met = [wm for wm in rows[watermark_col] if wm is not None] if watermark_col is not None else []
+        return fn(WindowContext(tuple(rows.first(k) for k in keys), start, start + size, max(met, default=None)), rows)
 
     return _per_group(staged, [*keys, "_ws"], run, schema)
 
 
 def cogroup_windows(left: DataFrame, right: DataFrame, key: str, time_col: str, size_ms: int,
-                    fn: Callable[[Any, int, pd.DataFrame, pd.DataFrame], pd.DataFrame], schema: str) -> DataFrame:
+                    fn: Callable[[Any, int, Rows, Rows], Any], schema: str) -> DataFrame:
     """Call ``fn(key, window_start_ms, left_rows, right_rows)`` per key and tumbling window.
 
-    Groups present on one side only get an empty frame for the other side.
+    Groups present on one side only get no rows for the other side.
     ``fn`` returns a frame, a row as a dict, rows, or None.
     """
     size = int(size_ms)
@@ -150,16 +191,14 @@ def cogroup_windows(left: DataFrame, right: DataFrame, key: str, time_col: str,
         t = F.col(time_col)
         return df.withColumn("_ws", (t - F.pmod(t, F.lit(size))).cast("bigint"))
 
-    def run(rows: pd.DataFrame) -> pd.DataFrame:
-        k = rows[key].iloc[0]
-        side = rows["_side"]
-        lrows = rows[side == 0]
-        rrows = rows[side == 1]
-        return fn(None if pd.isna(k) else k, int(rows["_ws"].iloc[0]), lrows, rrows)
+    def run(rows: Rows) -> Any:
+        middle = bisect_left(rows.columns["_side"], 1, rows.start, rows.stop)
+        return fn(rows.first(key), rows.first("_ws"), Rows(rows.columns, rows.start, middle),
+                  Rows(rows.columns, middle, rows.stop))
 
     both = windowed(left).withColumn("_side", F.lit(0)).unionByName(
         windowed(right).withColumn("_side", F.lit(1)), allowMissingColumns=True)
-    return _per_group(both, [key, "_ws"], run, schema)
+    return _per_group(both, [key, "_ws"], run, schema, order=("_side",))
 
 
 def reduce_windows(df: DataFrame, keys: list[str], time_col: str, size_ms: int, order_cols: list[str],

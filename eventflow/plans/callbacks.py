@@ -10,7 +10,6 @@ from __future__ import annotations
 import sys
 from collections.abc import Callable
 
-import numpy as np
 import pandas as pd
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
@@ -31,14 +30,14 @@ WINDOW_SUMMARY_SCHEMA = ("user_id int, window_start_ms bigint, window_end_ms big
                          "item_id_sum bigint, first_action string, last_action string, watermark_ms bigint")
 
 
-def window_summary(ctx: cb.WindowContext, rows: pd.DataFrame) -> dict:
+def window_summary(ctx: cb.WindowContext, rows: cb.Rows) -> dict:
     """Size, item sum and first / last action (arrival order) of one user's window."""
-    order = np.lexsort((rows["offset"].to_numpy(), rows["partition"].to_numpy(), rows["record_ms"].to_numpy()))
-    actions = rows["action"].to_numpy()[order]
-    items = rows["item_id"].dropna()
+    arrival, actions = list(zip(rows["record_ms"], rows["partition"], rows["offset"])), rows["action"]
+    items = [item for item in rows["item_id"] if item is not None]
     return {"user_id": ctx.key[0], "window_start_ms": ctx.window_start_ms, "window_end_ms": ctx.window_end_ms,
-            "event_count": len(rows), "item_id_sum": int(items.sum()) if len(items) else None,
-            "first_action": actions[0], "last_action": actions[-1], "watermark_ms": ctx.watermark_ms}
+            "event_count": len(rows), "item_id_sum": sum(items) if items else None,
+            "first_action": actions[arrival.index(min(arrival))], "last_action": actions[arrival.index(max(arrival))],
+            "watermark_ms": ctx.watermark_ms}
 
 
 def custom_window_function(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -59,11 +58,11 @@ PAIR_SUMMARY_SCHEMA = ("key string, window_start_ms bigint, left_count bigint, r
                        "left_sum bigint, right_sum bigint, pair_count bigint")
 
 
-def pair_summary(key, window_start_ms: int, left: pd.DataFrame, right: pd.DataFrame) -> dict:
+def pair_summary(key: str | None, window_start_ms: int, left: cb.Rows, right: cb.Rows) -> dict:
     """Per key and window: rows and sums of each side, and how many left-right pairs they form."""
-    def total(side: pd.DataFrame):
-        v = side["value"].dropna()
-        return int(v.sum()) if len(v) else None
+    def total(side: cb.Rows) -> int | None:
+        values = [value for value in side["value"] if value is not None]
+        return sum(values) if values else None
 
     return {"key": key, "window_start_ms": window_start_ms, "left_count": len(left),
             "right_count": len(right), "left_sum": total(left), "right_sum": total(right),

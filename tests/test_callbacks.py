@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import time
 
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -57,6 +58,19 @@ def test_reduce_function_may_depend_on_the_order(spark):
         (1, 0): "0123456789" * 1200, (None, 0): "ab", (2, 4000): "x"}
 
 
+def test_groups_are_cut_whole_and_cheaply():
+    """Made-up sorted rows in small batches: groups span batches, and many small ones take little time."""
+    keys = [None] * 7 + ["a"] * 5 + ["b"] + ["c"] * 4
+    table = pa.table({"k": pa.array(keys, pa.string()), "n": pa.array([None, *range(1, len(keys))], pa.int64())})
+    for size in (1, 3, 5, 100):
+        groups = [(g.first("k"), g["n"]) for g in cb.sorted_groups(table.to_batches(size), ["k"])]
+        assert groups == [(None, [None, 1, 2, 3, 4, 5, 6]), ("a", [7, 8, 9, 10, 11]), ("b", [12]), ("c", [13, 14, 15, 16])]
+    many = pa.table({"k": range(300_000), "value": range(300_000)})
+    began = time.process_time()
+    assert sum(sum(g["value"]) for g in cb.sorted_groups(many.to_batches(10_000), ["k"])) == 300_000 * 299_999 // 2
+    assert time.process_time() - began < 10
+
+
 def test_cogroup_function_sees_both_sides(spark, small_dir):
     data_dir = small_dir
     got = callbacks.custom_cogroup_function(spark, data_dir)
