@@ -71,6 +71,15 @@ def test_groups_are_cut_whole_and_cheaply():
     assert time.process_time() - began < 10
 
 
+def test_group_functions_may_return_frames_rows_or_nothing(spark):
+    """Made-up rows: a frame for one window, two rows for another, none for the third."""
+    df = spark.createDataFrame([("a", 1, 5), ("a", 2, None), ("b", 3, 7), ("c", 4, 1)], "k string, t long, v int")
+    answers = {"a": lambda rows: rows.frame()[["k", "v"]], "b": lambda rows: [{"k": "b", "v": v} for v in (7, None)]}
+    got = cb.apply_window_function(df, ["k"], "t", 10, lambda ctx, rows: answers.get(ctx.key[0], lambda rows: None)(rows),
+                                   "k string, v int")
+    assert rows_of(got) == sorted([("a", 5), ("a", None), ("b", 7), ("b", None)], key=repr)
+
+
 def test_cogroup_function_sees_both_sides(spark, small_dir):
     data_dir = small_dir
     got = callbacks.custom_cogroup_function(spark, data_dir)
