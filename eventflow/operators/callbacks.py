@@ -10,9 +10,9 @@ still partitioned and shuffled by Spark and handed to Python in Arrow batches:
 * :func:`reduce_windows` - a function of two rows folds each key and window in
   order; only the result so far is held, never the window's rows.
 * :func:`aggregate_with` - an incremental aggregation with a mergeable
-  accumulator: partial accumulators per input partition, one shuffle of the
-  partials, then merge and finish per key.  A hot key costs one partial per
-  partition, not its rows.
+  accumulator: partial accumulators per stretch of the input, one shuffle and
+  sort of the partials, then merge and finish per key.  A hot key costs one
+  partial per stretch, not its rows, and memory does not grow with the keys.
 * :func:`flat_map_with_resource` - a per-partition function that opens a
   resource, expands each row into rows and closes the resource
   (``mapInPandas`` with ``try`` / ``finally``).
@@ -47,6 +47,8 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 # Results of many small groups are handed back to Spark in batches of this many rows.
 OUTPUT_BATCH_ROWS = 10_000
+# Partial accumulators that a task holds before it hands them on.
+HELD_PARTIALS = 50_000
 
 
 def _norm_key(k) -> tuple:
@@ -264,7 +266,7 @@ class Accumulator:
 
 
 def aggregate_with(df: DataFrame, keys: list[str], acc: Accumulator, result_schema: str) -> DataFrame:
-    """Aggregate ``df`` per key with ``acc``: partials per partition, then merge per key.
+    """Aggregate ``df`` per key with ``acc``: partials per stretch of up to ``HELD_PARTIALS`` keys, then merge per key.
 
     ``result_schema`` lists the key columns followed by the finished values.
     """
@@ -273,29 +275,48 @@ def aggregate_with(df: DataFrame, keys: list[str], acc: Accumulator, result_sche
 
     def partials(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         state: dict = {}
+
+        def packed() -> pd.DataFrame:
+            return pd.DataFrame([(*k, pickle.dumps(v)) for k, v in state.items()], columns=[*keys, "_acc"])
+
         for batch in batches:
             if batch.empty:
                 continue
             for k, a in acc.add_grouped(batch, keys).items():
                 state[k] = acc.merge(state[k], a) if k in state else a
+            if len(state) >= HELD_PARTIALS:
+                yield packed()
+                state.clear()
         if state:
-            yield pd.DataFrame([(*k, pickle.dumps(v)) for k, v in state.items()], columns=[*keys, "_acc"])
+            yield packed()
+
+    result = df.sparkSession.createDataFrame([], result_schema).toArrow().schema
 
-    names = df.sparkSession.createDataFrame([], result_schema).columns
+    def finish(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        key, merged, done = None, None, []
+
+        def finished() -> pa.RecordBatch:
+            return pa.RecordBatch.from_arrays([pa.array(v, f.type) for v, f in zip(zip(*done), result)], schema=result)
 
-    def finish(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        merged: dict = {}
         for batch in batches:
-            for row in zip(*[batch[k] for k in keys], batch["_acc"]):
-                k = _norm_key(tuple(row[:-1]))
-                a = pickle.loads(row[-1])
-                merged[k] = acc.merge(merged[k], a) if k in merged else a
-        if merged:
-            yield pd.DataFrame([(*k, *acc.finish(v)) for k, v in merged.items()], columns=names)
-
-    partial = df.mapInPandas(partials, partial_schema)
-    # Partials of a key meet in one task: at most one per input partition.
-    return partial.repartition(*keys).mapInPandas(finish, result_schema)
+            *columns, packed = map(_values, batch.columns)
+            for next_key, a in zip(zip(*columns), map(pickle.loads, packed)):
+                if next_key == key:
+                    merged = acc.merge(merged, a)
+                    continue
+                if key is not None:
+                    done.append((*key, *acc.finish(merged)))
+                key, merged = next_key, a
+                if len(done) >= OUTPUT_BATCH_ROWS:
+                    yield finished()
+                    done.clear()
+        if key is not None:
+            done.append((*key, *acc.finish(merged)))
+            yield finished()
+
+    # Sorted, the partials of a key follow each other, so one accumulator is held at a time.
+    return df.mapInPandas(partials, partial_schema).repartition(*keys).sortWithinPartitions(*keys) \
+        .mapInArrow(finish, result_schema)
 
 
 def flat_map_with_resource(df: DataFrame, open_resource: Callable[[], Any],

@@ -49,6 +49,36 @@ def test_accumulator_equals_builtin_count(spark, small_dir):
         rows_of(behavior.user_window_counts(spark, data_dir))
 
 
+class MergesPerKey(cb.Accumulator):
+    """Counts rows, and how many merges its task made since the key finished before."""
+
+    merges = 0
+
+    def create(self):
+        return 0
+
+    def add(self, acc, rows):
+        return acc + len(rows)
+
+    def merge(self, a, b):
+        self.merges += 1
+        return a + b
+
+    def finish(self, acc):
+        merges, self.merges = self.merges, 0
+        return acc, merges
+
+
+def test_accumulators_are_held_for_few_keys_at_a_time(spark, monkeypatch):
+    """Made-up rows of 2,001 keys, one of them missing, ten rows each."""
+    monkeypatch.setattr(cb, "HELD_PARTIALS", 100)
+    key = F.col("id") % 2001
+    df = spark.range(20_010).repartition(5).select(F.when(key > 0, key).alias("k"), "id")
+    got = cb.aggregate_with(df, ["k"], MergesPerKey(), "k long, n long, merges long").collect()
+    assert sorted((r.k or 0, r.n) for r in got) == [(k, 10) for k in range(2001)]
+    assert 0 < max(r.merges for r in got) < 10
+
+
 def test_reduce_function_may_depend_on_the_order(spark):
     """Made-up rows: one window longer than an Arrow batch, one of a missing user, one lone row."""
     rows = [(1, i % 4000, i, str(i % 10)) for i in range(12_000)] + [(None, 5, 0, "a"), (None, 6, 1, "b"), (2, 4001, 7, "x")]
