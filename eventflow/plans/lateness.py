@@ -29,27 +29,48 @@ LATENESS_MS = 5000
 IDLE_MS = 20_000
 
 
+def decoded_live_topic(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+    """The live topic's valid events with an event time, and the records set aside with a reason, each once.
+
+    Every record is decoded a single time; the saved result, with the raw value
+    of records set aside only, serves both.
+    """
+    records = tables.broker_records(spark, data_dir).where(F.col("topic") == F.lit(LIVE_TOPIC))
+    decoded = rec.decode_records(records, keep_value=True) \
+        .withColumn("reason", F.coalesce("reason", F.when(F.col("ts").isNull(), F.lit("no_ts")))) \
+        .withColumn("value", F.when(F.col("reason").isNotNull(), F.col("value")))
+    decoded = materialize(spark, decoded, "decoded")
+    quarantined = decoded.where(F.col("reason").isNotNull()).select(
+        "topic", "partition", "offset", "record_ms", "value", "reason")
+    return (rec.distinct_records(decoded.where(F.col("reason").isNull()).drop("reason", "value")),
+            rec.distinct_records(quarantined))
+
+
 def classified_events(spark: SparkSession, data_dir: str, size_ms: int = WINDOW_MS, delay_ms: int = DELAY_MS,
                       lateness_ms: int = LATENESS_MS, topic: str = LIVE_TOPIC,
-                      rows_per_block: int = DEFAULT_ROWS_PER_BLOCK) -> DataFrame:
+                      rows_per_block: int = DEFAULT_ROWS_PER_BLOCK, events: DataFrame | None = None) -> DataFrame:
     """Valid live-topic events with window bounds, the watermark each met, and its status.
 
     The decoded events are written once as a table in the shared checkpoint
     folder: the block statistics and the scan then read them instead of
-    decoding the log twice, and the lineage is cut for recovery.
+    decoding the log twice, and the lineage is cut for recovery.  ``events`` are
+    the events when they are decoded already.
     """
-    events = materialize(spark, rec.valid_events(tables.broker_records(spark, data_dir), require_ts=True,
-                                                 topic=topic), "live-events")
+    if events is None:
+        events = rec.valid_events(tables.broker_records(spark, data_dir), require_ts=True, topic=topic)
+    events = materialize(spark, events, "live-events")
     return lt.classify(events, ARRIVAL, "ts", even_blocks(events, "record_ms", rows_per_block), size_ms, delay_ms, lateness_ms)
 
 
-def classified_by_slowest_partition(spark: SparkSession, data_dir: str,
-                                    rows_per_block: int = DEFAULT_ROWS_PER_BLOCK) -> DataFrame:
+def classified_by_slowest_partition(spark: SparkSession, data_dir: str, rows_per_block: int = DEFAULT_ROWS_PER_BLOCK,
+                                    events: DataFrame | None = None) -> DataFrame:
     """As :func:`classified_events`, with a watermark that waits for the slowest active partition."""
-    events = materialize(spark, rec.valid_events(tables.broker_records(spark, data_dir), require_ts=True,
-                                                 topic=LIVE_TOPIC), "live-events")
+    if events is None:
+        events = rec.valid_events(tables.broker_records(spark, data_dir), require_ts=True, topic=LIVE_TOPIC)
+    events = materialize(spark, events, "live-events")
     block = even_blocks(events, "record_ms", rows_per_block)
-    paced = lt.slowest_source(events, "partition", ARRIVAL, "ts", block, IDLE_MS, "slowest_ts")
+    # Saved, as the scan below reads it twice: for the blocks' totals and for the rows.
+    paced = materialize(spark, lt.slowest_source(events, "partition", ARRIVAL, "ts", block, IDLE_MS, "slowest_ts"), "paced")
     return lt.classify(paced, ARRIVAL, "ts", block, WINDOW_MS, DELAY_MS, LATENESS_MS, progress_col="slowest_ts")
 
 
@@ -132,18 +153,14 @@ def late_data_windows(spark: SparkSession, data_dir: str, rows_per_block: int =
     written for batch 0 with partition overwrite, so running the job again
     after a stop replaces its earlier output instead of adding to it.
     """
-    classified = materialize(spark, classified_events(spark, data_dir, rows_per_block=rows_per_block),
+    events, quarantined = decoded_live_topic(spark, data_dir)
+    classified = materialize(spark, classified_events(spark, data_dir, rows_per_block=rows_per_block, events=events),
                              "classified")
-    return _write_outputs(spark, data_dir, classified, output_dir or run_folder(spark, "late-data"))
+    return _write_outputs(quarantined, classified, output_dir or run_folder(spark, "late-data"))
 
 
-def _write_outputs(spark: SparkSession, data_dir: str, classified: DataFrame, out: str) -> DataFrame:
-    records = tables.broker_records(spark, data_dir).where(F.col("topic") == F.lit(LIVE_TOPIC))
-    decoded = rec.decode_records(records, keep_value=True)
-    quarantined = decoded.where(F.col("reason").isNotNull() | F.col("ts").isNull()) \
-        .withColumn("reason", F.coalesce("reason", F.lit("no_ts")))
-    upsert.append_batch(rec.distinct_records(quarantined.select(
-        "topic", "partition", "offset", "record_ms", "value", "reason")), os.path.join(out, "quarantine"), batch_id=0)
+def _write_outputs(quarantined: DataFrame, classified: DataFrame, out: str) -> DataFrame:
+    upsert.append_batch(quarantined, os.path.join(out, "quarantine"), batch_id=0)
     upsert.append_batch(classified.where(F.col("status") == F.lit(lt.TOO_LATE))
                         .select(*DECODED_COLUMNS, F.col("wm_before_ms").alias("wm_ms")),
                         os.path.join(out, "late_side_output"), batch_id=0)
@@ -177,8 +194,9 @@ def late_data_windows_by_partition_watermark(spark: SparkSession, data_dir: str,
     for.  On a topic with one partition this equals :func:`late_data_windows`; the
     outputs below ``output_dir`` are the same too.
     """
-    classified = materialize(spark, classified_by_slowest_partition(spark, data_dir, rows_per_block), "classified")
-    return _write_outputs(spark, data_dir, classified, output_dir or run_folder(spark, "late-data-partitions"))
+    events, quarantined = decoded_live_topic(spark, data_dir)
+    classified = materialize(spark, classified_by_slowest_partition(spark, data_dir, rows_per_block, events), "classified")
+    return _write_outputs(quarantined, classified, output_dir or run_folder(spark, "late-data-partitions"))
 
 
 _BY_PARTITION_SQL = f"""

@@ -7,9 +7,10 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
-from eventflow.operators import lateness as lt
+from eventflow.operators import lateness as lt, records as rec
 from eventflow.operators.ordering import time_block
 from eventflow.plans import lateness
+from eventflow.sources import tables
 from tests.conftest import rows_of
 
 
@@ -41,3 +42,19 @@ def test_one_partition_gives_the_plain_watermark(spark):
     sizes = (lateness.WINDOW_MS, lateness.DELAY_MS, lateness.LATENESS_MS)
     got = lt.classify(paced, lateness.ARRIVAL, "ts", block, *sizes, progress_col="slowest_ts").drop("slowest_ts")
     assert rows_of(got) == rows_of(lt.classify(events, lateness.ARRIVAL, "ts", block, *sizes))
+
+
+@pytest.mark.parametrize("job", [lateness.late_data_windows_by_partition_watermark, lateness.late_data_windows])
+def test_jobs_decode_each_record_once(spark, data_root, monkeypatch, tmp_path, job):
+    """Events and quarantine come from one decoding, and together hold every record of the topic."""
+    calls, decode = [], rec.decode_records
+    monkeypatch.setattr(rec, "decode_records", lambda *args, **kwargs: calls.append(args) or decode(*args, **kwargs))
+    folder = os.path.join(data_root, "sf0.001")
+    job(spark, folder, output_dir=str(tmp_path))
+    assert len(calls) == 1
+    records = tables.broker_records(spark, folder).where(F.col("topic") == lateness.LIVE_TOPIC)
+    events = rec.valid_events(records, require_ts=True)
+    aside = spark.read.parquet(str(tmp_path / "quarantine"))
+    want = records.select(*rec.RECORD_KEY, "value").distinct().join(events, rec.RECORD_KEY, "left_anti")
+    assert aside.where("reason is null").count() == 0 and want.count() > 0
+    assert rows_of(aside.select(*rec.RECORD_KEY, "value")) == rows_of(want)
