@@ -4,6 +4,11 @@ The output is factored: the state predicts the next token's class, and for
 frequent words also the word within its class.  Other classes hold words whose
 share within the class is fixed elsewhere.  Many texts run side by side, one per
 lane, and the state of a lane is carried from window to window until its text ends.
+
+All weights lie in one vector, with biases as the last row of their matrix, and
+what does not depend on the state is computed for a whole window at once: the
+matrices are small, so that the number of calls and of passes over memory decides
+how long training takes.
 """
 
 from __future__ import annotations
@@ -16,6 +21,7 @@ import numpy as np
 WIDTH = 24
 LANES = 256
 WINDOW = 20
+BLOCK = 16_384     # weights that are updated together, few enough to stay in the processor's cache
 
 
 @dataclass
@@ -32,39 +38,70 @@ def new_weights(n_inputs: int, group_counts: np.ndarray, word_counts: np.ndarray
     """Small random weights; the biases begin at the frequencies of classes and of words in them."""
     draw = np.random.default_rng(7)
     some = lambda *shape: draw.normal(0, 0.08, shape).astype(np.float32)
-    words = np.where(word_counts > 0, np.log(np.maximum(word_counts, 1)), -30).astype(np.float32)
-    return {
-        "inputs": some(n_inputs, 3 * WIDTH), "gates": some(WIDTH, 2 * WIDTH), "state": some(WIDTH, WIDTH),
-        "groups": some(WIDTH, len(group_counts)), "group_bias": np.log(group_counts + 0.5).astype(np.float32),
-        "words": some(len(word_counts), WIDTH, word_counts.shape[1]), "word_bias": words}
-
-
-def _sigmoid(x: np.ndarray) -> np.ndarray:
-    return 0.5 + 0.5 * np.tanh(0.5 * x)
-
-
-def _step(w: dict, x: np.ndarray, h: np.ndarray) -> tuple[np.ndarray, ...]:
-    gate = _sigmoid(x[:, :2 * WIDTH] + h @ w["gates"])
-    update, reset = gate[:, :WIDTH], gate[:, WIDTH:]
-    new = np.tanh(x[:, 2 * WIDTH:] + (reset * h) @ w["state"])
-    return h + update * (new - h), update, reset, new
+    gates = lambda x: np.ascontiguousarray(x.reshape(len(x), -1, WIDTH).transpose(1, 0, 2))
+    inputs, update_reset, state = some(n_inputs, 3 * WIDTH), some(WIDTH, 2 * WIDTH), some(WIDTH, WIDTH)
+    groups, words = some(WIDTH, len(group_counts)), some(len(word_counts), WIDTH, word_counts.shape[1])
+    group_bias = np.log(group_counts + 0.5).astype(np.float32)
+    word_bias = np.where(word_counts > 0, np.log(np.maximum(word_counts, 1)), -30).astype(np.float32)
+    return {"inputs": gates(inputs), "gates": gates(update_reset), "state": state,
+            "groups": np.concatenate([groups, group_bias[None]]),
+            "words": np.concatenate([words, word_bias[:, None]], axis=1)}
+
+
+def _views(flat: np.ndarray, like: dict[str, np.ndarray]) -> dict[str, np.ndarray]:
+    """Parts of one vector in the shapes of ``like``."""
+    ends = np.cumsum([v.size for v in like.values()])
+    return {k: part.reshape(v.shape) for (k, v), part in zip(like.items(), np.split(flat, ends[:-1]))}
+
+
+def _step(w: dict, x: np.ndarray, h: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The state after one token, its gates (update, reset) and the proposed state; ``x``: gate x lane x width."""
+    gate = h @ w["gates"]
+    gate += x[:2]
+    gate *= 0.5
+    np.tanh(gate, out=gate)
+    gate *= 0.5
+    gate += 0.5
+    new = (gate[1] * h) @ w["state"]
+    new += x[2]
+    np.tanh(new, out=new)
+    after = new - h
+    after *= gate[0]
+    after += h
+    return after, gate, new
+
+
+def _choice(scores: np.ndarray, chosen: np.ndarray) -> np.ndarray:
+    """Natural log probability of the chosen columns; ``scores`` is overwritten."""
+    scores -= scores.max(axis=1, keepdims=True)
+    own = scores[np.arange(len(chosen)), chosen]
+    np.exp(scores, out=scores)
+    return own - np.log(scores @ np.ones(scores.shape[1], np.float32))
 
 
-def _choice(scores: np.ndarray, chosen: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Natural log probability of the chosen columns, and all probabilities."""
+def _error(scores: np.ndarray, chosen: np.ndarray, share: np.float32) -> np.ndarray:
+    """Probabilities less the choice, times ``share``; ``scores`` is overwritten."""
     scores -= scores.max(axis=1, keepdims=True)
-    own = scores[np.arange(len(chosen)), chosen]
     np.exp(scores, out=scores)
-    total = scores.sum(axis=1, keepdims=True)
-    return own - np.log(total[:, 0]), scores / total
+    scores *= (share / (scores @ np.ones(scores.shape[1], np.float32)))[:, None]
+    scores[np.arange(len(chosen)), chosen] -= share
+    return scores
 
 
-def _by_class(group: np.ndarray, member: np.ndarray):
-    """Places of the tokens of each class that predicts words."""
+def _by_class(group: np.ndarray, member: np.ndarray) -> tuple[np.ndarray, list[tuple[int, int, int]]]:
+    """Places of the tokens whose class predicts words, class by class, and each class with its begin and end."""
     at = np.flatnonzero(member >= 0)
-    at = at[np.argsort(group[at], kind="stable")]
-    kinds, first = np.unique(group[at], return_index=True)
-    return zip(kinds, np.split(at, first[1:])) if len(at) else ()
+    kinds = group[at].astype(np.int16)
+    at = at[np.argsort(kinds, kind="stable")]
+    ends = np.cumsum(np.bincount(kinds)).tolist()
+    return at, [(k, a, b) for k, (a, b) in enumerate(zip([0, *ends], ends)) if a < b]
+
+
+def _word_scores(w: dict, states: np.ndarray, classes: list[tuple[int, int, int]]) -> np.ndarray:
+    scores = np.empty((len(states), w["words"].shape[2]), np.float32)
+    for kind, a, b in classes:
+        np.matmul(states[a:b], w["words"][kind], out=scores[a:b])
+    return scores
 
 
 def log_probabilities(w: dict, tokens: Tokens) -> np.ndarray:
@@ -87,64 +124,81 @@ def log_probabilities(w: dict, tokens: Tokens) -> np.ndarray:
     place = np.full((int(filled.max()), n_lanes), -1)
     for column, lane in enumerate(rank):
         place[:filled[lane], column] = np.concatenate(lanes[lane])
-    active = (place >= 0).sum(axis=1)
+    active = (place >= 0).sum(axis=1).tolist()
     h = np.zeros((n_lanes, WIDTH), np.float32)
     for begin in range(0, len(place), WINDOW):
-        states, where = [], []
-        for t in range(begin, min(begin + WINDOW, len(place))):
-            at = place[t, :active[t]]
-            h = h[:active[t]]
-            h[tokens.fresh[at]] = 0
-            h = _step(w, w["inputs"][tokens.seen[at]], h)[0]
-            states.append(h)
-            where.append(at)
-        states, where = np.concatenate(states), np.concatenate(where)
+        counts = active[begin:begin + WINDOW]
+        where = np.concatenate([row[:k] for row, k in zip(place[begin:begin + WINDOW], counts)])
+        x, fresh = w["inputs"].take(tokens.seen[where], axis=1), tokens.fresh[where]
+        states, at = np.ones((len(where), WIDTH + 1), np.float32), 0
+        for k in counts:
+            h = h[:k]
+            h[fresh[at:at + k]] = 0
+            h = _step(w, x[:, at:at + k], h)[0]
+            states[at:at + k, :WIDTH] = h
+            at += k
         group, member = tokens.group[where], tokens.member[where]
-        chance = _choice(states @ w["groups"] + w["group_bias"], group)[0].astype(float)
-        for kind, own in _by_class(group, member):
-            chance[own] += _choice(states[own] @ w["words"][kind] + w["word_bias"][kind], member[own])[0]
+        chance = _choice(states @ w["groups"], group).astype(float)
+        own, classes = _by_class(group, member)
+        chance[own] += _choice(_word_scores(w, states[own], classes), member[own])
         result[where] = chance
     return result
 
 
-def _gradients(w: dict, tokens: Tokens, at: np.ndarray, h: np.ndarray) -> tuple[dict, np.ndarray]:
-    """Gradients of one window (``at``: step x lane), and the state after it."""
-    grad = {k: np.zeros_like(v) for k, v in w.items()}
-    kept, states = [], []
-    for row in at:
-        h = np.where(tokens.fresh[row][:, None], np.float32(0), h)
-        new = _step(w, w["inputs"][tokens.seen[row]], h)
-        kept.append((h, *new[1:]))
-        h = new[0]
-        states.append(h)
-    flat, every = at.ravel(), np.concatenate(states)
-    group, member = tokens.group[flat], tokens.member[flat]
-    error = _choice(every @ w["groups"] + w["group_bias"], group)[1]
-    error[np.arange(len(flat)), group] -= 1
-    grad["groups"], grad["group_bias"] = every.T @ error, error.sum(axis=0)
-    back = error @ w["groups"].T
-    for kind, own in _by_class(group, member):
-        error = _choice(every[own] @ w["words"][kind] + w["word_bias"][kind], member[own])[1]
-        error[np.arange(len(own)), member[own]] -= 1
-        grad["words"][kind], grad["word_bias"][kind] = every[own].T @ error, error.sum(axis=0)
-        back[own] += error @ w["words"][kind].T
-    back = back.reshape(*at.shape, WIDTH)
-    later, inputs = np.zeros_like(h), []
-    for t in range(len(at) - 1, -1, -1):
-        before, update, reset, new = kept[t]
-        d = back[t] + later
-        d_new = d * update * (1 - new**2)
-        d_mixed = d_new @ w["state"].T
-        d_gate = np.concatenate([d * (new - before) * update * (1 - update), d_mixed * before * reset * (1 - reset)], axis=1)
-        grad["gates"] += before.T @ d_gate
-        grad["state"] += (reset * before).T @ d_new
-        later = (d * (1 - update) + d_mixed * reset + d_gate @ w["gates"].T) * ~tokens.fresh[at[t]][:, None]
-        inputs.append(np.concatenate([d_gate, d_new], axis=1))
-    seen = tokens.seen[at[::-1].ravel()]
-    order = np.argsort(seen, kind="stable")
-    rows, first = np.unique(seen[order], return_index=True)
-    grad["inputs"][rows] = np.add.reduceat(np.concatenate(inputs)[order], first)
-    return grad, h
+def _gradients(w: dict, tokens: Tokens, at: np.ndarray, h: np.ndarray, grad: dict) -> np.ndarray:
+    """Fill ``grad`` with the mean gradients of one window (``at``: step x lane); returns the state after it."""
+    steps, lanes = at.shape
+    flat, share = at.ravel(), np.float32(1 / at.size)
+    seen, group, member, going = tokens.seen[flat], tokens.group[flat], tokens.member[flat], ~tokens.fresh[at]
+    x = w["inputs"].take(seen, axis=1).reshape(3, steps, lanes, WIDTH)
+    before, new = np.empty((2, steps, lanes, WIDTH), np.float32)
+    gate, states = np.empty((2, steps, lanes, WIDTH), np.float32), np.ones((steps, lanes, WIDTH + 1), np.float32)
+    starts = (~going.all(axis=1)).tolist()
+    for t in range(steps):
+        before[t] = h * going[t][:, None] if starts[t] else h
+        h, gate[:, t], new[t] = _step(w, x[:, t], before[t])
+        states[t, :, :WIDTH] = h
+    states = states.reshape(-1, WIDTH + 1)
+    error = _error(states @ w["groups"], group, share)
+    np.matmul(states.T, error, out=grad["groups"])
+    back = error @ w["groups"][:-1].T
+    own, classes = _by_class(group, member)
+    own_states = states[own]
+    error, own_back = _error(_word_scores(w, own_states, classes), member[own], share), np.empty((len(own), WIDTH), np.float32)
+    grad["words"].fill(0)
+    for kind, a, b in classes:
+        np.matmul(own_states[a:b].T, error[a:b], out=grad["words"][kind])
+        np.matmul(error[a:b], w["words"][kind, :-1].T, out=own_back[a:b])
+    back[own] += own_back
+    back = back.reshape(steps, lanes, WIDTH)
+    # How a change of the state after a token acts on its gates and on the state before.
+    update, reset = gate
+    keep, held = 1 - update, reset * before
+    to_new, to_update, to_reset = update * (1 - new * new), (new - before) * update * keep, held * (1 - reset)
+    later, change = np.zeros_like(h), np.empty((3, steps, lanes, WIDTH), np.float32)
+    gates_back, state_back = np.ascontiguousarray(w["gates"].transpose(0, 2, 1)), np.ascontiguousarray(w["state"].T)
+    for t in range(steps - 1, -1, -1):
+        later += back[t]
+        d_new = np.multiply(later, to_new[t], out=change[2, t])
+        d_held = d_new @ state_back
+        np.multiply(later, to_update[t], out=change[0, t])
+        np.multiply(d_held, to_reset[t], out=change[1, t])
+        d_gates = change[:2, t] @ gates_back
+        later *= keep[t]
+        d_held *= reset[t]
+        later += d_held
+        later += d_gates[0]
+        later += d_gates[1]
+        if starts[t]:
+            later *= going[t][:, None]
+    change = change.reshape(3, -1, WIDTH)
+    np.matmul(before.reshape(-1, WIDTH).T, change[:2], out=grad["gates"])
+    np.matmul(held.reshape(-1, WIDTH).T, change[2], out=grad["state"])
+    grad["inputs"].fill(0)
+    place = (seen * WIDTH)[:, None] + np.arange(WIDTH)
+    for part, own_change in zip(grad["inputs"], change):
+        np.add.at(part.ravel(), place.ravel(), own_change.ravel())
+    return h
 
 
 def train(w: dict, chunks: Iterable[Tokens], lanes: int = 64, rate: float = 0.01) -> tuple[dict, int]:
@@ -152,8 +206,11 @@ def train(w: dict, chunks: Iterable[Tokens], lanes: int = 64, rate: float = 0.01
 
     Only one chunk is held at a time.
     """
-    w = {k: v.copy() for k, v in w.items()}
-    mean, spread = ({k: np.zeros_like(v) for k, v in w.items()} for _ in range(2))
+    flat = np.concatenate([v.ravel() for v in w.values()])
+    w, grad = _views(flat, w), np.zeros_like(flat)
+    grads, mean, spread = _views(grad, w), np.zeros_like(flat), np.zeros_like(flat)
+    blocks = [tuple(v[a:a + BLOCK] for v in (flat, grad, mean, spread)) for a in range(0, len(flat), BLOCK)]
+    root = np.empty(BLOCK, np.float32)
     total = step = 0
     for tokens in chunks:
         n = len(tokens.seen)
@@ -165,11 +222,19 @@ def train(w: dict, chunks: Iterable[Tokens], lanes: int = 64, rate: float = 0.01
         h = np.zeros((width, WIDTH), np.float32)
         for begin in range(0, length, WINDOW):
             step += 1
-            at = place[begin:begin + WINDOW]
-            grad, h = _gradients(w, tokens, at, h)
-            for k, g in grad.items():
-                g /= at.size
-                mean[k] += 0.1 * (g - mean[k])
-                spread[k] += 0.01 * (g * g - spread[k])
-                w[k] -= rate * (mean[k] / (1 - 0.9**step)) / (np.sqrt(spread[k] / (1 - 0.99**step)) + 1e-6)
+            h = _gradients(w, tokens, place[begin:begin + WINDOW], h, grads)
+            # Both averages are kept as plain decaying sums; their factors, 0.1 and 0.01, go into the step.
+            even = np.sqrt(1 - 0.99**step)
+            size, least = np.float32(rate * even / (1 - 0.9**step)), np.float32(1e-5 * even)
+            for weight, g, m, s in blocks:
+                r = root[:len(g)]
+                m *= 0.9
+                m += g
+                s *= 0.99
+                s += np.multiply(g, g, out=r)
+                np.sqrt(s, out=r)
+                r += least
+                np.divide(m, r, out=r)
+                r *= size
+                weight -= r
     return w, total
