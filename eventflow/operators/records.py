@@ -16,15 +16,12 @@ def distinct_records(df: DataFrame) -> DataFrame:
     """One row per (topic, partition, offset).
 
     Rows equal in those three columns are copies of one record, equal in every
-    column, so any copy will do.  Frames carrying the raw bytes use
-    ``distinct()``: a hash aggregation on the whole row, where keeping the
-    first of each binary column would need a sort-based aggregation.  Both
-    combine copies map-side before the shuffle.  Project away unneeded
-    columns first so the shuffle stays narrow.
+    column, so whole rows are compared: a hash aggregation, where keeping the
+    first of each text or binary column would sort all rows before and after
+    the shuffle.  Copies are combined map-side.  Project away unneeded columns
+    first so the shuffle stays narrow.
     """
-    if any(f.dataType.typeName() == "binary" for f in df.schema.fields):
-        return df.distinct()
-    return df.dropDuplicates(RECORD_KEY)
+    return df.distinct()
 
 
 def decode_records(records: DataFrame, keep_value: bool = False) -> DataFrame:

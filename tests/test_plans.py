@@ -8,7 +8,9 @@ import os
 
 import pytest
 
+from eventflow.operators import records
 from eventflow.plans import behavior, lateness, log_ops, tuples
+from eventflow.sources import tables
 
 PYTHON_NODES = ("PythonUDF", "ArrowEvalPython", "MapInPandas", "FlatMapGroupsInPandas", "BatchEvalPython")
 
@@ -49,3 +51,10 @@ def test_scan_columns_are_pruned(spark, small):
 def test_global_watermark_scan_is_partitioned_by_block(spark, small):
     text = _plan(lateness.lateness_status(spark, small, rows_per_block=50))
     assert "hashpartitioning(_blk" in text
+
+
+def test_copies_of_records_are_found_without_sorting(spark, small):
+    events = records.valid_events(tables.broker_records(spark, small), require_ts=True)
+    text = _plan(events)
+    assert "HashAggregate" in text and "Sort" not in text
+    assert events.count() == events.select(*records.RECORD_KEY).distinct().count()
