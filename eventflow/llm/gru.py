@@ -5,10 +5,11 @@ frequent words also the word within its class.  Other classes hold words whose
 share within the class is fixed elsewhere.  Many texts run side by side, one per
 lane, and the state of a lane is carried from window to window until its text ends.
 
-All weights lie in one vector, with biases as the last row of their matrix, and
-what does not depend on the state is computed for a whole window at once: the
+All weights lie in one vector, with the output's biases as the last row of their matrix,
+and what does not depend on the state is computed for a whole window at once: the
 matrices are small, so that the number of calls and of passes over memory decides
-how long training takes.
+how long training takes.  For the same reason lanes are columns while states follow
+each other, so that each gate is one run of memory; for the output each token is a row.
 """
 
 from __future__ import annotations
@@ -22,6 +23,10 @@ WIDTH = 24
 LANES = 256
 WINDOW = 20
 BLOCK = 16_384     # weights that are updated together, few enough to stay in the processor's cache
+SAFE = 60          # scores up to this size have an exponential that float32 holds
+_HALF = np.float32(0.5)
+# Gates are computed as tanh of half their input.
+_SCALE = np.repeat(np.array([0.5, 0.5, 1], np.float32), WIDTH)
 
 
 @dataclass
@@ -35,17 +40,16 @@ class Tokens:
 
 
 def new_weights(n_inputs: int, group_counts: np.ndarray, word_counts: np.ndarray) -> dict[str, np.ndarray]:
-    """Small random weights; the biases begin at the frequencies of classes and of words in them."""
+    """Small random weights; the biases begin at the shares of classes and of words in them."""
     draw = np.random.default_rng(7)
     some = lambda *shape: draw.normal(0, 0.08, shape).astype(np.float32)
-    gates = lambda x: np.ascontiguousarray(x.reshape(len(x), -1, WIDTH).transpose(1, 0, 2))
     inputs, update_reset, state = some(n_inputs, 3 * WIDTH), some(WIDTH, 2 * WIDTH), some(WIDTH, WIDTH)
     groups, words = some(WIDTH, len(group_counts)), some(len(word_counts), WIDTH, word_counts.shape[1])
-    group_bias = np.log(group_counts + 0.5).astype(np.float32)
-    word_bias = np.where(word_counts > 0, np.log(np.maximum(word_counts, 1)), -30).astype(np.float32)
-    return {"inputs": gates(inputs), "gates": gates(update_reset), "state": state,
-            "groups": np.concatenate([groups, group_bias[None]]),
-            "words": np.concatenate([words, word_bias[:, None]], axis=1)}
+    group_bias = np.log((group_counts + 0.5) / (group_counts + 0.5).sum())
+    word_bias = np.where(word_counts > 0, np.log(np.maximum(word_counts, 1) / np.maximum(word_counts.sum(axis=1), 1)[:, None]), -30)
+    with_bias = lambda x, bias: np.concatenate([x, bias[..., None, :].astype(np.float32)], axis=-2)
+    return {"inputs": inputs, "gates": update_reset.T.copy(), "state": state.T.copy(),
+            "groups": with_bias(groups, group_bias), "words": with_bias(words, word_bias)}
 
 
 def _views(flat: np.ndarray, like: dict[str, np.ndarray]) -> dict[str, np.ndarray]:
@@ -54,38 +58,48 @@ def _views(flat: np.ndarray, like: dict[str, np.ndarray]) -> dict[str, np.ndarra
     return {k: part.reshape(v.shape) for (k, v), part in zip(like.items(), np.split(flat, ends[:-1]))}
 
 
-def _step(w: dict, x: np.ndarray, h: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The state after one token, its gates (update, reset) and the proposed state; ``x``: gate x lane x width."""
-    gate = h @ w["gates"]
-    gate += x[:2]
-    gate *= 0.5
-    np.tanh(gate, out=gate)
-    gate *= 0.5
-    gate += 0.5
-    new = (gate[1] * h) @ w["state"]
-    new += x[2]
-    np.tanh(new, out=new)
-    after = new - h
-    after *= gate[0]
+def _step(gates: np.ndarray, state: np.ndarray, x: np.ndarray, h: np.ndarray,
+          gate: np.ndarray, held: np.ndarray, new: np.ndarray, change: np.ndarray, after: np.ndarray) -> None:
+    """One token in each lane: fills the gates (update, reset), what the reset gate leaves of the
+    state ``h``, the proposed state, its difference from ``h``, and the state after the token."""
+    np.dot(gates, h, gate)
+    gate += x[:2 * WIDTH]
+    np.tanh(gate, gate)
+    gate *= _HALF
+    gate += _HALF
+    np.multiply(gate[WIDTH:], h, held)
+    np.dot(state, held, new)
+    new += x[2 * WIDTH:]
+    np.tanh(new, new)
+    np.subtract(new, h, change)
+    np.multiply(change, gate[:WIDTH], after)
     after += h
-    return after, gate, new
+
+
+def _exponentials(scores: np.ndarray) -> np.ndarray:
+    """Replace scores by their exponentials; returns the sum of each row."""
+    np.exp(scores, scores)
+    return scores @ np.ones(scores.shape[1], np.float32)
+
+
+def _in_range(scores: np.ndarray) -> np.ndarray:
+    """Scores whose exponentials float32 holds: rows are shifted if they need it, which leaves probabilities as they are."""
+    if scores.size and max(scores.max(), -scores.min()) > SAFE:
+        scores -= scores.max(axis=1, keepdims=True)
+    return scores
 
 
 def _choice(scores: np.ndarray, chosen: np.ndarray) -> np.ndarray:
     """Natural log probability of the chosen columns; ``scores`` is overwritten."""
-    scores -= scores.max(axis=1, keepdims=True)
-    own = scores[np.arange(len(chosen)), chosen]
-    np.exp(scores, out=scores)
-    return own - np.log(scores @ np.ones(scores.shape[1], np.float32))
+    own = _in_range(scores)[np.arange(len(chosen)), chosen]
+    return own - np.log(_exponentials(scores))
 
 
 def _error(scores: np.ndarray, chosen: np.ndarray, share: np.float32) -> np.ndarray:
-    """Probabilities less the choice, times ``share``; ``scores`` is overwritten."""
-    scores -= scores.max(axis=1, keepdims=True)
-    np.exp(scores, out=scores)
-    scores *= (share / (scores @ np.ones(scores.shape[1], np.float32)))[:, None]
-    scores[np.arange(len(chosen)), chosen] -= share
-    return scores
+    """Probabilities less the choice, but for the factor of each row that is returned; ``scores`` is overwritten."""
+    total = _exponentials(_in_range(scores))
+    scores[np.arange(len(chosen)), chosen] -= total
+    return (share / total)[:, None]
 
 
 def _by_class(group: np.ndarray, member: np.ndarray) -> tuple[np.ndarray, list[tuple[int, int, int]]]:
@@ -100,7 +114,7 @@ def _by_class(group: np.ndarray, member: np.ndarray) -> tuple[np.ndarray, list[t
 def _word_scores(w: dict, states: np.ndarray, classes: list[tuple[int, int, int]]) -> np.ndarray:
     scores = np.empty((len(states), w["words"].shape[2]), np.float32)
     for kind, a, b in classes:
-        np.matmul(states[a:b], w["words"][kind], out=scores[a:b])
+        np.dot(states[a:b], w["words"][kind], scores[a:b])
     return scores
 
 
@@ -125,18 +139,22 @@ def log_probabilities(w: dict, tokens: Tokens) -> np.ndarray:
     for column, lane in enumerate(rank):
         place[:filled[lane], column] = np.concatenate(lanes[lane])
     active = (place >= 0).sum(axis=1).tolist()
-    h = np.zeros((n_lanes, WIDTH), np.float32)
+    gates, h = w["gates"] * _HALF, np.zeros((WIDTH, n_lanes), np.float32)
     for begin in range(0, len(place), WINDOW):
-        counts = active[begin:begin + WINDOW]
-        where = np.concatenate([row[:k] for row, k in zip(place[begin:begin + WINDOW], counts)])
-        x, fresh = w["inputs"].take(tokens.seen[where], axis=1), tokens.fresh[where]
-        states, at = np.ones((len(where), WIDTH + 1), np.float32), 0
-        for k in counts:
-            h = h[:k]
-            h[fresh[at:at + k]] = 0
-            h = _step(w, x[:, at:at + k], h)[0]
-            states[at:at + k, :WIDTH] = h
-            at += k
+        # Lanes that end in this window run on to its end; what they give there is dropped.
+        k = active[begin]
+        where = place[begin:begin + WINDOW, :k]
+        steps, fresh, h = len(where), tokens.fresh[where], h[:, :k].copy()
+        where = where.ravel()
+        x, after = _inputs(w, tokens.seen[where], steps), np.empty((steps, WIDTH, k), np.float32)
+        gate, (held, new, change) = np.empty((2 * WIDTH, k), np.float32), np.empty((3, WIDTH, k), np.float32)
+        for t, some in enumerate(fresh.any(axis=1).tolist()):
+            if some:
+                h = h * ~fresh[t]
+            _step(gates, w["state"], x[t], h, gate, held, new, change, after[t])
+            h = after[t]
+        going = where >= 0
+        states, where = _states(after)[going], where[going]
         group, member = tokens.group[where], tokens.member[where]
         chance = _choice(states @ w["groups"], group).astype(float)
         own, classes = _by_class(group, member)
@@ -145,60 +163,95 @@ def log_probabilities(w: dict, tokens: Tokens) -> np.ndarray:
     return result
 
 
+def _inputs(w: dict, seen: np.ndarray, steps: int) -> np.ndarray:
+    """What the tokens before add to the gates and the proposed state: step x (3 x width) x lane."""
+    rows = w["inputs"].take(seen, axis=0)
+    rows *= _SCALE
+    return np.ascontiguousarray(rows.reshape(steps, -1, 3 * WIDTH).transpose(0, 2, 1))
+
+
+def _columns(values: np.ndarray) -> np.ndarray:
+    """From step x width x lane to one column for each token."""
+    return values.transpose(1, 0, 2).reshape(values.shape[1], -1)
+
+
+def _states(after: np.ndarray) -> np.ndarray:
+    """States as rows, with a last column of ones for the biases."""
+    steps, width, lanes = after.shape
+    states = np.ones((steps, lanes, width + 1), np.float32)
+    states[:, :, :width] = after.transpose(0, 2, 1)
+    return states.reshape(-1, width + 1)
+
+
 def _gradients(w: dict, tokens: Tokens, at: np.ndarray, h: np.ndarray, grad: dict) -> np.ndarray:
-    """Fill ``grad`` with the mean gradients of one window (``at``: step x lane); returns the state after it."""
+    """Fill ``grad`` with the mean gradients of one window (``at``: step x lane); returns the state after it.
+
+    States go in and out as lane x width.
+    """
     steps, lanes = at.shape
     flat, share = at.ravel(), np.float32(1 / at.size)
-    seen, group, member, going = tokens.seen[flat], tokens.group[flat], tokens.member[flat], ~tokens.fresh[at]
-    x = w["inputs"].take(seen, axis=1).reshape(3, steps, lanes, WIDTH)
-    before, new = np.empty((2, steps, lanes, WIDTH), np.float32)
-    gate, states = np.empty((2, steps, lanes, WIDTH), np.float32), np.ones((steps, lanes, WIDTH + 1), np.float32)
-    starts = (~going.all(axis=1)).tolist()
+    seen, group, member, fresh = tokens.seen[flat], tokens.group[flat], tokens.member[flat], tokens.fresh[at]
+    x = _inputs(w, seen, steps)
+    gate, (before, held, new, change, after) = np.empty_like(x[:, :2 * WIDTH]), np.empty((5, steps, WIDTH, lanes), np.float32)
+    gates, h, starts = w["gates"] * _HALF, h.T, fresh.any(axis=1).tolist()
     for t in range(steps):
-        before[t] = h * going[t][:, None] if starts[t] else h
-        h, gate[:, t], new[t] = _step(w, x[:, t], before[t])
-        states[t, :, :WIDTH] = h
-    states = states.reshape(-1, WIDTH + 1)
-    error = _error(states @ w["groups"], group, share)
-    np.matmul(states.T, error, out=grad["groups"])
+        before[t] = h
+        if starts[t]:
+            before[t][:, fresh[t]] = 0
+        _step(gates, w["state"], x[t], before[t], gate[t], held[t], new[t], change[t], after[t])
+        h = after[t]
+    states = _states(after)
+    # Errors lack a factor for each row, which goes into the smaller matrix of each product.
+    error = states @ w["groups"]
+    factor = _error(error, group, share)
+    np.dot((states * factor).T, error, grad["groups"])
     back = error @ w["groups"][:-1].T
+    back *= factor
     own, classes = _by_class(group, member)
-    own_states = states[own]
-    error, own_back = _error(_word_scores(w, own_states, classes), member[own], share), np.empty((len(own), WIDTH), np.float32)
+    own_states, own_back = states[own], np.empty((len(own), WIDTH), np.float32)
+    error = _word_scores(w, own_states, classes)
+    factor = _error(error, member[own], share)
+    own_states *= factor
     grad["words"].fill(0)
     for kind, a, b in classes:
-        np.matmul(own_states[a:b].T, error[a:b], out=grad["words"][kind])
-        np.matmul(error[a:b], w["words"][kind, :-1].T, out=own_back[a:b])
+        np.dot(own_states[a:b].T, error[a:b], grad["words"][kind])
+        np.dot(error[a:b], w["words"][kind, :-1].T, own_back[a:b])
+    own_back *= factor
     back[own] += own_back
-    back = back.reshape(steps, lanes, WIDTH)
+    back = np.ascontiguousarray(back.reshape(steps, lanes, WIDTH).transpose(0, 2, 1))
     # How a change of the state after a token acts on its gates and on the state before.
-    update, reset = gate
-    keep, held = 1 - update, reset * before
-    to_new, to_update, to_reset = update * (1 - new * new), (new - before) * update * keep, held * (1 - reset)
-    later, change = np.zeros_like(h), np.empty((3, steps, lanes, WIDTH), np.float32)
-    gates_back, state_back = np.ascontiguousarray(w["gates"].transpose(0, 2, 1)), np.ascontiguousarray(w["state"].T)
+    update, reset = np.ascontiguousarray(gate[:, :WIDTH]), np.ascontiguousarray(gate[:, WIDTH:])
+    keep = 1 - update
+    new *= new
+    to_new = update - update * new
+    change *= update
+    change *= keep
+    to_reset = held - held * reset
+    later, d_held, d_gates = np.zeros((3, WIDTH, lanes), np.float32)
+    gates_back, state_back = w["gates"].T, w["state"].T
     for t in range(steps - 1, -1, -1):
+        d_update, d_reset, d_new = x[t, :WIDTH], x[t, WIDTH:2 * WIDTH], x[t, 2 * WIDTH:]
         later += back[t]
-        d_new = np.multiply(later, to_new[t], out=change[2, t])
-        d_held = d_new @ state_back
-        np.multiply(later, to_update[t], out=change[0, t])
-        np.multiply(d_held, to_reset[t], out=change[1, t])
-        d_gates = change[:2, t] @ gates_back
+        np.multiply(later, to_new[t], d_new)
+        np.dot(state_back, d_new, d_held)
+        np.multiply(later, change[t], d_update)
+        np.multiply(d_held, to_reset[t], d_reset)
+        np.dot(gates_back, x[t, :2 * WIDTH], d_gates)
         later *= keep[t]
         d_held *= reset[t]
         later += d_held
-        later += d_gates[0]
-        later += d_gates[1]
+        later += d_gates
         if starts[t]:
-            later *= going[t][:, None]
-    change = change.reshape(3, -1, WIDTH)
-    np.matmul(before.reshape(-1, WIDTH).T, change[:2], out=grad["gates"])
-    np.matmul(held.reshape(-1, WIDTH).T, change[2], out=grad["state"])
+            later[:, fresh[t]] = 0
+    errors = x.transpose(0, 2, 1).reshape(-1, 3 * WIDTH)
+    np.matmul(errors[:, :2 * WIDTH].T, _columns(before).T, grad["gates"])
+    np.matmul(errors[:, 2 * WIDTH:].T, _columns(held).T, grad["state"])
     grad["inputs"].fill(0)
-    place = (seen * WIDTH)[:, None] + np.arange(WIDTH)
-    for part, own_change in zip(grad["inputs"], change):
-        np.add.at(part.ravel(), place.ravel(), own_change.ravel())
-    return h
+    # Two neighbouring weights are added at a time, as one complex number.
+    pairs = 3 * WIDTH // 2
+    place = (seen * pairs)[:, None] + np.arange(pairs)
+    np.add.at(grad["inputs"].ravel().view(np.complex64), place.ravel(), errors.ravel().view(np.complex64))
+    return h.T
 
 
 def train(w: dict, chunks: Iterable[Tokens], lanes: int = 64, rate: float = 0.01) -> tuple[dict, int]:

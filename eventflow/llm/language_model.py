@@ -19,6 +19,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -29,6 +30,7 @@ from eventflow.sources.tables import read_table
 
 WORD_GROUPS, GROUP_WORDS = 32, 64      # frequent words that the network tells apart
 ENDING_GROUPS = 96
+N_INPUTS = WORD_GROUPS * GROUP_WORDS + ENDING_GROUPS + 1    # the last stands for a text's start
 COMMON_WORDS = 65_536                  # words whose counts every task holds; others are joined
 CHUNK_TOKENS = 300_000                 # tokens that a task trains on at a time
 ROUNDS = 3
@@ -63,10 +65,6 @@ class Vocabulary:
     group_tokens: np.ndarray
     group_words: np.ndarray
 
-    @property
-    def n_inputs(self) -> int:
-        return WORD_GROUPS * GROUP_WORDS + ENDING_GROUPS + 1
-
     def find(self, hashes: np.ndarray) -> np.ndarray:
         """Index of each common word, else -1."""
         if not len(self.hash):
@@ -75,20 +73,31 @@ class Vocabulary:
         return np.where(self.hash[at] == hashes, at, -1)
 
     def tokens(self, known: np.ndarray, ending: np.ndarray, row: np.ndarray) -> Tokens:
+        return network_tokens(self.numbers(known, ending, row))
+
+    def numbers(self, known: np.ndarray, ending: np.ndarray, row: np.ndarray) -> np.ndarray:
+        """Each token as the network knows it: its rank or, after those, its ending group; inverted where a text begins."""
         place = np.where(known >= 0, self.place[known], -1) if len(self.place) else known
-        own = place >= 0
-        number = np.where(own, place, WORD_GROUPS * GROUP_WORDS + ending)
+        number = np.where(place >= 0, place, WORD_GROUPS * GROUP_WORDS + ending).astype(np.int16)
         fresh = np.concatenate([[True], np.diff(row) != 0])[:len(row)]
-        seen = np.where(fresh, self.n_inputs - 1, np.roll(number, 1))
-        # Frequent words are grouped by rank: neighbours in frequency share a group.
-        return Tokens(seen, np.where(own, place // GROUP_WORDS, WORD_GROUPS + ending),
-                      np.where(own, place % GROUP_WORDS, -1), fresh)
+        return np.where(fresh, ~number, number)
 
     def first_weights(self) -> dict[str, np.ndarray]:
         words = np.zeros(WORD_GROUPS * GROUP_WORDS)
         words[self.place[self.place >= 0]] = self.count[self.place >= 0]
         words = words.reshape(WORD_GROUPS, GROUP_WORDS)
-        return new_weights(self.n_inputs, np.concatenate([words.sum(axis=1), self.group_tokens]), words)
+        return new_weights(N_INPUTS, np.concatenate([words.sum(axis=1), self.group_tokens]), words)
+
+
+def network_tokens(numbers: np.ndarray) -> Tokens:
+    """What the network reads and predicts, from the numbers that :meth:`Vocabulary.numbers` gives."""
+    fresh = numbers < 0
+    number = np.where(fresh, ~numbers, numbers).astype(np.int64)
+    ending = number - WORD_GROUPS * GROUP_WORDS
+    own = ending < 0
+    # Frequent words are grouped by rank: neighbours in frequency share a group.
+    return Tokens(np.where(fresh, N_INPUTS - 1, np.roll(number, 1)), np.where(own, number // GROUP_WORDS, WORD_GROUPS + ending),
+                  np.where(own, number % GROUP_WORDS, -1), fresh)
 
 
 def count_words(documents: DataFrame) -> DataFrame:
@@ -128,46 +137,58 @@ def _averaged(a: tuple, b: tuple) -> tuple:
     return a[0] + b[0], (x + (y - x) * np.float32(b[0] / (a[0] + b[0]))).tobytes()
 
 
+def numbered_texts(documents: DataFrame, words: Vocabulary) -> DataFrame:
+    """All texts as the network reads them, two bytes a token; each row (``numbers``) holds successive whole texts."""
+    shared = documents.sparkSession.sparkContext.broadcast(vars(words))
+
+    def run(batches):
+        words = Vocabulary(**shared.value)
+        parts, size = [], 0
+        row = lambda: pa.RecordBatch.from_arrays([pa.array([np.concatenate(parts).tobytes()], pa.binary())], names=["numbers"])
+        for batch in batches:
+            for _, texts in texts_of(batch.column(0)):
+                hashes, ending, text = text_tokens(texts)
+                parts.append(words.numbers(words.find(hashes), ending, text))
+                size += len(hashes)
+                if size >= CHUNK_TOKENS:
+                    yield row()
+                    parts, size = [], 0
+        if size:
+            yield row()
+
+    return documents.select("text").mapInArrow(run, "numbers binary")
+
+
 def fit_network(documents: DataFrame, words: Vocabulary) -> tuple[dict[str, np.ndarray], int]:
     """Weights fitted on all texts, and the number of tokens each round has learned from.
 
     In a round every partition trains on its own texts, beginning with the
-    average of what all partitions had learned in the round before.
+    average of what all partitions had learned in the round before.  Texts are
+    split into words once; the rounds read the numbers of their tokens.
     """
     weights, fitted = words.first_weights(), 0
     context = documents.sparkSession.sparkContext
+    # Kept by partition, so that a round has as many tasks as the table has parts.
+    numbered = numbered_texts(documents, words).persist(StorageLevel.DISK_ONLY)
     for round_ in range(ROUNDS):
-        shared = context.broadcast((vars(words), weights))
+        shared = context.broadcast(weights)
 
         def run(batches, shared=shared, rate=0.02 / 2**round_):
-            words, weights = Vocabulary(**shared.value[0]), shared.value[1]
-
-            def chunks():
-                parts, at, size = [], 0, 0
-                for batch in batches:
-                    for _, texts in texts_of(batch.column(0)):
-                        hashes, ending, row = text_tokens(texts)
-                        parts.append((words.find(hashes), ending, row + at))
-                        at, size = at + len(texts), size + len(hashes)
-                        if size >= CHUNK_TOKENS:
-                            yield words.tokens(*map(np.concatenate, zip(*parts)))
-                            parts, at, size = [], 0, 0
-                if size:
-                    yield words.tokens(*map(np.concatenate, zip(*parts)))
-
-            new, n = train(weights, chunks(), rate=rate)
+            chunks = (network_tokens(np.frombuffer(row.as_buffer(), np.int16)) for batch in batches for row in batch.column(0))
+            new, n = train(shared.value, chunks, rate=rate)
             if n:
                 flat = np.concatenate([v.ravel() for v in new.values()])
                 yield pa.RecordBatch.from_arrays([pa.array([n]), pa.array([flat.tobytes()], pa.binary())], names=["n", "weights"])
 
         # Averaged in steps between the executors, so that the driver receives few sets of weights.
-        fitted, flat = documents.select("text").mapInArrow(run, "n long, weights binary").rdd.map(
+        fitted, flat = numbered.mapInArrow(run, "n long, weights binary").rdd.map(
             lambda r: (r.n, bytes(r.weights))).treeAggregate((0, b""), _averaged, _averaged)
         if not fitted:
             break
         ends = np.cumsum([v.size for v in weights.values()])
         weights = {k: part.reshape(v.shape) for (k, v), part in zip(
             weights.items(), np.split(np.frombuffer(flat, np.float32), ends[:-1]))}
+    numbered.unpersist()
     return weights, fitted
 
 

@@ -43,3 +43,12 @@ def test_gradients_are_those_of_the_mean_likelihood():
         step = np.float32(0.02 / np.sqrt((g * g).sum()))
         loss = lambda side: -gru.log_probabilities({**w, name: w[name] + side * step * g}, text).mean()
         np.testing.assert_allclose((loss(1) - loss(-1)) / (2 * step), (g * g).sum(), rtol=0.01, err_msg=name)
+
+
+def test_large_scores_keep_their_probabilities():
+    """Also those whose exponentials float32 cannot hold."""
+    w, text = weights(), tokens([6, 9])
+    far = {k: v.copy() for k, v in w.items()}
+    for bias in (far["groups"][-1], far["words"][:, -1]):
+        bias += 200
+    np.testing.assert_allclose(gru.log_probabilities(far, text), gru.log_probabilities(w, text), rtol=1e-3, atol=1e-4)

@@ -296,6 +296,21 @@ def test_network_learns_from_all_texts(spark):
     assert language_model.fit_network(docs, words)[1] == words.total
 
 
+def test_texts_are_read_once_for_all_rounds(spark):
+    read = spark.sparkContext.accumulator(0)
+
+    def counted(text):
+        read.add(1)
+        return (text,)
+
+    texts = ["one two three", None, "", "one two"]
+    docs = spark.createDataFrame(spark.sparkContext.parallelize(texts, 2).map(counted), "text string")
+    count = spark.createDataFrame([(t,) for t in texts], "text string")
+    words = language_model.vocabulary(language_model.count_words(count))
+    assert language_model.fit_network(docs, words)[1] == words.total == 9
+    assert read.value == len(texts)
+
+
 def test_components(spark):
     edges = [(i, i + 1) for i in range(40)] + [(100, 101), (101, 100), (7, 7)]
     got = by_id(components.connected_components(spark.createDataFrame(edges, "a bigint, b bigint")))
